@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from liftwright.features.catalog import KEPT_FEATURES
 from liftwright.features.table import client_features
 from liftwright.functions.dates import RECENT_CUTOFF
+from liftwright.operators.filters import probably_in
 from liftwright.sources.batched_tables import BatchLog, KeyedTable
 from liftwright.sources.feeds import check_purchases
 from liftwright.sources.schemas import DELIVERED_PURCHASES, PURCHASES, REJECTED_LINES
-from liftwright.sources.storage import output_folder, store
 
 
 class StoredFeatures:
@@ -60,10 +60,8 @@ class StoredFeatures:
         batch = self._features.next_batch()
         if batch not in self._delivered.batches():
             return
-        # Stored, the ids have a known size: Spark filters inside the scan if they are few enough
-        # to broadcast, and otherwise splits a hot client's share of the join at run time.
-        ids = self._delivered.read([batch]).select("client_id").distinct()
-        changed = store(ids, output_folder(ids.sparkSession, None, "changed-clients"))
+        changed = self._delivered.read([batch]).select("client_id")
         history = self._purchases.unionByName(self._delivered.read().select(*PURCHASES.names), allowMissingColumns=True)
-        cardholders, lines = (table.join(changed, "client_id", "left_semi") for table in (self._cardholders, history))
+        cardholders = self._cardholders.join(changed.distinct(), "client_id", "left_semi")
+        lines = probably_in(history, changed, "client_id")
         self._features.upsert(client_features(cardholders, lines, self._names, self._cutoff), batch)

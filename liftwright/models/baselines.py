@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import DCT
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,16 @@ class SegmentRates(Estimator):
         return SegmentRateModel(stored, dataset.agg(F.avg("label")).first()[0])
 
 
-def ridge_logistic(penalty: float = 0.005) -> LogisticRegression:
-    """Minimises mean log-loss plus ``penalty`` times the sum of squared weights, to convergence."""
-    return LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1_000)
+def ridge_logistic(penalty: float = 0.005) -> Pipeline:
+    """Minimises mean log-loss plus ``penalty`` times the sum of squared weights, to convergence.
+
+    MLlib's solver rescales each feature by its spread in the data at hand. When an outlier in the
+    other arm has set a feature's scale, that makes the penalty so steep that the solver crawls. The
+    cosine transform is a rotation, so it keeps the optimum, and it evens the spreads out.
+    """
+    rotation = DCT(inputCol="features", outputCol="rotated")
+    solver = LogisticRegression(featuresCol="rotated", regParam=2 * penalty, standardization=False, tol=1e-11, maxIter=500)
+    return Pipeline(stages=[rotation, solver])
 
 
 def standard_scores(population: DataFrame, names: Sequence[str]) -> dict[str, Column]:

@@ -65,16 +65,14 @@ def first_trees(model: UpliftModel, n_trees: int) -> UpliftModel:
 
     A tree depends only on the trees before it, so one long fit contains all shorter ones.
     """
-    jvm = SparkSession.active()._jvm
+    # MLlib's constructor from trees and weights is public, but has no Python wrapper.
+    from_trees = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
 
     def shorten(ensemble: GBTClassificationModel) -> GBTClassificationModel:
         if not 1 <= n_trees <= ensemble.getNumTrees:
             raise ValueError(f"The model has {ensemble.getNumTrees} trees, so it cannot be cut to {n_trees}.")
-        whole = ensemble._java_obj
-        parts = [jvm.java.util.Arrays.copyOf(array, n_trees) for array in (whole.trees(), whole.treeWeights())]
-        return GBTClassificationModel(
-            jvm.org.apache.spark.ml.classification.GBTClassificationModel(f"{ensemble.uid}_{n_trees}", *parts)
-        )
+        trees, weights = ensemble._java_obj.trees(), ensemble._java_obj.treeWeights()
+        return GBTClassificationModel(from_trees(f"{ensemble.uid}_{n_trees}", trees[:n_trees], weights[:n_trees]))
 
     return UpliftModel({arm: shorten(ensemble) for arm, ensemble in model.arms.items()}, model.feature_names)
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType, StringType
 
 from liftwright.functions.numeric import FLOAT32_MAX, nan_to_null
 from liftwright.operators.encoding import build_dictionaries, encode
@@ -46,12 +46,17 @@ def narrowest_types(frame: DataFrame) -> dict[str, str]:
 
 
 def store_narrowed(frame: DataFrame, types: Mapping[str, str], folder: str) -> DataFrame:
-    """Store a table with the given types as ``<folder>/table``, beside its ``dictionaries``."""
+    """Store a table with the given types as ``<folder>/table``, beside its ``dictionaries``.
+
+    The codes of a category get the narrowest integer type for the size of its dictionary.
+    """
     categories = [name for name, kind in types.items() if kind == CATEGORY]
     narrowed = frame.withColumns({name: F.col(name).cast(kind) for name, kind in types.items() if kind != CATEGORY})
     if categories:
         dictionaries = store(build_dictionaries(frame, categories), f"{folder}/dictionaries", ["column_name"])
-        narrowed = encode(narrowed, dictionaries, categories)
+        sizes = dict(dictionaries.groupBy("column_name").count().collect())
+        codes = {name: F.col(name).cast(_narrowest(LongType(), 0, sizes.get(name, 0))) for name in categories}
+        narrowed = encode(narrowed, dictionaries, categories).withColumns(codes)
     return store(narrowed, f"{folder}/table")
 
 

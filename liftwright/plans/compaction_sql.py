@@ -13,7 +13,7 @@ def _compact(name: str) -> str:
         code = f"dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1"
         return f"CASE WHEN {name} IS NULL THEN -1 ELSE {code} END AS {name.replace('_id', '_code')}"
     if name in PURCHASE_MEASURES:
-        return f"CASE WHEN abs({name}) <= 3.4028234663852886e38 THEN {name}::FLOAT END AS {name}"
+        return f"CASE WHEN isfinite({name}) AND abs({name}) <= 3.4028234663852886e38 THEN {name}::FLOAT END AS {name}"
     return name
 
 

@@ -89,8 +89,13 @@ class KeyedTable:
         if not pending:
             return settled
         changes = self._changes.read_numbered(pending)
-        latest = best_per_group(changes, self.keys, [F.desc(_BATCH)]) if len(pending) > 1 else changes
-        return latest.drop(_BATCH).unionByName(settled.join(changes, self.keys, "left_anti"))
+        # The newest batch is current as it is. Keep it a plain scan: Spark 4.1 can misplan a join
+        # on a union in which every input is partitioned by the key.
+        current = self._changes.read(pending[-1:]).unionByName(settled.join(changes, self.keys, "left_anti"))
+        if len(pending) == 1:
+            return current
+        older = best_per_group(changes, self.keys, [F.desc(_BATCH)]).where(F.col(_BATCH) < pending[-1])
+        return current.unionByName(older.drop(_BATCH))
 
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that an applied batch wrote."""

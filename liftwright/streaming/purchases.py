@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from liftwright.features.catalog import FAVOURITE_COUNT, LINE_COUNT, MEASURE_FAMILIES, STORE_COUNT
 from liftwright.features.shopping import WINDOW_LINES, basket_features, basket_values
 from liftwright.functions.dates import RECENT_CUTOFF
+from liftwright.operators.filters import probably_in
 from liftwright.operators.rollups import (
     TRANSACTION,
     client_lines,
@@ -109,8 +110,7 @@ def stream_basket_value(
 
     def revise(changes: DataFrame, batch: int) -> None:
         apply_once(baskets, changes, batch)
-        touched = baskets.changed_in(batch).select("client_id").distinct()
-        table.upsert(summarise(baskets.read().join(touched, "client_id", "left_semi")), batch)
+        table.upsert(summarise(probably_in(baskets.read(), baskets.changed_in(batch), "client_id")), batch)
 
     run(updates, revise, folder, every)
     return table.read()

@@ -1,6 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -41,7 +42,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+            # Parquet statistics leave NaN out, so DuckDB would otherwise conclude that there is none.
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         return pa.table(connection.sql(sql))
 
 
@@ -72,3 +74,28 @@ def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(left[name].to_numpy(), right[name].to_numpy(), 1e-9, 1e-15, err_msg=name)
         else:
             assert left[name].equals(right[name]), name
+
+
+def brute_force_uplift(clients: list[tuple], rate: float) -> tuple:
+    """Arm sizes, cut sizes, both purchase rates and uplift of ``(id, score, flag, target)`` rows."""
+
+    def best_first(client: tuple) -> tuple:
+        missing = client[1] is None or client[1] != client[1]
+        return missing, 0 if missing else -client[1], client[0]
+
+    arms = [[client[3] for client in sorted(clients, key=best_first) if client[2] == flag] for flag in (1, 0)]
+    cuts = [targets[: int(len(targets) * rate)] for targets in arms]
+    rates = [sum(targets) / len(targets) if targets else None for targets in cuts]
+    return *map(len, arms), *map(len, cuts), *rates, None if None in rates else rates[0] - rates[1]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
