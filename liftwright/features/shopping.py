@@ -5,7 +5,9 @@ and each grain is then rolled up to one block of features per client. A client w
 window has nulls there; a client whose groups hold no usable value has zeros.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,13 +54,13 @@ def feature_blocks(lines: DataFrame, wanted: Collection[str]) -> Iterator[DataFr
     if needed(BASKET_VARIETY.features):
         products = count_lines(having(lines, "transaction_id"), "transaction_id", "product_id")
         baskets = _variety(products, "transaction_id", BASKET_VARIETY)
-        yield baskets.groupBy("client_id").agg(*_statistics(BASKET_VARIETY, "transaction_id", wanted))
+        yield _summarise(baskets, "transaction_id", [BASKET_VARIETY], wanted)
 
     if needed(STORE_VARIETY.features):
         # From here on the counts stand in for the lines, so that the last two blocks share one shuffle.
         lines = count_lines(lines, "store_id", "product_id")
         stores = _variety(lines, "store_id", STORE_VARIETY)
-        yield stores.groupBy("client_id").agg(*_statistics(STORE_VARIETY, "store_id", wanted), *_activity())
+        yield _summarise(stores, "store_id", [STORE_VARIETY], wanted, *_activity())
     elif needed(ACTIVITY_FEATURES):
         yield count_lines(lines, "store_id").groupBy("client_id").agg(*_activity())
 
@@ -79,9 +81,7 @@ def basket_values(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def basket_features(baskets: DataFrame, measures: Sequence[str], wanted: Collection[str]) -> DataFrame:
     """Roll the result of ``basket_values`` up to the wanted features of each client."""
-    families = [MEASURE_FAMILIES[measure] for measure in measures]
-    columns = [column for family in families for column in _statistics(family, "transaction_id", wanted)]
-    return baskets.groupBy("client_id").agg(*columns)
+    return _summarise(baskets, "transaction_id", [MEASURE_FAMILIES[measure] for measure in measures], wanted)
 
 
 def _variety(product_lines: DataFrame, key: str, family: Family) -> DataFrame:
@@ -95,14 +95,34 @@ def _in_window(key: str, window: str) -> Column:
     return F.col(key).isNotNull() & (F.col(WINDOW_LINES[window]) > 0)
 
 
-def _statistics(family: Family, key: str, wanted: Collection[str]) -> Iterator[Column]:
-    for window in WINDOW_LINES:
-        present = F.bool_or(_in_window(key, window))
-        for statistic, suffix in STATISTIC_SUFFIXES.items():
-            name = window + family.name + suffix
-            if name in wanted:
-                value = denoise(STATISTICS[statistic](window + family.name))
-                yield F.when(present, truncate(F.log(value) if family.logged else value)).alias(name)
+def _summarise(
+    groups: DataFrame, key: str, families: Sequence[Family], wanted: Collection[str], *more: Column
+) -> DataFrame:
+    """Per client, the wanted statistics of the families over its groups, and any ``more`` aggregates.
+
+    Statistics that are finished in the same way go through it as one array. Spelled out for every
+    feature, the generated method would be too large for the JVM to compile.
+    """
+    alike = defaultdict(dict)
+    for window, family, (statistic, suffix) in product(WINDOW_LINES, families, STATISTIC_SUFFIXES.items()):
+        if (name := window + family.name + suffix) in wanted:
+            alike[window, family.logged][name] = STATISTICS[statistic](window + family.name)
+
+    arrays, features = {}, {}
+    for (window, logged), statistics in alike.items():
+        array = f"_statistics_{len(arrays)}"
+        finished = F.transform(F.array(*statistics.values()), _whole_logarithm if logged else _whole_number)
+        arrays[array] = F.when(F.bool_or(_in_window(key, window)), finished).alias(array)
+        features |= {name: F.get(array, place) for place, name in enumerate(statistics)}
+    return groups.groupBy("client_id").agg(*arrays.values(), *more).withColumns(features).drop(*arrays)
+
+
+def _whole_number(statistic: Column) -> Column:
+    return truncate(denoise(statistic))
+
+
+def _whole_logarithm(statistic: Column) -> Column:
+    return truncate(F.log(denoise(statistic)))
 
 
 def _activity() -> Iterator[Column]:

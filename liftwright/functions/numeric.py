@@ -27,8 +27,13 @@ def to_float32(value: Column) -> Column:
 
 
 def denoise(value: Column) -> Column:
-    """Drop the decimals that depend on summation order, before truncation can magnify them."""
-    return F.round(value, TRUSTED_DECIMALS)
+    """Drop the decimals that depend on summation order, before truncation can magnify them.
+
+    ``round`` would take every value through decimal text. Scaling only the fraction is far cheaper
+    and still leaves a whole number of any size exact.
+    """
+    whole, scale = F.rint(value), 10.0**TRUSTED_DECIMALS
+    return whole + F.rint((value - whole) * scale) / scale
 
 
 def snap_to_zero(value: Column, below: float = 10.0**-TRUSTED_DECIMALS) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from liftwright.functions.dates import RECENT_CUTOFF, is_recent
 from liftwright.functions.numeric import snap_to_zero
 from liftwright.operators.cleaning import finite_only
+from liftwright.operators.filters import distinct_rows
 from liftwright.operators.ranking import best_per_group
 from liftwright.sources.schemas import POINTS
 
@@ -82,7 +83,7 @@ def transactions(purchases: DataFrame) -> DataFrame:
     of the shuffle by product and needs no join, so the same plan also runs as a stream.
     """
     lines = having(client_lines(purchases), "transaction_id")
-    products = having(lines, "product_id").select(*TRANSACTION, "product_id").distinct()
+    products = distinct_rows(having(lines, "product_id").select(*TRANSACTION, "product_id"))
     return (
         lines.select(*TRANSACTION, "n_lines", *TRANSACTION_MEASURES)
         .unionByName(products, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwright.functions.numeric import denoise, safe_log
+from liftwright.functions.numeric import TRUSTED_DECIMALS, safe_log
 from liftwright.operators.distributions import Distributions, binned_density, value_counts
 from liftwright.operators.profiling import positive_value_frequency, sketch_percentiles
 from liftwright.operators.rollups import TRANSACTION, client_lines, count_lines, line_counters, transaction_value
@@ -100,7 +100,8 @@ def _client_totals(purchases: DataFrame) -> DataFrame:
     """Each client's number of lines and smallest transaction total."""
     total = transaction_value("purchase_sum", only=F.col("transaction_id").isNotNull())
     baskets = client_lines(purchases).groupBy(*TRANSACTION).agg(*line_counters(), total.alias("total"))
-    return baskets.groupBy("client_id").agg(*line_counters(), denoise(F.min("total")).alias("min_basket"))
+    smallest = F.round(F.min("total"), TRUSTED_DECIMALS)
+    return baskets.groupBy("client_id").agg(*line_counters(), smallest.alias("min_basket"))
 
 
 def _raw_and_logged(column: str, raw: str = "raw", logged: str = "log") -> dict[str, Column]:

@@ -28,7 +28,7 @@ class CheckedFeed:
 
     def __init__(self, feed: DataFrame, schema: StructType, key: str | None = None):
         self._names, self._key = schema.names, key
-        texts = dict(zip(schema.names, _field_texts(schema)))
+        texts = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
         typed = _records(feed, schema).withColumns({f.name: parse_field(texts[f.name], f.dataType) for f in schema})
 
         reason = F.when(~_has_shape(schema), WRONG_SHAPE)
@@ -83,7 +83,7 @@ def infer_types(feed: DataFrame, schema: StructType) -> DataFrame:
     field = F.col("field")
     kinds = ("n_null", "n_integer", "n_decimal", "n_text")
     kind = (
-        F.when(null_if_missing(field).isNull(), kinds.index("n_null"))
+        F.when(field.isNull(), kinds.index("n_null"))
         .when(matches(field, INTEGER), kinds.index("n_integer"))
         .when(matches(field, NUMBER), kinds.index("n_decimal"))
         .otherwise(kinds.index("n_text"))
@@ -104,12 +104,10 @@ def infer_types(feed: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _records(feed: DataFrame, schema: StructType) -> DataFrame:
+    """The lines that hold a record, with its ``fields`` as text or null."""
     line = F.col("line_text")
-    return feed.where(~line.isin("", ",".join(schema.names))).withColumn("fields", _once(split_record(line)))
-
-
-def _field_texts(schema: StructType) -> list[Column]:
-    return [null_if_missing(F.get("fields", index)) for index in range(len(schema))]
+    fields = F.transform(split_record(line), null_if_missing)
+    return feed.where(~line.isin("", ",".join(schema.names))).withColumn("fields", _once(fields))
 
 
 def _has_shape(schema: StructType) -> Column:

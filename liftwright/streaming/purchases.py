@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from liftwright.features.catalog import FAVOURITE_COUNT, LINE_COUNT, MEASURE_FAMILIES, STORE_COUNT
 from liftwright.features.shopping import WINDOW_LINES, basket_features, basket_values
 from liftwright.functions.dates import RECENT_CUTOFF
-from liftwright.operators.filters import probably_in
+from liftwright.operators.filters import distinct_rows, probably_in
 from liftwright.operators.rollups import (
     TRANSACTION,
     client_lines,
@@ -51,7 +51,7 @@ def stream_client_activity(
     lines = client_lines(read_stream(spark, data_dir, "purchases"), cutoff)
     windows = F.array(*[F.when(F.col(counter) > 0, window) for window, counter in WINDOW_LINES.items()])
     visits = having(lines, "store_id").select("client_id", "store_id", F.explode(windows).alias("window"))
-    first_visits = having(visits, "window").distinct()
+    first_visits = distinct_rows(having(visits, "window"))
 
     counts = []
     for window, counter in WINDOW_LINES.items():
