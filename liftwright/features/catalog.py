@@ -45,10 +45,10 @@ MEASURE_FAMILIES = {
     "express_points_spent": Family("exp_spent", logged=False),
     "trn_sum_from_iss": Family("trn_sum_from_iss"),
     "trn_sum_from_red": Family("trn_sum_from_red"),
+    "n_products": Family("uniq_prod_by_trunc"),
 }
 
-# Distinct products per transaction, and per store.
-BASKET_VARIETY = Family("uniq_prod_by_trunc")
+# The family made from the number of distinct products per store.
 STORE_VARIETY = Family("product_uni")
 
 LINE_COUNT, STORE_COUNT, FAVOURITE_COUNT = "count_all_purschases", "count_all_stores", "lovely_prod_count"
@@ -71,7 +71,7 @@ ALL_FEATURES = (
     *CALENDAR_FEATURES,
     *ACTIVITY_FEATURES,
     *FAVOURITE_FEATURES,
-    *features_of(*MEASURE_FAMILIES.values(), BASKET_VARIETY, STORE_VARIETY),
+    *features_of(*MEASURE_FAMILIES.values(), STORE_VARIETY),
 )
 
 # The 53 features of the scoring job, in the order of its feature vector.

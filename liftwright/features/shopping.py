@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from liftwright.features.catalog import (
     ACTIVITY_FEATURES,
     ALL_HISTORY,
-    BASKET_VARIETY,
     FAVOURITE_COUNT,
     FAVOURITE_FEATURES,
     LINE_COUNT,
@@ -31,9 +30,10 @@ from liftwright.operators.rollups import (
     STATISTICS,
     TRANSACTION,
     count_lines,
-    count_products,
+    count_store_products,
     having,
     line_counters,
+    subtract_repeats,
     transaction_value,
 )
 
@@ -51,16 +51,10 @@ def feature_blocks(lines: DataFrame, wanted: Collection[str]) -> Iterator[DataFr
     if measures:
         yield basket_features(basket_values(lines, measures), measures, wanted)
 
-    if needed(BASKET_VARIETY.features):
-        products = count_lines(having(lines, "transaction_id"), "transaction_id", "product_id")
-        baskets = _variety(products, "transaction_id", BASKET_VARIETY)
-        yield _summarise(baskets, "transaction_id", [BASKET_VARIETY], wanted)
-
     if needed(STORE_VARIETY.features):
         # From here on the counts stand in for the lines, so that the last two blocks share one shuffle.
         lines = count_lines(lines, "store_id", "product_id")
-        stores = _variety(lines, "store_id", STORE_VARIETY)
-        yield _summarise(stores, "store_id", [STORE_VARIETY], wanted, *_activity())
+        yield _summarise(_store_values(lines), "store_id", [STORE_VARIETY], wanted, *_activity())
     elif needed(ACTIVITY_FEATURES):
         yield count_lines(lines, "store_id").groupBy("client_id").agg(*_activity())
 
@@ -76,7 +70,12 @@ def basket_values(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
         for measure in measures
         for window, condition in only.items()
     ]
-    return having(lines, "transaction_id").groupBy(*TRANSACTION).agg(*line_counters(), *values)
+    lines = having(lines, "transaction_id").withColumn("n_products", F.col("product_id").isNotNull().cast("int"))
+    baskets = lines.groupBy(*TRANSACTION).agg(*line_counters(), *values)
+    if "n_products" not in measures:
+        return baskets
+    variety = MEASURE_FAMILIES["n_products"].name
+    return subtract_repeats(baskets, lines, {window + variety: counter for window, counter in WINDOW_LINES.items()})
 
 
 def basket_features(baskets: DataFrame, measures: Sequence[str], wanted: Collection[str]) -> DataFrame:
@@ -84,11 +83,12 @@ def basket_features(baskets: DataFrame, measures: Sequence[str], wanted: Collect
     return _summarise(baskets, "transaction_id", [MEASURE_FAMILIES[measure] for measure in measures], wanted)
 
 
-def _variety(product_lines: DataFrame, key: str, family: Family) -> DataFrame:
-    """Distinct products per group. Lines without the key keep their counters but have no value."""
+def _store_values(product_lines: DataFrame) -> DataFrame:
+    """Distinct products per store. A group outside a window keeps its counters but has no value there."""
     counts = {ALL_HISTORY: "n_products", RECENT: "recent_products"}
-    values = {window + family.name: F.when(F.col(key).isNotNull(), F.col(name)) for window, name in counts.items()}
-    return count_products(product_lines, key).withColumns(values)
+    return count_store_products(product_lines).withColumns(
+        {window + STORE_VARIETY.name: F.when(_in_window("store_id", window), F.col(counts[window])) for window in counts}
+    )
 
 
 def _in_window(key: str, window: str) -> Column:

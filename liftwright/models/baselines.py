@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwright.features.table import filled
-from liftwright.sources.storage import output_folder, store
+from liftwright.sources.storage import materialize
+
+_MAX_BROADCAST_SEGMENTS = 100_000
 
 
 class SegmentRateModel(Model):
@@ -22,21 +24,19 @@ class SegmentRateModel(Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rate = F.coalesce("segment_rate", F.lit(self.overall_rate))
-        return dataset.join(self.rates, self.rates.drop("segment_rate").columns, "left").select(
+        return dataset.join(self.rates, "features", "left").select(
             *dataset.columns, array_to_vector(F.array(1 - rate, rate)).alias("probability")
         )
 
 
 class SegmentRates(Estimator):
-    """Learns the mean label of each segment, a segment being one distinct feature vector.
-
-    The rates are stored as a table, so Spark broadcasts them only if their real size allows it.
-    """
+    """Learns the mean label of each segment, a segment being one distinct feature vector."""
 
     def _fit(self, dataset: DataFrame) -> SegmentRateModel:
-        rates = dataset.groupBy("features").agg(F.avg("label").alias("segment_rate"))
-        stored = store(rates, output_folder(dataset.sparkSession, None, "segment-rates"))
-        return SegmentRateModel(stored, dataset.agg(F.avg("label")).first()[0])
+        segments = materialize(dataset.groupBy("features").agg(F.sum("label").alias("buyers"), F.count("*").alias("n")))
+        n_segments, overall_rate = segments.agg(F.count("*"), F.sum("buyers") / F.sum("n")).first()
+        rates = segments.select("features", (F.col("buyers") / F.col("n")).alias("segment_rate"))
+        return SegmentRateModel(F.broadcast(rates) if n_segments <= _MAX_BROADCAST_SEGMENTS else rates, overall_rate)
 
 
 def ridge_logistic(penalty: float = 0.005) -> Pipeline:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftwright.errors import UnknownClientError
 from liftwright.operators.cleaning import finite_only
+from liftwright.operators.filters import probably_in
 from liftwright.operators.reshaping import aggregate_to_rows, stack
 from liftwright.operators.rollups import having
 from liftwright.sources.schemas import POINTS
@@ -70,15 +71,12 @@ def conflicting_transactions(purchases: DataFrame) -> DataFrame:
     """
     lines = finite_only(having(purchases, "transaction_id"))
     variants = lines.groupBy("transaction_id", "client_id", *RECEIPT_COLUMNS).agg(F.count("*").alias("n_lines"))
-    suspects = (
-        variants.groupBy("transaction_id")
-        .agg(F.count("*").alias("n_variants"), F.sum("n_lines").alias("n_lines"))
-        .where(F.col("n_variants") > 1)
-    )
+    suspects = variants.groupBy("transaction_id").agg((F.max("n_lines") < F.sum("n_lines")).alias("varies")).where("varies")
+    distinct_values = [F.count_distinct(name).alias(name) for name in ("client_id", *RECEIPT_COLUMNS)]
     counted = (
-        variants.join(suspects, "transaction_id")
-        .groupBy("transaction_id", suspects["n_lines"])
-        .agg(*[F.count_distinct(name).alias(name) for name in ("client_id", *RECEIPT_COLUMNS)])
+        probably_in(variants, suspects, "transaction_id")
+        .groupBy("transaction_id")
+        .agg(F.sum("n_lines").alias("n_lines"), *distinct_values)
     )
     return (
         counted.unpivot(["transaction_id", "n_lines", "client_id"], list(RECEIPT_COLUMNS), "column_name", "n_values")

@@ -49,6 +49,35 @@ def positive_value_frequency(frame: DataFrame, column: str) -> DataFrame:
     return with_rank(counts, [F.desc("n_lines"), column]).drop("group_size")
 
 
+def compare_groups(frame: DataFrame, values: Mapping[str, Column], groups: Mapping[str, Column]) -> DataFrame:
+    """How far two named groups of rows differ in each ``feature``, from one pass without a sort.
+
+    Beside each group's size, mean and standard deviation, ``standardised_difference`` is the first
+    mean minus the second in pooled standard deviations, and ``z_score`` is the same in standard
+    errors. Both are null for a feature that varies in neither group.
+    """
+    value = F.col("value")
+    figures = {"n": F.count, "mean": F.avg, "std": F.stddev_samp}
+    long = frame.select(
+        *[member.alias(group) for group, member in groups.items()],
+        F.posexplode(F.array(*values.values())).alias("index", "value"),
+    )
+    moments = (
+        with_every_index(long, "index", len(values))
+        .groupBy("index")
+        .agg(*[of(F.when(F.col(g), value)).alias(f"{figure}_{g}") for figure, of in figures.items() for g in groups])
+    )
+    (n_a, n_b), (mean_a, mean_b), (std_a, std_b) = ([F.col(f"{figure}_{g}") for g in groups] for figure in figures)
+    pooled = F.sqrt((std_a**2 + std_b**2) / 2)
+    error = F.sqrt(F.try_divide(std_a**2, n_a) + F.try_divide(std_b**2, n_b))
+    return moments.select(
+        F.lit(list(values))[F.col("index")].alias("feature"),
+        *moments.columns[1:],
+        F.try_divide(mean_a - mean_b, pooled).alias("standardised_difference"),
+        F.try_divide(mean_a - mean_b, error).alias("z_score"),
+    )
+
+
 def sketch_text_cardinality(frame: DataFrame) -> DataFrame:
     """Per text column, its exact ``n_values`` and its ``n_distinct`` to within about 1%."""
 
@@ -68,14 +97,13 @@ def sketch_variety(frame: DataFrame, key: str, counted: Mapping[str, str]) -> Da
     return having(frame, key).groupBy(key).agg(F.count("*").alias("n_lines"), *estimates)
 
 
-def sketch_percentiles(
-    frame: DataFrame, measures: Sequence[str], percents: Sequence[int] = (25, 50, 75), accuracy: int = 2_000
-) -> DataFrame:
-    """Percentiles of each measure's finite values, off by at most ``n / accuracy`` places."""
+def sketch_percentiles(frame: DataFrame, measures: Sequence[str], percents: Sequence[int] = (25, 50, 75)) -> DataFrame:
+    """Percentiles of each measure's finite values, from a KLL sketch whose rank error is about 0.02%."""
+    ranks = F.lit([percent / 100 for percent in percents])
 
     def sketch(name: str) -> Column:
         value = finite(F.col(name))
-        values = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
+        values = F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, 2**14), ranks))
         return F.struct(F.lit(name).alias("measure"), F.count(value).alias("n"), values.alias("values"))
 
     return (

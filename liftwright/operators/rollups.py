@@ -4,7 +4,7 @@ Every step is a plain aggregate, which Spark starts before the shuffle, so one c
 may hold any share of the lines. Distinct counts group by the counted value first for the same reason.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from liftwright.functions.dates import RECENT_CUTOFF, is_recent
 from liftwright.functions.numeric import snap_to_zero
 from liftwright.operators.cleaning import finite_only
-from liftwright.operators.filters import distinct_rows
 from liftwright.operators.ranking import best_per_group
 from liftwright.sources.schemas import POINTS
 
@@ -52,54 +51,59 @@ def count_lines(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy("client_id", *keys).agg(*line_counters())
 
 
-def count_products(product_lines: DataFrame, key: str) -> DataFrame:
-    """Distinct products and lines per client and ``key``, from line counts per product.
-
-    ``recent_products`` is null, not 0, for a group without recent lines: it is not in that window.
-    """
+def count_store_products(product_lines: DataFrame) -> DataFrame:
+    """Lines and distinct products per client and store, from line counts per store and product."""
     recent = F.count(F.when(F.col("recent_lines") > 0, F.col("product_id")))
-    counts = product_lines.groupBy("client_id", key).agg(
+    return product_lines.groupBy("client_id", "store_id").agg(
         *line_counters(), F.count("product_id").alias("n_products"), recent.alias("recent_products")
     )
-    return counts.withColumn("recent_products", F.when(F.col("recent_lines") > 0, F.col("recent_products")))
+
+
+def subtract_repeats(totals: DataFrame, lines: DataFrame, counters: Mapping[str, str]) -> DataFrame:
+    """Turn each transaction's number of lines with a product into its number of distinct products.
+
+    ``counters`` maps the columns of ``totals`` to correct to the line counter of their window.
+    Products rarely repeat on a receipt, so next to nothing goes on from the shuffle by product, and
+    both sides of the join are already partitioned by transaction.
+    """
+    repeated = count_lines(having(lines, "product_id"), "transaction_id", "product_id").where(F.col("n_lines") > 1)
+    surplus = [F.sum(F.greatest(F.col(counter) - 1, F.lit(0))).alias(f"_{name}") for name, counter in counters.items()]
+    joined = totals.join(repeated.groupBy(*TRANSACTION).agg(*surplus), list(TRANSACTION), "left")
+    corrected = {name: F.col(name) - F.coalesce(f"_{name}", F.lit(0)) for name in counters}
+    return joined.withColumns(corrected).select(*totals.columns)
 
 
 def transaction_value(measure: str, only: Column | None = None) -> Column:
     """A measure's value in a transaction, optionally over just some of its lines.
 
-    Units are added up, a missing quantity as 0. Every other measure is averaged.
+    Money and points are averaged. Units and counts are added up, a missing one as 0.
     """
     summed = measure not in AVERAGED_MEASURES
-    value = F.coalesce(F.col(measure), F.lit(0.0)) if summed else F.col(measure)
+    value = F.coalesce(F.col(measure), F.lit(0)) if summed else F.col(measure)
     if only is not None:
         value = F.when(only, value)
     return F.sum(value) if summed else F.avg(value)
 
 
 def transactions(purchases: DataFrame) -> DataFrame:
-    """One row per client and transaction: its lines, measures and distinct products.
-
-    Each distinct product enters as a row of its own beside the lines. That keeps the measures out
-    of the shuffle by product and needs no join, so the same plan also runs as a stream.
-    """
+    """One row per client and transaction: its lines, measures and distinct products."""
     lines = having(client_lines(purchases), "transaction_id")
-    products = distinct_rows(having(lines, "product_id").select(*TRANSACTION, "product_id"))
-    return (
-        lines.select(*TRANSACTION, "n_lines", *TRANSACTION_MEASURES)
-        .unionByName(products, allowMissingColumns=True)
-        .groupBy(*TRANSACTION)
-        .agg(
-            F.count("n_lines").alias("n_lines"),
-            *[snap_to_zero(transaction_value(name)).alias(name) for name in TRANSACTION_MEASURES],
-            F.count("product_id").alias("n_products"),
-        )
+    return subtract_repeats(transaction_totals(lines), lines, {"n_products": "n_lines"})
+
+
+def transaction_totals(lines: DataFrame) -> DataFrame:
+    """The rows of ``transactions``, except that ``n_products`` counts every row that has a product."""
+    return lines.groupBy(*TRANSACTION).agg(
+        F.sum("n_lines").alias("n_lines"),
+        *[snap_to_zero(transaction_value(name)).alias(name) for name in TRANSACTION_MEASURES],
+        F.count("product_id").alias("n_products"),
     )
 
 
 def products_per_store(purchases: DataFrame) -> DataFrame:
     """The number of different products that each client bought in each store."""
     lines = having(client_lines(purchases), "store_id")
-    counts = count_products(count_lines(lines, "store_id", "product_id"), "store_id")
+    counts = count_store_products(count_lines(lines, "store_id", "product_id"))
     return counts.select("client_id", "store_id", "n_products")
 
 

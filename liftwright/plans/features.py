@@ -13,7 +13,6 @@ from liftwright.features.card import card_features
 from liftwright.features.catalog import (
     ACTIVITY_FEATURES,
     ALL_FEATURES,
-    BASKET_VARIETY,
     FAVOURITE_FEATURES,
     KEPT_FEATURES,
     MEASURE_FAMILIES,
@@ -59,7 +58,7 @@ def basket_unit_features(spark: SparkSession, data_dir: str, *, cutoff: datetime
 
 def basket_variety_features(spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT_CUTOFF) -> DataFrame:
     """Describe the number of different products per transaction, on a log scale."""
-    return _features(spark, data_dir, BASKET_VARIETY.features, cutoff)
+    return _features(spark, data_dir, MEASURE_FAMILIES["n_products"].features, cutoff)
 
 
 def store_variety_features(spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT_CUTOFF) -> DataFrame:

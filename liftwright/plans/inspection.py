@@ -1,14 +1,20 @@
 """Jobs for a first look at the inputs, and for checking them before a run."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftwright.features.table import filled
+from liftwright.functions.dates import RECENT_CUTOFF
+from liftwright.operators.arms import ARM_FLAGS, in_arm
 from liftwright.operators.cleaning import without_nan
 from liftwright.operators.integrity import conflicting_transactions, key_report
 from liftwright.operators.narrowing import numeric_ranges
-from liftwright.operators.profiling import sketch_text_cardinality
+from liftwright.operators.profiling import compare_groups, sketch_text_cardinality
 from liftwright.operators.ranking import first_rows
 from liftwright.operators.reshaping import stack
+from liftwright.plans.campaign_data import CampaignData
 from liftwright.sources.schemas import INPUTS
 from liftwright.sources.storage import read_table, read_tables
 
@@ -41,6 +47,21 @@ def transaction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_transactions(read_table(spark, data_dir, "purchases"))
 
 
+def arm_balance(spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT_CUTOFF) -> DataFrame:
+    """Compare the arms on each of the 53 features. Uplift means nothing unless they were drawn at random."""
+    data = CampaignData.read(spark, data_dir, cutoff=cutoff)
+    return compare_groups(data.labelled, {n: filled(n) for n in data.names}, {arm: in_arm(arm) for arm in ARM_FLAGS})
+
+
+def audience_shift(spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT_CUTOFF) -> DataFrame:
+    """Compare the clients to score with the labelled ones on each feature, to see if a model carries over."""
+    data = CampaignData.read(spark, data_dir, cutoff=cutoff, audience=True)
+    sources = {"audience": "uplift_test", "labelled": "uplift_train"}
+    members = stack({group: data.inputs[table].select("client_id") for group, table in sources.items()}, "group")
+    groups = {group: F.col("group") == group for group in sources}
+    return compare_groups(members.join(data.features, "client_id"), {n: filled(n) for n in data.names}, groups)
+
+
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the minimum and maximum of every numeric input column."""
     tables = read_tables(spark, data_dir, "cardholders", "purchases", "products", "uplift_train")

@@ -3,6 +3,7 @@
 from pyspark.sql.types import NumericType
 
 from liftwright.operators.integrity import RECEIPT_COLUMNS
+from liftwright.plans.features_sql import FEATURE_TABLE
 from liftwright.plans.purchases_sql import FINITE_LINES, NAN_FREE_LINES
 from liftwright.sources.schemas import INPUTS, PURCHASES, columns_of_type
 
@@ -21,6 +22,31 @@ def _key_check(name: str, table: str, key: str, test: str, other: str, blocks: b
     """
 
 
+def _compared(groups: dict[str, str]) -> str:
+    a, b = groups
+    moments = [
+        f"""(SELECT feature, count(*) AS n_{group}, avg(v) AS mean_{group}, stddev_samp(v) AS std_{group}
+             FROM long WHERE client_id IN (SELECT client_id FROM {clients}) GROUP BY feature)"""
+        for group, clients in groups.items()
+    ]
+    return f"""
+    WITH long AS (
+        UNPIVOT (SELECT client_id, coalesce(COLUMNS(* EXCLUDE (client_id)), 0)::DOUBLE FROM ({FEATURE_TABLE}))
+        ON COLUMNS(* EXCLUDE (client_id)) INTO NAME feature VALUE v
+    )
+    SELECT feature, n_{a}, n_{b}, mean_{a}, mean_{b}, std_{a}, std_{b},
+           (mean_{a} - mean_{b}) / nullif(sqrt((std_{a} ** 2 + std_{b} ** 2) / 2), 0) AS standardised_difference,
+           (mean_{a} - mean_{b}) / nullif(sqrt(std_{a} ** 2 / n_{a} + std_{b} ** 2 / n_{b}), 0) AS z_score
+    FROM {" JOIN ".join(moments)} USING (feature)
+    """
+
+
+ARM_BALANCE = _compared(
+    {"treated": "uplift_train WHERE treatment_flg = 1", "control": "uplift_train WHERE treatment_flg = 0"}
+)
+
+AUDIENCE_SHIFT = _compared({"audience": "uplift_test", "labelled": "uplift_train"})
+
 TABLE_PREVIEW = f"""
 SELECT * REPLACE (position::INT AS position), (SELECT count(*) FROM purchases) AS n_rows, 13 AS n_columns
 FROM ({_first_lines(["transaction_datetime"], 5)})

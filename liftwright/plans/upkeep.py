@@ -39,6 +39,7 @@ def feature_table_refresh(
     feed = read_table(spark, data_dir, "purchase_feed")
     files = with_rank(feed.select("file_name").distinct(), ["file_name"])
     step_of_file = F.floor((F.col("rank") - 1) * batches / F.col("group_size"))
-    for step in range(batches):
-        table.apply(feed.join(files.where(step_of_file == step), "file_name", "left_semi"))
+    steps = files.groupBy(step_of_file).agg(F.min("file_name"), F.max("file_name")).collect()
+    for _, first, last in sorted(steps):
+        table.apply(feed.where(F.col("file_name").between(first, last)))
     return table.read()

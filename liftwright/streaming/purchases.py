@@ -16,7 +16,7 @@ from liftwright.operators.rollups import (
     favourite_products,
     having,
     lines_per_product,
-    transactions,
+    transaction_totals,
 )
 from liftwright.sources.batched_tables import KeyedTable
 from liftwright.sources.storage import output_folder
@@ -26,9 +26,15 @@ from liftwright.streaming.runner import apply_once, read_stream, run
 def stream_transaction_rollup(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Assemble transactions as their lines arrive, correcting a stored one when more lines come late."""
+    """Assemble transactions as their lines arrive, correcting a stored one when more lines come late.
+
+    A stream cannot count distinct values. Instead the first line of each product in a transaction
+    passes a de-duplication and is counted as a row of its own, beside the lines.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream')}/transactions"
-    updates = transactions(read_stream(spark, data_dir, "purchases"))
+    lines = having(client_lines(read_stream(spark, data_dir, "purchases")), "transaction_id")
+    new_products = distinct_rows(having(lines, "product_id").select(*TRANSACTION, "product_id"))
+    updates = transaction_totals(lines.drop("product_id").unionByName(new_products, allowMissingColumns=True))
     table = KeyedTable(spark, f"{folder}/table", updates.schema, TRANSACTION)
     run(updates, partial(apply_once, table), folder, every)
     return table.read()
@@ -44,8 +50,7 @@ def stream_client_activity(
 ) -> DataFrame:
     """Keep each client's exact line and store counts current, in all and since the cutoff.
 
-    A stream cannot count distinct values. Instead a client's first visit to a store in a window
-    passes a de-duplication and is counted as a row of its own, beside the lines.
+    Stores are counted through a client's first visit to each in a window.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/client_activity"
     lines = client_lines(read_stream(spark, data_dir, "purchases"), cutoff)

@@ -52,7 +52,7 @@ JOBS = [
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(JOBS) == 53
+    assert len(JOBS) == 55
 
 
 @pytest.mark.parametrize(("job", "sql"), JOBS)

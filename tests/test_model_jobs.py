@@ -73,6 +73,12 @@ def test_every_test_client_is_scored_and_handed_over(spark, scored):
     assert load_models(spark, str(folder), STAMP).feature_names == KEPT_FEATURES
 
 
+def test_a_later_run_scores_alike_with_the_saved_models(spark, campaign_dir, scored):
+    scores, folder = scored
+    everyone = scoring.apply_saved_models(spark, campaign_dir, model_dir=str(folder), stamp=STAMP)
+    assert_same_table(everyone.join(scores, "client_id", "left_semi"), scores)
+
+
 def test_the_contact_list_holds_the_best_scored_clients_in_order(spark, campaign_dir, scored):
     best = sorted(scored[0].collect(), key=lambda row: (-row.uplift, row.client_id))[:54]
     listed = scoring.contact_list(spark, campaign_dir, settings=SHORT)
