@@ -86,9 +86,11 @@ def basket_features(baskets: DataFrame, measures: Sequence[str], wanted: Collect
 def _store_values(product_lines: DataFrame) -> DataFrame:
     """Distinct products per store. A group outside a window keeps its counters but has no value there."""
     counts = {ALL_HISTORY: "n_products", RECENT: "recent_products"}
-    return count_store_products(product_lines).withColumns(
-        {window + STORE_VARIETY.name: F.when(_in_window("store_id", window), F.col(counts[window])) for window in counts}
-    )
+    values = {
+        window + STORE_VARIETY.name: F.when(_in_window("store_id", window), F.col(count))
+        for window, count in counts.items()
+    }
+    return count_store_products(product_lines).withColumns(values)
 
 
 def _in_window(key: str, window: str) -> Column:

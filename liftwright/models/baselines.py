@@ -47,7 +47,9 @@ def ridge_logistic(penalty: float = 0.005) -> Pipeline:
     cosine transform is a rotation, so it keeps the optimum, and it evens the spreads out.
     """
     rotation = DCT(inputCol="features", outputCol="rotated")
-    solver = LogisticRegression(featuresCol="rotated", regParam=2 * penalty, standardization=False, tol=1e-11, maxIter=500)
+    solver = LogisticRegression(
+        featuresCol="rotated", regParam=2 * penalty, standardization=False, tol=1e-11, maxIter=500
+    )
     return Pipeline(stages=[rotation, solver])
 
 

@@ -32,12 +32,15 @@ class UpliftModel(Model):
         self.arms, self.feature_names = dict(arms), tuple(feature_names)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("features", feature_vector(self.feature_names))
+        vectors = dataset.withColumn("features", feature_vector(self.feature_names))
+        return self.score_vectors(vectors).select(*dataset.columns, *SCORE_COLUMNS)
+
+    def score_vectors(self, clients: DataFrame) -> DataFrame:
+        """``transform`` for a table that already has the ``features`` vector."""
+        buys = vector_to_array("probability")[1]
         for arm in ARM_FLAGS:
-            buys = vector_to_array("probability")[1]
-            scored = self.arms[arm].transform(scored).select(*scored.columns, buys.alias(f"p_{arm}"))
-        uplift = F.col("p_treated") - F.col("p_control")
-        return scored.withColumn("uplift", uplift).select(*dataset.columns, *SCORE_COLUMNS)
+            clients = self.arms[arm].transform(clients).select(*clients.columns, buys.alias(f"p_{arm}"))
+        return clients.withColumn("uplift", F.col("p_treated") - F.col("p_control"))
 
 
 class TwoModelUplift(Estimator):
@@ -69,7 +72,8 @@ class TwoModelUplift(Estimator):
 
 def examples(labelled: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Labelled clients in the form that MLlib reads: ``features`` and ``label``."""
-    return labelled.select(feature_vector(feature_names).alias("features"), F.col("target").cast("double").alias("label"))
+    label = F.col("target").cast("double")
+    return labelled.select(feature_vector(feature_names).alias("features"), label.alias("label"))
 
 
 def save_models(spark: SparkSession, model: UpliftModel, folder: str, stamp: str) -> None:

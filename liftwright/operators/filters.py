@@ -26,7 +26,8 @@ def probably_in(rows: DataFrame, keys: DataFrame, column: str, words: int = FILT
     places = [F.shiftrightunsigned(digest, start).bitwiseAND(63).cast("int") for start in _BIT_SLICES]
     mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "left_semi")
+    bits_are_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(bitmap), bits_are_set, "left_semi")
 
 
 def distinct_rows(frame: DataFrame) -> DataFrame:

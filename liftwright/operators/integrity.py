@@ -71,7 +71,8 @@ def conflicting_transactions(purchases: DataFrame) -> DataFrame:
     """
     lines = finite_only(having(purchases, "transaction_id"))
     variants = lines.groupBy("transaction_id", "client_id", *RECEIPT_COLUMNS).agg(F.count("*").alias("n_lines"))
-    suspects = variants.groupBy("transaction_id").agg((F.max("n_lines") < F.sum("n_lines")).alias("varies")).where("varies")
+    varies = F.max("n_lines") < F.sum("n_lines")
+    suspects = variants.groupBy("transaction_id").agg(varies.alias("varies")).where("varies")
     distinct_values = [F.count_distinct(name).alias(name) for name in ("client_id", *RECEIPT_COLUMNS)]
     counted = (
         probably_in(variants, suspects, "transaction_id")

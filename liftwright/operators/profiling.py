@@ -103,7 +103,8 @@ def sketch_percentiles(frame: DataFrame, measures: Sequence[str], percents: Sequ
 
     def sketch(name: str) -> Column:
         value = finite(F.col(name))
-        values = F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, 2**14), ranks))
+        summary = F.kll_sketch_agg_double(value, 2**14)
+        values = F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(summary, ranks))
         return F.struct(F.lit(name).alias("measure"), F.count(value).alias("n"), values.alias("values"))
 
     return (

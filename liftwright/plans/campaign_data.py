@@ -2,38 +2,48 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftwright.features.catalog import KEPT_FEATURES
 from liftwright.features.table import client_features
 from liftwright.functions.dates import RECENT_CUTOFF
-from liftwright.operators.arms import with_fold
+from liftwright.operators.arms import LABEL_COLUMNS, with_fold
 from liftwright.operators.integrity import require_cardholders
 from liftwright.sources.storage import materialize, read_tables
 
 # Names the outputs of a job that is given no run time.
 DEFAULT_RUN_TIME = datetime(2019, 3, 26, 9, 41)
 
-LABEL_COLUMNS = ("client_id", "treatment_flg", "target")
-
 
 class CampaignData:
-    """Client features, computed once, joined to the labelled clients and to the clients to score.
+    """Client features, computed once and seen in three ways.
 
-    Construction stops with an error if one of those clients is not a cardholder, before any
+    ``features`` has every cardholder. ``labelled`` has the clients of the past campaign, with flag,
+    target and holdout ``fold``. ``audience`` has the clients to score, if ``uplift_test`` is among
+    the inputs. A labelled or test client who is no cardholder stops the construction before any
     purchase line is read.
     """
 
     def __init__(
         self, inputs: Mapping[str, DataFrame], names: Sequence[str] = KEPT_FEATURES, cutoff: datetime = RECENT_CUTOFF
     ):
-        self.inputs, self.names, self.cutoff = inputs, tuple(names), cutoff
         for source in ("uplift_train", "uplift_test"):
             if source in inputs:
                 require_cardholders(inputs[source], inputs["cardholders"], source)
 
+        # Labels join the features where those are built, so the wide rows are not shuffled again.
+        labels = with_fold(inputs["uplift_train"].select(*LABEL_COLUMNS))
+        to_score = inputs.get("uplift_test", labels.limit(0)).select("client_id", F.lit(True).alias("to_score"))
+        table = client_features(inputs["cardholders"], inputs["purchases"], names, cutoff)
+        clients = materialize(table.join(labels, "client_id", "left").join(to_score, "client_id", "left"))
+
+        self.names = tuple(names)
+        self.features = clients.select("client_id", *names)
+        self.labelled = clients.where(F.col("fold").isNotNull()).select(*labels.columns, *names)
+        self.audience = clients.where("to_score").select("client_id", *names)
+
     @classmethod
     def read(
         cls,
@@ -46,27 +56,3 @@ class CampaignData:
         """Start from the Parquet inputs; ``uplift_test`` is read only if the ``audience`` is needed."""
         tables = ["cardholders", "purchases", "uplift_train", *(["uplift_test"] if audience else [])]
         return cls(read_tables(spark, data_dir, *tables), names, cutoff)
-
-    @cached_property
-    def features(self) -> DataFrame:
-        """The features of every cardholder."""
-        return materialize(client_features(self.inputs["cardholders"], self.inputs["purchases"], self.names, self.cutoff))
-
-    @cached_property
-    def labelled(self) -> DataFrame:
-        """The clients of the past campaign with flag, target and features."""
-        return materialize(self._labels.join(self.features, "client_id"))
-
-    @cached_property
-    def folds(self) -> DataFrame:
-        """The labelled clients, each also with its holdout ``fold``."""
-        return materialize(with_fold(self._labels).join(self.features, "client_id"))
-
-    @property
-    def audience(self) -> DataFrame:
-        """The clients to score, with their features."""
-        return self.inputs["uplift_test"].select("client_id").join(self.features, "client_id")
-
-    @property
-    def _labels(self) -> DataFrame:
-        return self.inputs["uplift_train"].select(*LABEL_COLUMNS)

@@ -53,7 +53,8 @@ def _blocks() -> Iterator[tuple[dict[str, str], str]]:
     """Every per-client block, as its named aggregates and the rows that they are taken over."""
     for prefix, lines in _WINDOWS.items():
         groups = f"(SELECT client_id, {{1}} AS v FROM {lines} WHERE {{0}} IS NOT NULL GROUP BY client_id, {{0}})"
-        yield {f"{prefix}count_all_purschases": "count(*)", f"{prefix}count_all_stores": "count(DISTINCT store_id)"}, lines
+        yield {f"{prefix}count_all_purschases": "count(*)"}, lines
+        yield {f"{prefix}count_all_stores": "count(DISTINCT store_id)"}, lines
         yield {f"{prefix}lovely_prod_count": "max(v)"}, groups.format("product_id", "count(*)")
         for family, (key, value, logged) in _FAMILIES.items():
             columns = {prefix + family + suffix: _whole(statistic, logged) for suffix, statistic in _STATISTICS.items()}

@@ -56,10 +56,9 @@ def arm_balance(spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT
 def audience_shift(spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT_CUTOFF) -> DataFrame:
     """Compare the clients to score with the labelled ones on each feature, to see if a model carries over."""
     data = CampaignData.read(spark, data_dir, cutoff=cutoff, audience=True)
-    sources = {"audience": "uplift_test", "labelled": "uplift_train"}
-    members = stack({group: data.inputs[table].select("client_id") for group, table in sources.items()}, "group")
-    groups = {group: F.col("group") == group for group in sources}
-    return compare_groups(members.join(data.features, "client_id"), {n: filled(n) for n in data.names}, groups)
+    members = {"audience": data.audience, "labelled": data.labelled.select(*data.audience.columns)}
+    groups = {group: F.col("group") == group for group in members}
+    return compare_groups(stack(members, "group"), {n: filled(n) for n in data.names}, groups)
 
 
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from liftwright.sources.schemas import INPUTS, PURCHASES, columns_of_type
 
 def _first_lines(leading: list[str], limit: int) -> str:
     order = ", ".join(f"{name} NULLS LAST" for name in dict.fromkeys(leading + PURCHASES.names))
-    return f"SELECT row_number() OVER (ORDER BY {order}) AS position, * FROM {NAN_FREE_LINES} QUALIFY position <= {limit}"
+    numbered = f"SELECT row_number() OVER (ORDER BY {order}) AS position, * FROM {NAN_FREE_LINES}"
+    return f"{numbered} QUALIFY position <= {limit}"
 
 
 def _key_check(name: str, table: str, key: str, test: str, other: str, blocks: bool = False) -> str:

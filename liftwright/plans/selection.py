@@ -73,8 +73,8 @@ def select_and_refit(
     usage = _screen(data, settings)
     kept = _store_kept(used_in_either_arm(usage), f"{folder}/kept_features_{stamp}")
     jobs = {
-        "report": lambda: store(validate(data.folds, kept, settings), f"{folder}/holdout_{stamp}"),
-        "scores": lambda: fit_and_hand_over(data.folds, data.audience, kept, settings, folder, run_time),
+        "report": lambda: store(validate(data.labelled, kept, settings), f"{folder}/holdout_{stamp}"),
+        "scores": lambda: fit_and_hand_over(data.labelled, data.audience, kept, settings, folder, run_time),
         "extremes": lambda: store(extremes(usage), f"{folder}/importance_extremes_{stamp}"),
     }
     results = side_by_side(spark, jobs)
@@ -85,7 +85,7 @@ def select_and_refit(
 
 
 def _screen(data: CampaignData, settings: Boosting) -> DataFrame:
-    return feature_usage(data.folds.sparkSession, fit_learn_fold(data.folds, data.names, settings))
+    return feature_usage(data.labelled.sparkSession, fit_learn_fold(data.labelled, data.names, settings))
 
 
 def _store_kept(decisions: DataFrame, path: str) -> list[str]:

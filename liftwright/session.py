@@ -3,6 +3,7 @@
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
+_SETTINGS_LOCK = RLock()
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """Start a single-machine session for tests and trials. On a cluster, use ``spark-submit``."""
@@ -43,11 +46,12 @@ def side_by_side(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]])
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves unset, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -6,7 +6,7 @@ import pytest
 
 from liftwright.session import local_session
 from tests.samples import awkward_tables, campaign_tables
-from tests.support import session_settings, write_tables
+from tests.support import DAYLIGHT_SAVING_ZONE, MANY_RANGES, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,17 +47,11 @@ def quiet_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def many_ranges(spark):
-    """Keep shuffles spread over several partitions and joins unbroadcast, as on large inputs."""
-    settings = {
-        "spark.sql.shuffle.partitions": "7",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, MANY_RANGES):
         yield
 
 
 @pytest.fixture
 def daylight_saving_zone(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, DAYLIGHT_SAVING_ZONE):
         yield

@@ -36,9 +36,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         for _ in range(260)
     ]
     bare_lines = [{}, {"client_id": "c30"}, {"client_id": "c31", "transaction_id": "t", "transaction_datetime": CUTOFF}]
+    ages = [None, -5, 0, 25, 29, 61, 1900]
     genders = ["M", "F", "U", None, "", "m", "F ", "X", "М"]
     return {
-        "cardholders": [(c, pick(_TIMES), pick(_TIMES), pick([None, -5, 0, 25, 29, 61, 1900]), pick(genders)) for c in clients],
+        "cardholders": [(c, pick(_TIMES), pick(_TIMES), pick(ages), pick(genders)) for c in clients],
         "purchases": lines + lines[:25] + [lines[0]] * 30 + bare_lines,
         "products": [
             ("p", "dairy", None, 'says "hi", twice', 3.5, 126, None, -128, 1),
@@ -62,7 +63,8 @@ def campaign_tables(size: int = 900) -> dict[str, list]:
     return {
         "cardholders": [(c, datetime(2018, 1, 1), None, age, draw.choice(["M", "F", None])) for c, age in ages.items()],
         "purchases": [
-            {"client_id": c, "transaction_id": c, "purchase_sum": draw.choice([math.nan, 5.0, 900.0])} for c in clients[::2]
+            {"client_id": c, "transaction_id": c, "purchase_sum": draw.choice([math.nan, 5.0, 900.0])}
+            for c in clients[::2]
         ],
         "products": [{"product_id": "p"}],
         "uplift_train": [(client, flag, int(draw.random() < chance[client])) for client, flag in flags.items()],

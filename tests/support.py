@@ -17,6 +17,14 @@ from liftwright.sources.schemas import INPUTS, REJECTED_LINES
 FEED = StructType([field for field in REJECTED_LINES if field.name != "reason"])
 SCHEMAS = {**INPUTS, "purchase_feed": FEED, "cardholder_feed": FEED}
 
+# Keeps shuffles spread over several partitions and joins unbroadcast, as on large inputs.
+MANY_RANGES = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+DAYLIGHT_SAVING_ZONE = {"spark.sql.session.timeZone": "America/New_York"}
+
 
 def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """An input table from tuples, or from dicts that leave null columns out."""

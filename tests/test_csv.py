@@ -16,7 +16,8 @@ from liftwright.sources.storage import read_table, small_frame
 from tests.samples import AWKWARD_IDS, CARDHOLDER_HEADER, as_feed
 from tests.support import by_key, frame, rows_of, session_settings
 
-TEXTS = [*filter(None, AWKWARD_IDS), " ", "\t", "a\nb", "a\rb", "a\r\nb", "\n", '""', '"', "\\", '\\"', "null", "щ" * 20_000]
+LINE_BREAKS = ["a\nb", "a\rb", "a\r\nb", "\n"]
+TEXTS = [*filter(None, AWKWARD_IDS), *LINE_BREAKS, " ", "\t", '""', '"', "\\", '\\"', "null", "щ" * 20_000]
 
 VERDICTS = {
     "a,,,,": None,
@@ -76,7 +77,8 @@ def test_text_survives_a_round_trip(spark, tmp_path, texts):
 
 @pytest.mark.usefixtures("daylight_saving_zone")
 def test_times_survive_a_round_trip(spark, tmp_path):
-    cards = frame(spark, "cardholders", [("a", datetime(2019, 3, 10, 2, 30, 0, 123456), datetime(1500, 1, 1), -7, None)])
+    in_the_clock_change = datetime(2019, 3, 10, 2, 30, 0, 123456)
+    cards = frame(spark, "cardholders", [("a", in_the_clock_change, datetime(1500, 1, 1), -7, None)])
     write_csv(cards, str(tmp_path / "cards.csv"))
     assert read_csv(spark, str(tmp_path / "cards.csv"), CARDHOLDERS).toArrow().equals(cards.toArrow())
 
@@ -94,8 +96,11 @@ def test_a_header_without_a_declared_column_stops_the_job(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "second_file",
-    ["client_id,treatment_flg,target\nb,yes,1\n", "client_id,treatment_flg,target\nb,1\n", "client_id,flag,target\nb,1,1\n"],
-    ids=["wrong type", "short record", "other header"],
+    [
+        pytest.param("client_id,treatment_flg,target\nb,yes,1\n", id="wrong type"),
+        pytest.param("client_id,treatment_flg,target\nb,1\n", id="short record"),
+        pytest.param("client_id,flag,target\nb,1,1\n", id="other header"),
+    ],
 )
 def test_damage_in_any_file_stops_the_job(spark, tmp_path, second_file):
     (tmp_path / "1.csv").write_text("client_id,treatment_flg,target\n" + "a,1,1\n" * 20)
@@ -113,7 +118,10 @@ def test_a_file_without_line_breaks_in_fields_is_read_in_parallel(spark, tmp_pat
 
 
 def test_loading_stores_tables_that_the_other_jobs_can_read(spark, tmp_path):
-    bodies = {"cardholders": "1e5,2019-01-02 03:04:05,,41,\n", "products": "p,,,,0.0,,,,\nq,,,,-0.0,,,,\nq,,,,nan,,,,\n"}
+    bodies = {
+        "cardholders": "1e5,2019-01-02 03:04:05,,41,\n",
+        "products": "p,,,,0.0,,,,\nq,,,,-0.0,,,,\nq,,,,nan,,,,\n",
+    }
     for name, schema in INPUTS.items():
         file_name = "clients.csv" if name == "cardholders" else f"{name}.csv"
         (tmp_path / file_name).write_text(",".join(schema.names) + "\n" + bodies.get(name, ""))

@@ -36,8 +36,9 @@ def busy_dir(tmp_path_factory):
 
 def test_client_variety(spark, busy_dir):
     estimates = by_key(purchases.approx_client_variety(spark, busy_dir), "client_id")
-    sql = """SELECT client_id, count(*) n_lines, count(DISTINCT store_id) n_stores, count(DISTINCT product_id) n_products,
-             count(DISTINCT transaction_id) n_transactions FROM purchases WHERE client_id IS NOT NULL GROUP BY 1"""
+    sql = """SELECT client_id, count(*) n_lines, count(DISTINCT store_id) n_stores,
+             count(DISTINCT product_id) n_products, count(DISTINCT transaction_id) n_transactions
+             FROM purchases WHERE client_id IS NOT NULL GROUP BY client_id"""
     exact = run_sql(sql, busy_dir).to_pylist()
     assert len(estimates) == len(exact)
     for truth in exact:
@@ -96,7 +97,8 @@ def test_no_purchases_give_no_estimates(spark, quiet_dir, job):
 
 
 def test_constant_single_and_empty_series(spark):
-    table = small_frame(spark, [(0.1, 7.0, None), (0.1, None, math.nan), (0.1, math.inf, None)], "c double, s double, e double")
+    rows = [(0.1, 7.0, None), (0.1, None, math.nan), (0.1, math.inf, None)]
+    table = small_frame(spark, rows, "c double, s double, e double")
     series = {"constant": F.col("c"), "single": F.col("s"), "empty": F.col("e")}
     shapes = Distributions(value_counts(table, series))
     assert rows_of(shapes.summary()) == [

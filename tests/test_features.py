@@ -93,7 +93,8 @@ def test_exactly_the_cardholders_have_rows(table):
 
 @pytest.mark.parametrize("names", [["last_count_all_stores"], ["lovely_prod_count", "product_uni_std", "age"]])
 def test_a_few_features_have_the_values_they_have_among_all(spark, table, names):
-    assert {c: list(row[1:]) for c, row in build(spark, names).items()} == {c: [table[c][n] for n in names] for c in table}
+    few = build(spark, names)
+    assert {c: list(few[c][1:]) for c in few} == {c: [table[c][name] for name in names] for c in table}
 
 
 def test_the_cutoff_moves_the_recent_window(spark):

@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from liftwright.plans import (
@@ -25,7 +27,7 @@ from liftwright.plans import (
 from liftwright.streaming import campaign as campaign_streams
 from liftwright.streaming import ingest, results_sql
 from liftwright.streaming import purchases as purchase_streams
-from tests.support import assert_same_table, run_sql
+from tests.support import DAYLIGHT_SAVING_ZONE, MANY_RANGES, assert_same_table, run_sql, session_settings
 
 SQL_MODULES = {
     compaction: compaction_sql,
@@ -43,29 +45,32 @@ SQL_MODULES = {
 }
 
 # A job's SQL is the constant that bears its name.
-JOBS = [
-    pytest.param(job, getattr(statements, name.upper()), id=name)
+JOBS = {
+    name: (job, getattr(statements, name.upper()))
     for module, statements in SQL_MODULES.items()
     for name, job in vars(module).items()
     if getattr(job, "__module__", None) == module.__name__ and name[0] != "_" and hasattr(statements, name.upper())
-]
+}
 
+# The input folders, each with the session settings under which the jobs run on it.
+CASES = {"sample_dir": {}, "awkward_dir": MANY_RANGES | DAYLIGHT_SAVING_ZONE, "quiet_dir": {}}
 
-def test_no_job_has_lost_its_sql():
-    assert len(JOBS) == 55
 
+@pytest.fixture(scope="module", params=CASES)
+def outcomes(request, spark):
+    """One input folder and the selected jobs' results on it, computed side by side to save time."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["job"] for item in request.session.items if "outcomes" in item.fixturenames}
+    with session_settings(spark, CASES[request.param]), ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name][0]) for name in selected}
+    return folder, results
 
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_the_generated_sample(spark, sample_dir, job, sql):
-    assert_same_table(job(spark, sample_dir), run_sql(sql, sample_dir))
 
-
-@pytest.mark.usefixtures("many_ranges", "daylight_saving_zone")
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_awkward_rows(spark, awkward_dir, job, sql):
-    assert_same_table(job(spark, awkward_dir), run_sql(sql, awkward_dir))
+def test_no_job_has_lost_its_sql():
+    assert len(JOBS) == 55
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_without_purchases_or_deliveries(spark, quiet_dir, job, sql):
-    assert_same_table(job(spark, quiet_dir), run_sql(sql, quiet_dir))
+@pytest.mark.parametrize("job", JOBS)
+def test_the_job_equals_its_sql(outcomes, job):
+    folder, results = outcomes
+    assert_same_table(results[job].result(), run_sql(JOBS[job][1], folder))

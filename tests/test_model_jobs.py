@@ -149,7 +149,7 @@ def test_the_importance_reports_agree_with_each_other(spark, campaign_dir, tmp_p
 
     ends = selection.importance_extremes(spark, campaign_dir, settings=SHORT_SCREEN)
     sides = {**dict.fromkeys(range(1, 16), "most"), **dict.fromkeys(range(85, 100), "least")}
-    expected = [(r.arm, r["rank"], sides[r["rank"]], r.feature, r.splits) for r in splits.values() if r["rank"] in sides]
+    expected = [(arm, rank, sides[rank], name, count) for arm, name, count, _, rank in splits.values() if rank in sides]
     assert rows_of(ends) == sorted(expected)
 
     union = selection.used_features_union(spark, campaign_dir, output_dir=str(tmp_path), settings=SHORT_SCREEN)
@@ -191,7 +191,8 @@ def test_the_campaign_run_equals_its_parts_and_a_rerun_replaces_it(spark, report
     assert rows_of(result.select("valid_score").distinct()) == [(report.score,)]
     assert set(by_key(spark.read.parquet(str(output / f"tree_count_sweep_{STAMP}")), "n_estimators")) == {2, 4, 6}
     stems = ("features_", "holdout_", "tree_count_sweep_", "model_treated_", "model_control_", "feature_order_")
-    assert {path.name for path in output.iterdir()} == {"_replaced", f"submission{STAMP}.csv", *(s + STAMP for s in stems)}
+    names = {"_replaced", f"submission{STAMP}.csv", *(stem + STAMP for stem in stems)}
+    assert {path.name for path in output.iterdir()} == names
 
 
 def test_the_logistic_baseline_is_the_optimum_that_newton_steps_find(spark, sample_dir):

@@ -27,7 +27,7 @@ SHORT = replace(SCORING, n_estimators=6)
 
 @pytest.fixture(scope="module")
 def folds(spark, campaign_dir):
-    return CampaignData.read(spark, campaign_dir, NAMES).folds
+    return CampaignData.read(spark, campaign_dir, NAMES).labelled
 
 
 @pytest.fixture(scope="module")
