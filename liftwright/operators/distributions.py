@@ -39,7 +39,7 @@ class Distributions:
     """Exact statistics of the series in a table of ``value_counts``, which is computed once."""
 
     def __init__(self, counts: DataFrame):
-        self._counts = materialize(counts)
+        self.counts = materialize(counts)
 
     def summary(self) -> DataFrame:
         """One row per non-empty series: size, range, quartiles, spread, bandwidth and number of bins."""
@@ -51,7 +51,7 @@ class Distributions:
         low, bins = F.col("min_value"), F.col("bins")
         extent = F.col("max_value") - low
         place = F.least(F.floor(F.try_divide((F.col("value") - low) * bins, extent)), bins - 1)
-        filled = self._counts.join(F.broadcast(self._binning), "series").withColumn("bin", place.cast("int"))
+        filled = self.counts.join(F.broadcast(self._binning), "series").withColumn("bin", place.cast("int"))
         empty = self._binning.withColumns({"bin": F.explode(F.sequence(F.lit(0), bins - 1)), "count": F.lit(0)})
         width = extent / bins
         return (
@@ -70,7 +70,7 @@ class Distributions:
 
     def density(self) -> DataFrame:
         """The Gaussian kernel density curve of every series with two or more distinct values."""
-        return _density_curves(self._counts, self._spread)
+        return _density_curves(self.counts, self._spread)
 
     @cached_property
     def _binning(self) -> DataFrame:
@@ -101,7 +101,7 @@ class Distributions:
             for name, place in places(F.col("group_size")).items()
         ]
         quartiles = (
-            rows_covering(self._counts, ["value"], holds_any, by=["series"])
+            rows_covering(self.counts, ["value"], holds_any, by=["series"])
             .groupBy("series", F.col("group_size").alias("n"))
             .agg(*picks)
             .select("series", "n", "min_value", "max_value", *map(interpolated, _QUARTILES))
@@ -115,7 +115,7 @@ class Distributions:
     def _spread(self) -> DataFrame:
         """Range and sample standard deviation; the mean comes first so that no digits cancel."""
         value, count = F.col("value"), F.col("count")
-        ranges = self._counts.groupBy("series").agg(
+        ranges = self.counts.groupBy("series").agg(
             F.sum(count).alias("n"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
@@ -123,7 +123,7 @@ class Distributions:
         )
         squares = F.sum(count * F.pow(value - F.col("mean"), 2))
         spread = (
-            self._counts.join(F.broadcast(ranges), "series")
+            self.counts.join(F.broadcast(ranges), "series")
             .groupBy("series", "n", "min_value", "max_value")
             .agg(F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"))
         )

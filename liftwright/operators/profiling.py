@@ -42,10 +42,13 @@ def column_profile(frame: DataFrame) -> DataFrame:
     )
 
 
-def positive_value_frequency(frame: DataFrame, column: str) -> DataFrame:
-    """The distinct finite values above zero with their ``n_lines``, ranked commonest first."""
-    value = F.col(column)
-    counts = frame.where((value > 0) & finite(value).isNotNull()).groupBy(column).agg(F.count("*").alias("n_lines"))
+def positive_value_frequency(frame: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """The distinct finite values above zero with their ``n_lines``, ranked commonest first.
+
+    If the rows are counts already, ``weight`` names the column that says how many lines each stands for.
+    """
+    value, n_lines = F.col(column), F.sum(weight) if weight else F.count("*")
+    counts = frame.where((value > 0) & finite(value).isNotNull()).groupBy(column).agg(n_lines.alias("n_lines"))
     return with_rank(counts, [F.desc("n_lines"), column]).drop("group_size")
 
 

@@ -14,6 +14,8 @@ from liftwright.sources.storage import output_folder, read_table, store
 # The measures whose distribution is taken over lines rather than transactions.
 LINE_MEASURES = ("express_points_received", "regular_points_spent", "express_points_spent", "trn_sum_from_iss")
 
+_GRANTED = "express_points_received"
+
 
 def exploration_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Summarise all eight distributions, and store their histograms and density curves.
@@ -28,18 +30,19 @@ def exploration_report(spark: SparkSession, data_dir: str, *, output_dir: str |
     }
     counts = value_counts(_client_totals(purchases), per_client).unionByName(value_counts(purchases, _line_series()))
     series = Distributions(counts)
-    outputs = {
-        "histograms": series.histogram,
-        "densities": series.density,
-        "express_points_frequency": lambda: express_points_frequency(spark, data_dir),
+    granted = series.counts.where(F.col("series") == _GRANTED).withColumnRenamed("value", _GRANTED)
+    writes = {
+        "histograms": lambda: store(series.histogram(), f"{folder}/histograms"),
+        "densities": lambda: store(series.density(), f"{folder}/densities"),
+        "frequency": lambda: store(positive_value_frequency(granted, _GRANTED, "count"), f"{folder}/express_points"),
     }
-    side_by_side(spark, {name: lambda name=name: store(outputs[name](), f"{folder}/{name}") for name in outputs})
+    side_by_side(spark, writes)
     return series.summary()
 
 
 def express_points_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the amounts of express points that were actually granted, commonest first."""
-    return positive_value_frequency(read_table(spark, data_dir, "purchases"), "express_points_received")
+    return positive_value_frequency(read_table(spark, data_dir, "purchases"), _GRANTED)
 
 
 def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

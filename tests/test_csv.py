@@ -88,6 +88,11 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "labels.csv"), UPLIFT_TRAIN)) == [("007", None, 1), ("NA", 1, 0)]
 
 
+def test_whole_numbers_may_be_written_with_a_point(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text("client_id,treatment_flg,target\n1.0,1.0,10.00\n")
+    assert rows_of(read_csv(spark, str(tmp_path / "labels.csv"), UPLIFT_TRAIN)) == [("1.0", 1, 10)]
+
+
 def test_a_header_without_a_declared_column_stops_the_job(spark, tmp_path):
     (tmp_path / "labels.csv").write_text("client_id,Target\na,1\n")
     with pytest.raises(MissingColumnError, match="treatment_flg, target"):
@@ -98,6 +103,7 @@ def test_a_header_without_a_declared_column_stops_the_job(spark, tmp_path):
     "second_file",
     [
         pytest.param("client_id,treatment_flg,target\nb,yes,1\n", id="wrong type"),
+        pytest.param("client_id,treatment_flg,target\nb,0.5,1\n", id="fraction"),
         pytest.param("client_id,treatment_flg,target\nb,1\n", id="short record"),
         pytest.param("client_id,flag,target\nb,1,1\n", id="other header"),
     ],
