@@ -24,7 +24,6 @@ from liftwright.plans import (
     upkeep,
     validation,
 )
-from liftwright.sources.storage import store
 from liftwright.streaming import campaign as campaign_streams
 from liftwright.streaming import ingest
 from liftwright.streaming import purchases as purchase_streams
@@ -86,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("liftwright").setLevel(logging.INFO)
     result = job(SparkSession.builder.appName(f"liftwright {job.__name__}").getOrCreate(), folder, **arguments)
     if result_path:
-        store(result, result_path)
+        result.write.parquet(result_path)
     else:
         result.show(truncate=40)
 
@@ -99,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about, argument_default=argparse.SUPPRESS)
         command.add_argument("folder", help="folder of the inputs")
-        command.add_argument("--result", help="store the returned table here as Parquet instead of showing it")
+        command.add_argument("--result", help="write the returned table to this new Parquet folder")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
     return parser

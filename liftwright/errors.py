@@ -13,5 +13,9 @@ class UnknownClientError(InputError):
     """A client to learn from or to score is not a cardholder."""
 
 
+class ChangedSettingsError(InputError):
+    """A stored table would be continued with other settings than it was started with."""
+
+
 class EmptyArmError(InputError):
     """One arm of the campaign has no rows to learn from."""

@@ -18,16 +18,19 @@ def gender_group() -> Column:
     return F.when(F.col("gender").isin(*GENDERS), F.col("gender")).otherwise("other")
 
 
-def card_features(cardholders: DataFrame, missing_epoch: float = MISSING_EPOCH) -> DataFrame:
-    """Gender flags, age, both card dates as epoch seconds and calendar parts, and their gap."""
+def card_features(cardholders: DataFrame, missing_epoch: float | None = MISSING_EPOCH) -> DataFrame:
+    """Gender flags, age, both card dates as epoch seconds and calendar parts, and their gap.
+
+    A missing date counts as ``missing_epoch``. If that is None, its time and the gap are 0 instead.
+    """
     dates = {event: F.col(f"first_{event}_date") for event in ("issue", "redeem")}
     times = {event: F.coalesce(epoch_seconds(date), F.lit(missing_epoch)) for event, date in dates.items()}
     return cardholders.select(
         "client_id",
         *[indicator(F.col("gender"), gender).alias(f"gender_{gender}") for gender in GENDERS],
         F.coalesce("age", F.lit(0)).alias("age"),
-        *[time.alias(f"first_{event}_time") for event, time in times.items()],
-        (times["redeem"] - times["issue"]).alias("issue_redeem_delay"),
+        *[F.coalesce(time, F.lit(0.0)).alias(f"first_{event}_time") for event, time in times.items()],
+        F.coalesce(times["redeem"] - times["issue"], F.lit(0.0)).alias("issue_redeem_delay"),
         *[
             part_of(date).alias(f"first_{event}_{part}")
             for event, date in dates.items()

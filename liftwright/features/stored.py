@@ -12,6 +12,7 @@ from liftwright.operators.filters import probably_in
 from liftwright.sources.batched_tables import BatchLog, KeyedTable
 from liftwright.sources.feeds import check_purchases
 from liftwright.sources.schemas import DELIVERED_PURCHASES, PURCHASES, REJECTED_LINES
+from liftwright.sources.storage import pin_settings
 
 
 class StoredFeatures:
@@ -34,6 +35,7 @@ class StoredFeatures:
         cutoff: datetime = RECENT_CUTOFF,
     ):
         spark = cardholders.sparkSession
+        pin_settings(spark, folder, names=tuple(names), cutoff=cutoff)
         self._cardholders, self._purchases, self._names, self._cutoff = cardholders, purchases, names, cutoff
         initial = client_features(cardholders, purchases, names, cutoff)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_LINES, ["line_id"])

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from liftwright.errors import EmptyArmError
 from liftwright.features.table import feature_vector
 from liftwright.operators.arms import ARM_FLAGS, in_arm
+from liftwright.operators.uplift import CONTACT_RATE, uplift_at_rates
 from liftwright.session import side_by_side
 from liftwright.sources.storage import make_room, materialize, small_frame, store
 
@@ -54,6 +56,10 @@ class TwoModelUplift(Estimator):
         super().__init__()
         self.learner, self.feature_names = learner, tuple(feature_names)
 
+    def copy(self, extra: dict | None = None) -> "TwoModelUplift":
+        """Pass a parameter map on to the learner, which is how MLlib's tuning tools vary it."""
+        return TwoModelUplift(self.learner.copy(extra), self.feature_names)
+
     def _fit(self, dataset: DataFrame) -> UpliftModel:
         sizes = dataset.agg(*[F.count_if(in_arm(arm)).alias(arm) for arm in ARM_FLAGS]).first().asDict()
         for arm, size in sizes.items():
@@ -70,6 +76,18 @@ class TwoModelUplift(Estimator):
         return UpliftModel(side_by_side(dataset.sparkSession, fits), self.feature_names)
 
 
+class UpliftEvaluator(Evaluator):
+    """Uplift at k of the ``uplift`` column, as an MLlib evaluator; NaN if an arm's cut is empty."""
+
+    def __init__(self, rate: float = CONTACT_RATE):
+        super().__init__()
+        self.rate = rate
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        score = uplift_at_rates(dataset, "uplift", [self.rate]).first()["uplift"]
+        return math.nan if score is None else score
+
+
 def examples(labelled: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Labelled clients in the form that MLlib reads: ``features`` and ``label``."""
     label = F.col("target").cast("double")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from liftwright.errors import ChangedSettingsError
 from liftwright.session import side_by_side
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -85,6 +86,15 @@ def store_all(tables: Mapping[str, DataFrame], data_dir: str) -> dict[str, DataF
     return side_by_side(spark, {name: partial(store, tables[name], table_path(data_dir, name)) for name in tables})
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record the settings of a folder's first run, and stop a later run that would mix in others."""
+    wanted = repr(settings)
+    if "settings" not in finished_tables(spark, folder):
+        store(small_frame(spark, [(wanted,)], "settings string"), f"{folder}/settings")
+    elif (pinned := spark.read.parquet(f"{folder}/settings").first()[0]) != wanted:
+        raise ChangedSettingsError(f"{folder} was started with {pinned}. Use a new folder for {wanted}.")
+
+
 def make_room(spark: SparkSession, path: str) -> None:
     """Free an output's name, keeping what an earlier run left there in the ``_replaced`` folder."""
     files, target = _locate(spark, path)

@@ -19,7 +19,7 @@ from liftwright.operators.rollups import (
     transaction_totals,
 )
 from liftwright.sources.batched_tables import KeyedTable
-from liftwright.sources.storage import output_folder
+from liftwright.sources.storage import output_folder, pin_settings
 from liftwright.streaming.runner import apply_once, read_stream, run
 
 
@@ -53,6 +53,7 @@ def stream_client_activity(
     Stores are counted through a client's first visit to each in a window.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/client_activity"
+    pin_settings(spark, folder, cutoff=cutoff)
     lines = client_lines(read_stream(spark, data_dir, "purchases"), cutoff)
     windows = F.array(*[F.when(F.col(counter) > 0, window) for window, counter in WINDOW_LINES.items()])
     visits = having(lines, "store_id").select("client_id", "store_id", F.explode(windows).alias("window"))
@@ -107,6 +108,7 @@ def stream_basket_value(
     of transaction totals, and the clients that a batch touches are summarised from it afresh.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/basket_value"
+    pin_settings(spark, folder, cutoff=cutoff)
     measures = ["purchase_sum"]
     summarise = partial(basket_features, measures=measures, wanted=MEASURE_FAMILIES["purchase_sum"].features)
     updates = basket_values(client_lines(read_stream(spark, data_dir, "purchases"), cutoff), measures)

@@ -108,9 +108,12 @@ def test_an_unknown_feature_is_refused(spark):
 
 @pytest.mark.usefixtures("daylight_saving_zone")
 def test_a_card_that_was_never_redeemed(spark):
-    row = card_features(frame(spark, "cardholders", [("a", MIDNIGHT, None, None, "m")])).first()
+    card = frame(spark, "cardholders", [("a", MIDNIGHT, None, None, "m")])
+    row = card_features(card).first()
     assert [row[name] for name in CARD_FEATURES] == [0, 0, 0, 0, 1550448000, MISSING_EPOCH, MISSING_EPOCH - 1550448000]
     assert [row[name] for name in CALENDAR_FEATURES] == [18, 2, 2019, None, None, None]
+    plain = card_features(card, missing_epoch=None).first()
+    assert (plain.first_redeem_time, plain.issue_redeem_delay) == (0, 0)
 
 
 def test_the_stored_matrix_holds_each_row_as_a_vector(spark, awkward_dir, tmp_path):

@@ -7,14 +7,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from liftwright.errors import EmptyArmError
 from liftwright.models import importance
 from liftwright.models.baselines import ridge_logistic
 from liftwright.models.boosting import SCORING, SCREENING, first_trees, fit_boosted, loss_curves
-from liftwright.models.two_model import TwoModelUplift, load_models, save_models
+from liftwright.models.two_model import TwoModelUplift, UpliftEvaluator, load_models, save_models
 from liftwright.models.validation import fit_learn_fold
 from liftwright.operators.arms import ARM_FLAGS
 from liftwright.plans.campaign_data import CampaignData
@@ -95,6 +96,15 @@ def test_any_classifier_plugs_in_and_survives_saving(spark, folds, model, tmp_pa
         assert_same_table(loaded.transform(folds), scorer.transform(folds))
 
 
+def test_mllib_can_tune_the_learner_for_uplift(folds):
+    tree = DecisionTreeClassifier()
+    depths = ParamGridBuilder().addGrid(tree.maxDepth, [0, 1]).build()
+    search = TrainValidationSplit(
+        estimator=TwoModelUplift(tree, ["age"]), estimatorParamMaps=depths, evaluator=UpliftEvaluator(), seed=1
+    )
+    assert search.fit(folds).bestModel.arms["treated"].depth == 1
+
+
 def test_loss_curves_equal_the_log_loss_of_each_shortened_model(folds, model):
     curves = by_key(loss_curves(model, folds), "arm", "n_trees")
     assert set(curves) == {(arm, n_trees) for arm in ARM_FLAGS for n_trees in range(1, 7)}
