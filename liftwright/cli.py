@@ -83,7 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("liftwright").setLevel(logging.INFO)
-    result = job(SparkSession.builder.appName(f"liftwright {job.__name__}").getOrCreate(), folder, **arguments)
+    spark = SparkSession.builder.appName(f"liftwright {job.__name__}").getOrCreate()
+    result = job(spark, folder, **arguments)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -14,6 +14,15 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
+# Optional, and only read when a session starts. The jobs leave many checkpoints behind, generate more
+# classes than Spark caches by default, add no per-session jars, and build thousands of columns.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SETTINGS_LOCK = RLock()
 
 
@@ -25,7 +34,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .getOrCreate()

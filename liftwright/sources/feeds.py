@@ -38,8 +38,8 @@ class CheckedFeed:
             elif not isinstance(field.dataType, StringType):
                 reason = reason.when(F.col(field.name).isNull() & texts[field.name].isNotNull(), field.name)
 
-        judged = typed.select("line_id", "file_name", "line_text", *schema.names, _once(reason).alias("reason"))
-        self._lines = judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        checked = typed.select("line_id", "file_name", "line_text", *schema.names, _once(reason).alias("reason"))
+        self._lines = checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
     def good(self) -> DataFrame:
         """``line_id``, ``file_name`` and the typed fields of every good line."""

@@ -1,6 +1,7 @@
 """Stored tables, and the filter that narrows them to changed keys."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -20,6 +21,12 @@ def test_default_outputs_get_new_folders_inside_the_shared_one(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_a_replaced_table_is_kept(spark, tmp_path):
     store(spark.range(2), str(tmp_path / "t"))
     assert store(spark.range(5), str(tmp_path / "t")).count() == 5
