@@ -80,7 +80,7 @@ def first_rows(frame: DataFrame, leading: Sequence[str], limit: int) -> DataFram
     """
     columns = [*leading, *(name for name in frame.columns if name not in leading)]
     order = [F.asc_nulls_last(name) for name in columns]
-    head = frame.orderBy(*order).limit(limit) if limit <= _PROBE_ROWS else _narrow_to_head(frame, columns[0], limit)
+    head = frame.orderBy(*order).limit(limit) if limit <= _PROBE_ROWS else _narrow_to_head(frame, leading, limit)
     spans = rows_covering(head.groupBy(*columns).count(), order, lambda start, _end, _size: start < limit)
     positions = F.sequence(F.col("start") + 1, F.least("end", F.lit(limit)))
     return spans.select(F.explode(positions).alias("position"), *frame.columns)
@@ -95,13 +95,24 @@ def best_per_group(frame: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def _narrow_to_head(frame: DataFrame, column: str, limit: int) -> DataFrame:
-    """Drop rows that cannot be among the first: a sample suggests a bound, and a count proves it."""
-    sample = frame.select(column).sample(_PROBE_ROWS / (2 * limit), seed=0).dropna()
-    probes = sample.orderBy(column).take(_PROBE_ROWS)
+def _narrow_to_head(frame: DataFrame, leading: Sequence[str], limit: int) -> DataFrame:
+    """Drop rows that cannot be among the first: a sample suggests a bound, and a count proves it.
+
+    The bound spans all leading columns, so it also cuts through a hot value of the first. It travels
+    as text, which keeps times clear of any time zone.
+    """
+    sample = frame.select(*leading).sample(_PROBE_ROWS / (2 * limit), seed=0)
+    smallest = sample.orderBy(*map(F.asc_nulls_last, leading)).limit(_PROBE_ROWS)
+    probes = smallest.select(*[F.col(name).cast("string") for name in leading]).collect()
     if len(probes) < _PROBE_ROWS:
         return frame
-    head = frame.where(F.col(column) <= F.lit(probes[-1][0]))
+    up_to_bound = F.lit(True)
+    for name in reversed(leading):
+        value, text = F.col(name), probes[-1][name]
+        bound = F.lit(text).cast(frame.schema[name].dataType)
+        before = value.isNotNull() if text is None else value < bound
+        up_to_bound = before | (value.eqNullSafe(bound) & up_to_bound)
+    head = frame.where(up_to_bound)
     return head if head.count() >= limit else frame
 
 

@@ -88,6 +88,12 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "labels.csv"), UPLIFT_TRAIN)) == [("007", None, 1), ("NA", 1, 0)]
 
 
+@pytest.mark.parametrize("start", [",", "\ufeffrow,"], ids=["unnamed index column", "byte order mark"])
+def test_files_from_pandas_and_spreadsheets_load(spark, tmp_path, start):
+    (tmp_path / "labels.csv").write_text(f"{start}client_id,treatment_flg,target\n0,a,1,0\n")
+    assert rows_of(read_csv(spark, str(tmp_path / "labels.csv"), UPLIFT_TRAIN)) == [("a", 1, 0)]
+
+
 def test_whole_numbers_may_be_written_with_a_point(spark, tmp_path):
     (tmp_path / "labels.csv").write_text("client_id,treatment_flg,target\n1.0,1.0,10.00\n")
     assert rows_of(read_csv(spark, str(tmp_path / "labels.csv"), UPLIFT_TRAIN)) == [("1.0", 1, 10)]

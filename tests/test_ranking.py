@@ -36,12 +36,13 @@ def test_a_rate_outside_the_unit_interval_is_refused(spark):
         top_fraction(spark.range(3), ["id"], 30)
 
 
+@pytest.mark.parametrize("leading", [["k"], ["k", "v"]])
 @pytest.mark.parametrize("limit", [1, 40, 150, 900, 5000])
-def test_first_rows_with_copies_and_nulls(spark, limit):
+def test_first_rows_with_copies_and_nulls(spark, limit, leading):
     draw = random.Random(limit)
     rows = [(draw.choice([None, 1, 2]), draw.choice([None, *range(60)])) for _ in range(2000)] + [(1, 3)] * 1000
     ordered = sorted(rows, key=lambda row: [(value is None, value or 0) for value in row[::-1]])
-    result = first_rows(small_frame(spark, rows, "v int, k int"), ["k"], limit)
+    result = first_rows(small_frame(spark, rows, "v int, k int"), leading, limit)
     assert rows_of(result) == [(position, *row) for position, row in enumerate(ordered[:limit], start=1)]
 
 
