@@ -67,8 +67,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     items count once, and a null ``item_id`` is reported as such.
     """
     flagged = attach(docs, _overlaps(docs, benchmark, seeds))
-    none = F.array().cast(flagged.schema["overlaps"].dataType)
-    return flagged.withColumns({"contaminated": F.col("overlaps").isNotNull(), "overlaps": F.coalesce("overlaps", none)})
+    overlaps, none = F.col("overlaps"), F.array().cast(flagged.schema["overlaps"].dataType)
+    return flagged.withColumns({"contaminated": overlaps.isNotNull(), "overlaps": F.coalesce(overlaps, none)})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -80,23 +80,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """One row per contaminated ``row_key``."""
-    items = _seeded(benchmark.select("item_id", F.col("text").cast("string").alias("text")), seeds)
-    items = items.where(F.col("is_spaced") | (F.col("n_words") < seeds.window)).where(F.col("n_words") >= seeds.min_words)
-    width = F.least("n_words", F.lit(seeds.window)).cast("int").alias("width")
-    tests = checkpoint(items.groupBy("seed", F.col("around").alias("wanted"), width).agg(F.min("item_id").alias("item_id")))
-
+    tests = checkpoint(_test_seeds(benchmark, seeds))
     hits = checkpoint(_seeded(keyed_texts(docs), seeds, _bloom_filter(tests)).drop("is_spaced", "n_words"))
     shifts = F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), lambda shift: _overlaps_at(shift, seeds))
     verified = lookup(hits, tests, "seed", spread="row_key").select("*", F.explode(shifts).alias("shift"))
     first = F.col("position") - seeds.reach + F.col("shift")
-    covered = verified.select("row_key", "item_id", F.explode(F.sequence(first, first + F.col("width") - 1)).alias("word"))
+    covered = verified.withColumn("word", F.explode(F.sequence(first, first + F.col("width") - 1)))
     per_item = covered.groupBy("row_key", "item_id").agg(
-        F.min("word").alias("first_word"), (F.max("word") + 1).alias("end_word"), F.count_distinct("word").alias("n_words")
+        F.min("word").alias("first_word"),
+        (F.max("word") + 1).alias("end_word"),
+        F.count_distinct("word").alias("n_words"),
     )
     overlap = F.struct("item_id", "first_word", "end_word", "n_words")
     return per_item.groupBy("row_key").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
 
 
+def _test_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each distinct ``seed`` and the words ``wanted`` around it. Items shorter than a window add unspaced seeds."""
+    items, n_words = benchmark.select("item_id", F.col("text").cast("string").alias("text")), F.col("n_words")
+    usable = _seeded(items, seeds).where((n_words >= seeds.min_words) & (F.col("is_spaced") | (n_words < seeds.window)))
+    width = F.least(n_words, F.lit(seeds.window)).cast("int").alias("width")
+    return usable.groupBy("seed", F.col("around").alias("wanted"), width).agg(F.min("item_id").alias("item_id"))
+
+
 def _overlaps_at(shift: Column, seeds: SpacedSeeds) -> Column:
     """Whether the runs that start ``shift`` words into the surroundings of a hit are an overlap."""
     found, wanted = (F.slice(words, shift + 1, F.col("width")) for words in ("around", "wanted"))
@@ -122,7 +128,7 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds, bloom_filter: np.ndarray | Non
                 at = np.arange(len(hashes)) if shared.value is None else _passing(hashes, shared.value)
                 at = at[(padded[at] != 0) & (padded[at + offsets[-1]] != 0)]
                 row = np.searchsorted(firsts, at, "right") - 1
-                nearby = pa.FixedSizeListArray.from_arrays(padded[at[:, None] + around].view(np.int64).ravel(), len(around))
+                nearby = padded[at[:, None] + around].view(np.int64).ravel()
                 yield pa.record_batch(
                     {
                         key: batch[key].take(row),
@@ -130,7 +136,7 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds, bloom_filter: np.ndarray | Non
                         "is_spaced": np.full(len(at), number > 0),
                         "position": at - firsts[row],
                         "n_words": counts[row],
-                        "around": nearby.cast(pa.list_(pa.int64())),
+                        "around": pa.FixedSizeListArray.from_arrays(nearby, len(around)).cast(pa.list_(pa.int64())),
                     }
                 )
 

@@ -36,7 +36,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
     one_per_id = texts.groupBy("draw", "label").agg(F.min("text").alias("text"))
     families = one_per_id.withColumn("family", per_text(_family, "long")).groupBy("family", "label")
-    return checkpoint(families.agg(F.min(F.struct("draw", "text")).alias("one")).select("one.draw", "label", "one.text"))
+    one_per_family = families.agg(F.min(F.struct("draw", "text")).alias("first"))
+    return checkpoint(one_per_family.select("first.draw", "label", "first.text"))
 
 
 def _family(texts: pa.Array) -> pa.Array:

@@ -63,7 +63,8 @@ class Grammar(NamedTuple):
             ids[places] = symbols
             nested = np.flatnonzero(symbols >= self.first_rule)
             left, right = self.rules.take(symbols[nested] - self.first_rule, axis=0).T
-            symbols, places = np.concatenate([left, right]), np.concatenate([places[nested], places[nested] + lengths[left]])
+            symbols = np.concatenate([left, right])
+            places = np.concatenate([places[nested], places[nested] + lengths[left]])
         return ids[start - bounds[first] : stop - bounds[first]]
 
     def to_bytes(self) -> bytes:

@@ -128,7 +128,8 @@ def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir:
     """
     folder = output_folder(docs.sparkSession, output_dir, "tokens")
     write_tokens(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
-    return read_tokens(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    written = read_tokens(docs.sparkSession, folder)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

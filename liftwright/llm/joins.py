@@ -32,8 +32,8 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add findings, at most one per ``row_key``, to the documents. Those without any get nulls."""
     key = spare_name(docs, "row_key")
     findings = checkpoint(findings.withColumnRenamed("row_key", key))
-    keyed = docs.drop(*findings.columns).withColumn(key, row_key())
-    return keyed.join(F.broadcast(findings) if fits_broadcast(findings) else findings.hint("merge"), key, "left").drop(key)
+    findings = findings.hint("broadcast" if fits_broadcast(findings) else "merge")
+    return docs.drop(*findings.columns).withColumn(key, row_key()).join(findings, key, "left").drop(key)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:

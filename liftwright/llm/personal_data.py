@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from liftwright.llm.checkpoints import checkpoint
 from liftwright.llm.joins import attach, keyed_texts
-from liftwright.llm.personal_data_kinds import IMPERSONAL_CUES, IMPERSONAL_WORDS, KINDS, Kind, any_of
+from liftwright.llm.personal_data_kinds import IMPERSONAL_CUES, IMPERSONAL_WORDS, KINDS, LINKING_WORDS, Kind, any_of
 
 LABELERS = ("regex", "gazetteer", "context")
 
@@ -70,10 +70,11 @@ def vote_on_candidates(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFr
 
     well_formed = by_kind([kind.well_formed(value) for kind in kinds])
     is_known = by_kind([value.rlike(kind.known) if kind.known else F.lit(False) for kind in kinds])
+    is_announced = by_kind([_announces(before, kind.cues) for kind in kinds])
     votes = {
         "regex": F.zeroifnull(2 * well_formed.cast("int") - 1),
         "gazetteer": _vote(is_known, value.rlike(rf"(?i)(?:^| ){any_of(IMPERSONAL_WORDS)}(?: |$)")),
-        "context": _vote(by_kind([_announces(before, kind.cues) for kind in kinds]), _announces(before, IMPERSONAL_CUES)),
+        "context": _vote(is_announced, _announces(before, IMPERSONAL_CUES)),
     }
     traits = {
         **{labeler: F.col(labeler) for labeler in LABELERS},
@@ -161,8 +162,8 @@ def _matches(text: Column, kind: Kind) -> Column:
 
 
 def _announces(before: Column, cues: str) -> Column:
-    """Whether a cue comes right before a span, or before one short word such as "is"."""
-    return before.rlike(rf"(?iu)(?<!\p{{L}}){any_of(cues)}(?: (?:at|de|is|ist|me|no|number|on|to|us))?[^\p{{L}}\n]{{0,5}}\z")
+    """Whether a cue comes right before a span, or before one linking word."""
+    return before.rlike(rf"(?iu)(?<!\p{{L}}){any_of(cues)}(?: {any_of(LINKING_WORDS)})?[^\p{{L}}\n]{{0,5}}\z")
 
 
 def _vote(in_favour: Column, against: Column) -> Column:

@@ -28,6 +28,9 @@ FORMS_OF_ADDRESS = "Contact Dear Dr Frau Hello Herr Hi Mme Mr Mrs Ms Prof Sr Sra
 # Words after which a number or code identifies a thing and not a person.
 IMPERSONAL_CUES = "build checksum commit invoice isbn md5 order release section serial sha1 sha256 sku version"
 
+# Words that may stand between a cue and its value.
+LINKING_WORDS = "at de is ist me no number on to us"
+
 
 def any_of(words: str) -> str:
     """A pattern for one of the space-separated words."""
@@ -55,7 +58,8 @@ def _digits(value: Column) -> Column:
 
 
 def _is_ip_address(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.rlike(r"^0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
+    at_most_255 = r"^0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
+    return F.forall(F.split(value, r"\."), lambda part: part.rlike(at_most_255))
 
 
 def _is_card_number(value: Column) -> Column:

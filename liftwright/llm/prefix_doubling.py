@@ -22,7 +22,8 @@ from liftwright.llm.joins import lookup
 # A region is the bytes from ``origin`` on of the document ``id``; ``variant`` parts texts that share an id.
 REGION = ["id", "variant", "origin"]
 POSITION = [*REGION, "offset"]
-POSITION_COLUMNS = "id long, variant long, origin long, offset long"
+REGION_COLUMNS = "id long, variant long, origin long"
+POSITION_COLUMNS = f"{REGION_COLUMNS}, offset long"
 
 _SEEDING_BYTES = 1 << 17
 
@@ -87,12 +88,14 @@ def _rerank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
                 begins[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
             run = np.cumsum(begins) - 1
             at_edge = (run == 0) | (run == run[-1])
-            edge_key = pa.StructArray.from_arrays([batch[key] for key in keys], keys, mask=pa.array(~(begins & at_edge)))
+            keyless = pa.array(~(begins & at_edge))
+            edge_key = pa.StructArray.from_arrays([batch[key] for key in keys], keys, mask=keyless)
             columns = {"rank": batch["place"].to_numpy()[begins][run], "is_later": ~begins, "edge_key": edge_key}
             ranked = pa.record_batch({name: batch[name] for name in POSITION} | columns)
             yield ranked.filter(at_edge | (np.bincount(run) > 1)[run])
 
-    columns = f"{POSITION_COLUMNS}, rank long, is_later boolean, edge_key {suffixes.select(*keys).schema.simpleString()}"
+    key_type = suffixes.select(*keys).schema.simpleString()
+    columns = f"{POSITION_COLUMNS}, rank long, is_later boolean, edge_key {key_type}"
     ordered = suffixes.orderBy(*keys, *POSITION).withColumn("place", F.monotonically_increasing_id())
     ranked = checkpoint(ordered.mapInArrow(rank, columns))
 

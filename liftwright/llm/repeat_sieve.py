@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwright.llm.arrays import gathered, mix, ranges, run_starts, sliced, text_bytes
-from liftwright.llm.prefix_doubling import POSITION, POSITION_COLUMNS, REGION
+from liftwright.llm.prefix_doubling import POSITION, POSITION_COLUMNS, REGION, REGION_COLUMNS
 from liftwright.llm.words import hash_ranges
 
 _HASHING_BYTES = 1 << 17
@@ -66,8 +66,9 @@ def open_regions(regions: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             origin = pc.add(parts["origin"], offset[begins])
             yield pa.record_batch({"id": parts["id"], "variant": parts["variant"], "origin": origin, "text": texts})
 
-    listed = runs.where("is_open").groupBy(*REGION).agg(F.sort_array(F.collect_list(F.struct("offset", "count"))).alias("runs"))
-    return regions.join(listed.hint("merge"), REGION).mapInArrow(cut, "id long, variant long, origin long, text binary")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "count")))
+    listed = runs.where("is_open").groupBy(*REGION).agg(in_order.alias("runs"))
+    return regions.join(listed.hint("merge"), REGION).mapInArrow(cut, f"{REGION_COLUMNS}, text binary")
 
 
 def _pieces(regions: pa.RecordBatch, length: int, anchor_bytes: int) -> pa.RecordBatch:

@@ -78,14 +78,16 @@ class Encoder:
         follows = (data[starts] == 0x20) & (np.diff(bounds) > 1) & _STARTS_NO_SPACE[np.append(data, 0)[starts + 1]]
         follows[::_PIECES_PER_CALL] = False
         ids, _ = self._encode_whole(_strings(data, np.append(starts[~follows], len(data))))
-        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds).astype(np.int32), ids)
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(id_bounds.astype(np.int32), ids)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and model.get("type") == "BPE"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space", True)
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not definition.get("normalizer")
         and all(_spans_no_border(token) for token in definition.get("added_tokens", ()))

@@ -140,15 +140,16 @@ def _scan(texts: pa.Array, model: ToxicityModel, significance: float) -> pa.Arra
         totals = np.concatenate([[0], np.cumsum(scores[own])])
         segments = maximal_segments(totals[rising].tolist(), totals[rising + 1].tolist())
         by_chance = math.log(model.rate * (own.stop - own.start))
-        significant = [segment for segment in segments if sum_p_value([segment[2] - by_chance]) <= significance]
-        telling = [score for *_, score in significant] or [max(score for *_, score in segments)]
+        tested = [(first, last, score, sum_p_value([score - by_chance])) for first, last, score in segments]
+        significant = [segment for segment in tested if segment[-1] <= significance]
+        telling = [score for _, _, score, _ in significant] or [max(score for _, _, score in segments)]
 
         starts, ends = _code_point_spans(texts[row : row + 1], rising) if significant else ((), ())
         findings[row] = {
             "score": significance / (significance + sum_p_value([score - by_chance for score in telling])),
             "passages": [
-                {"start": starts[first], "end": ends[last], "log_odds": score, "p_value": sum_p_value([score - by_chance])}
-                for first, last, score in significant
+                {"start": starts[first], "end": ends[last], "log_odds": score, "p_value": p_value}
+                for first, last, score, p_value in significant
             ],
         }
     return pa.array(findings, _FINDINGS)
@@ -184,8 +185,8 @@ def _find_cues(examples: DataFrame, training: ToxicityTraining) -> np.ndarray:
             words = plain_words(batch["text"])
             vocabulary, entry = words.vocabulary()
             entry, bounds = distinct_per_run(entry.copy(), words.bounds)
-            is_toxic = batch["label"].to_numpy()[owners(bounds)] == 1
-            toxic, clean = (np.bincount(entry[rows], minlength=len(vocabulary.starts)) for rows in (is_toxic, ~is_toxic))
+            is_toxic, size = batch["label"].to_numpy()[owners(bounds)] == 1, len(vocabulary.starts)
+            toxic, clean = (np.bincount(entry[rows], minlength=size) for rows in (is_toxic, ~is_toxic))
             for keys in _keys(vocabulary):
                 yield from _tally(keys, toxic, clean).to_batches()
 

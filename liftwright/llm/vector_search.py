@@ -53,7 +53,9 @@ class ApproximationFile(NamedTuple):
         middle, reach = -queries.astype(float) @ centres.T, np.abs(queries).astype(float) @ radii.T
         return middle - reach, middle + reach
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """For each query the ids and scores of the best ``k`` other vectors, and how many were read exactly."""
         for query_id, query, least, greatest in zip(query_ids, queries, *self.distance_bounds(queries)):
             waiting = np.flatnonzero(self.ids != query_id)

@@ -44,7 +44,7 @@ def test_odd_rows(spark):
     items = [(7, item), (7, item), (8, item), (2, short), (3, "too short"), (4, None), (5, ""), (None, unnamed)]
     leaks = {1: item.upper().replace(" ", ",\n"), 2: f"{prose(300_000, 3)} {item}", 3: short, 4: unnamed, None: item}
     halves = " ".join(item.split()[:10]), " ".join(item.split()[10:])
-    clean = [(5, None), (6, ""), (7, "too short"), (8, edited(short, [6])), (9, halves[0]), (10, halves[1]), (1, "fine")]
+    clean = [(5, None), (6, ""), (7, "too short"), (8, edited(short, [6])), *enumerate(halves, 9), (1, "fine")]
     docs = table(spark, [*leaks.items(), (3, short), *clean]).withColumn("contaminated", F.lit("own"))
 
     found = find_contamination(docs, table(spark, items, ITEMS)).where("contaminated")

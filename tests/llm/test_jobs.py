@@ -32,7 +32,10 @@ def write_corpus(spark, folder, docs=(), labels=(), benchmark=()) -> str:
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(jobs.near_duplicate_groups, jobs_sql.NEAR_DUPLICATE_GROUPS), (jobs.nearest_embeddings, jobs_sql.NEAREST_EMBEDDINGS)],
+    [
+        (jobs.near_duplicate_groups, jobs_sql.NEAR_DUPLICATE_GROUPS),
+        (jobs.nearest_embeddings, jobs_sql.NEAREST_EMBEDDINGS),
+    ],
     ids=["near duplicates", "nearest embeddings"],
 )
 def test_jobs_equal_their_sql(spark, medium_dir, job, sql):
@@ -73,7 +76,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     leaks = {300: f"{prose(80, 300)} {edited(item, [7, 14, 21])}"}
     rows = [(doc_id, text, None, "abc"[doc_id % 3], "own") for doc_id, text in (clean | junk | copies | leaks).items()]
     labels = [(doc_id, int(doc_id in clean)) for doc_id in range(0, 140, 2)]
-    folder = write_corpus(spark, tmp_path, [*rows, rows[5], (None, prose(100, 999), None, None, None)], labels, [(1, item)])
+    rows += [rows[5], (None, prose(100, 999), None, None, None)]
+    folder = write_corpus(spark, tmp_path, rows, labels, [(1, item)])
 
     docs, removed = read_table(spark, folder, "documents"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:

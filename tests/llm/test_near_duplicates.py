@@ -52,7 +52,8 @@ def test_early_stopping_gives_the_signature_of_full_permutations():
 
 def test_estimates_are_unbiased_and_vary_less_than_independent_minhashes():
     unions, slots = mix(np.arange(1000 * 60, dtype=np.uint64)).reshape(1000, 60), 128
-    left, right = (super_minhash(part.ravel(), 45 * np.arange(1001), slots) for part in (unions[:, :45], unions[:, 15:]))
+    bounds = 45 * np.arange(1001)
+    left, right = (super_minhash(part.ravel(), bounds, slots) for part in (unions[:, :45], unions[:, 15:]))
     estimates = (left == right).mean(axis=1)
     assert abs(estimates.mean() - 0.5) < 0.005
     assert estimates.var() < 0.7 * 0.25 / slots

@@ -21,7 +21,8 @@ def document(doc_id: int) -> tuple[int, str]:
 
 def fit(spark, partitions: int):
     labels = table(spark, [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(300)], LABELS)
-    return fit_quality(table(spark, [(1, None), *map(document, range(2, 300))], partitions=partitions), labels, training=TRAINING)
+    docs = table(spark, [(1, None), *map(document, range(2, 300))], partitions=partitions)
+    return fit_quality(docs, labels, training=TRAINING)
 
 
 @pytest.fixture(scope="module")

@@ -18,8 +18,8 @@ from liftwright.llm.token_files import read_token_range, read_tokens, write_toke
 from liftwright.llm.tokenizing import Encoder
 from tests.llm.corpus import prose, table
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "\0", "a", "the", "É", "я", "中", "😀", "7"]
-FRAGMENTS += [".", ",", "!", "'", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "\0", "a", "the", "É", "я", "中"]
+FRAGMENTS += ["😀", "7", ".", ",", "!", "'", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
