@@ -1,11 +1,13 @@
 """Numeric expressions with defined results for missing and non-finite values."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FLOAT32_MAX = 3.4028234663852886e38
+BIGINT_MIN, BIGINT_MAX = -(2**63), 2**63 - 1
 
 # Sums depend on the order of their terms beyond this many decimals.
 TRUSTED_DECIMALS = 9
@@ -47,8 +49,14 @@ def safe_log(value: Column) -> Column:
 
 
 def truncate(value: Column) -> Column:
-    """Cut the fraction off, toward zero; 0 for a value that is missing or fits no ``bigint``."""
-    return F.coalesce(value.try_cast("bigint"), F.lit(0))
+    """Cut the fraction off, toward zero; 0 for a missing value, and the nearest ``bigint`` beyond their range."""
+    beyond = F.when(F.isnan(value), 0).when(value > 0, BIGINT_MAX).when(value < 0, BIGINT_MIN).otherwise(0)
+    return F.coalesce(value.try_cast("bigint"), beyond)
+
+
+def spread(value: Column, deviation: Callable[[Column], Column] = F.stddev_samp) -> Column:
+    """A standard deviation that is exactly 0 for a constant, where merging partitions would leave rounding noise."""
+    return deviation(value) * (F.min(value) < F.max(value)).cast("int")
 
 
 def indicator(value: Column, level: str) -> Column:

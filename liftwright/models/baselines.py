@@ -10,23 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwright.features.table import filled
+from liftwright.functions.numeric import spread
 from liftwright.sources.storage import materialize
 
 _MAX_BROADCAST_SEGMENTS = 100_000
 
 
 class SegmentRateModel(Model):
-    """Predicts the purchase rate of a client's segment, or the overall rate for an unseen segment."""
+    """Predicts the purchase rate of a client's segment, or the overall rate for an unseen segment.
 
-    def __init__(self, rates: DataFrame, overall_rate: float):
+    The rates of the ``large`` segments are broadcast. Only the clients of other segments are shuffled by
+    segment, to meet the ``small`` ones if there are any.
+    """
+
+    def __init__(self, large: DataFrame, small: DataFrame | None, overall_rate: float):
         super().__init__()
-        self.rates, self.overall_rate = rates, overall_rate
+        self.large, self.small, self.overall_rate = large, small, overall_rate
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rate = F.coalesce("segment_rate", F.lit(self.overall_rate))
-        return dataset.join(self.rates, "features", "left").select(
-            *dataset.columns, array_to_vector(F.array(1 - rate, rate)).alias("probability")
-        )
+        rated, rates = dataset.join(F.broadcast(self.large), "features", "left"), ["segment_rate"]
+        if self.small is not None:
+            salt = F.when(F.col("segment_rate").isNull(), 0).otherwise(F.xxhash64("client_id"))
+            small = self.small.toDF("features", "small_rate").withColumn("salt", F.lit(0).cast("long"))
+            rated = rated.withColumn("salt", salt).join(materialize(small), ["features", "salt"], "left")
+            rates.append("small_rate")
+        rate = F.coalesce(*rates, F.lit(self.overall_rate))
+        return rated.select(*dataset.columns, array_to_vector(F.array(1 - rate, rate)).alias("probability"))
 
 
 class SegmentRates(Estimator):
@@ -34,9 +43,13 @@ class SegmentRates(Estimator):
 
     def _fit(self, dataset: DataFrame) -> SegmentRateModel:
         segments = materialize(dataset.groupBy("features").agg(F.sum("label").alias("buyers"), F.count("*").alias("n")))
-        n_segments, overall_rate = segments.agg(F.count("*"), F.sum("buyers") / F.sum("n")).first()
-        rates = segments.select("features", (F.col("buyers") / F.col("n")).alias("segment_rate"))
-        return SegmentRateModel(F.broadcast(rates) if n_segments <= _MAX_BROADCAST_SEGMENTS else rates, overall_rate)
+        clients, smallest, overall_rate = segments.agg(F.sum("n"), F.min("n"), F.sum("buyers") / F.sum("n")).first()
+        least_large = clients / _MAX_BROADCAST_SEGMENTS
+        large, small = (
+            segments.where(chosen).select("features", (F.col("buyers") / F.col("n")).alias("segment_rate"))
+            for chosen in (F.col("n") >= least_large, F.col("n") < least_large)
+        )
+        return SegmentRateModel(large, small if smallest < least_large else None, overall_rate)
 
 
 def ridge_logistic(penalty: float = 0.005) -> Pipeline:
@@ -59,5 +72,6 @@ def standard_scores(population: DataFrame, names: Sequence[str]) -> dict[str, Co
     A feature that is constant in ``population`` becomes 0. ``StandardScaler`` is of no use here,
     since it divides by the sample standard deviation.
     """
-    moments = population.agg(*[F.array(F.avg(filled(name)), F.stddev_pop(filled(name))) for name in names]).first()
+    values = map(filled, names)
+    moments = population.agg(*[F.array(F.avg(value), spread(value, F.stddev_pop)) for value in values]).first()
     return {name: (filled(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(names, moments)}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from liftwright.functions.numeric import finite
+from liftwright.functions.numeric import finite, spread
 from liftwright.operators.ranking import with_rank
 from liftwright.operators.reshaping import aggregate_to_rows, with_every_index
 from liftwright.operators.rollups import having
@@ -57,10 +57,11 @@ def compare_groups(frame: DataFrame, values: Mapping[str, Column], groups: Mappi
 
     Beside each group's size, mean and standard deviation, ``standardised_difference`` is the first
     mean minus the second in pooled standard deviations, and ``z_score`` is the same in standard
-    errors. Both are null for a feature that varies in neither group.
+    errors. Both are null for a feature that varies in neither group. If its two constants are not the
+    same, which is the largest possible shift, ``constants_differ`` says so.
     """
     value = F.col("value")
-    figures = {"n": F.count, "mean": F.avg, "std": F.stddev_samp}
+    figures = {"n": F.count, "mean": F.avg, "std": spread, "least": F.min}
     long = frame.select(
         *[member.alias(group) for group, member in groups.items()],
         F.posexplode(F.array(*values.values())).alias("index", "value"),
@@ -70,14 +71,17 @@ def compare_groups(frame: DataFrame, values: Mapping[str, Column], groups: Mappi
         .groupBy("index")
         .agg(*[of(F.when(F.col(g), value)).alias(f"{figure}_{g}") for figure, of in figures.items() for g in groups])
     )
-    (n_a, n_b), (mean_a, mean_b), (std_a, std_b) = ([F.col(f"{figure}_{g}") for g in groups] for figure in figures)
+    (n_a, n_b), (mean_a, mean_b), (std_a, std_b), (least_a, least_b) = (
+        [F.col(f"{figure}_{group}") for group in groups] for figure in figures
+    )
     pooled = F.sqrt((std_a**2 + std_b**2) / 2)
     error = F.sqrt(F.try_divide(std_a**2, n_a) + F.try_divide(std_b**2, n_b))
     return moments.select(
         F.lit(list(values))[F.col("index")].alias("feature"),
-        *moments.columns[1:],
+        *(n_a, n_b, mean_a, mean_b, std_a, std_b),
         F.try_divide(mean_a - mean_b, pooled).alias("standardised_difference"),
         F.try_divide(mean_a - mean_b, error).alias("z_score"),
+        ((pooled == 0) & (least_a != least_b)).eqNullSafe(True).alias("constants_differ"),
     )
 
 

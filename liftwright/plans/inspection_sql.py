@@ -26,7 +26,8 @@ def _key_check(name: str, table: str, key: str, test: str, other: str, blocks: b
 def _compared(groups: dict[str, str]) -> str:
     a, b = groups
     moments = [
-        f"""(SELECT feature, count(*) AS n_{group}, avg(v) AS mean_{group}, stddev_samp(v) AS std_{group}
+        f"""(SELECT feature, count(*) AS n_{group}, avg(v) AS mean_{group}, min(v) AS least_{group},
+                    stddev_samp(v) * (min(v) < max(v))::INT AS std_{group}
              FROM long WHERE client_id IN (SELECT client_id FROM {clients}) GROUP BY feature)"""
         for group, clients in groups.items()
     ]
@@ -37,7 +38,8 @@ def _compared(groups: dict[str, str]) -> str:
     )
     SELECT feature, n_{a}, n_{b}, mean_{a}, mean_{b}, std_{a}, std_{b},
            (mean_{a} - mean_{b}) / nullif(sqrt((std_{a} ** 2 + std_{b} ** 2) / 2), 0) AS standardised_difference,
-           (mean_{a} - mean_{b}) / nullif(sqrt(std_{a} ** 2 / n_{a} + std_{b} ** 2 / n_{b}), 0) AS z_score
+           (mean_{a} - mean_{b}) / nullif(sqrt(std_{a} ** 2 / n_{a} + std_{b} ** 2 / n_{b}), 0) AS z_score,
+           coalesce(std_{a} + std_{b} = 0 AND least_{a} <> least_{b}, false) AS constants_differ
     FROM {" JOIN ".join(moments)} USING (feature)
     """
 

@@ -1,6 +1,7 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -38,6 +39,18 @@ def campaign_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("campaign"), **campaign_tables())
 
 
+@pytest.fixture(scope="session")
+def new_audience_dir(tmp_path_factory) -> str:
+    """A campaign whose labelled clients all got their cards on one day, and whose audience on another."""
+    tables = campaign_tables()
+    audience = {client for (client,) in tables["uplift_test"]}
+    tables["cardholders"] = [
+        (client, datetime(2019, 3, 5) if client in audience else issued, *rest)
+        for client, issued, *rest in tables["cardholders"]
+    ]
+    return write_tables(tmp_path_factory.mktemp("new_audience"), **tables)
+
+
 @pytest.fixture(scope="session")
 def quiet_dir(tmp_path_factory) -> str:
     """Cardholders and labels, but no purchase, product or delivery at all."""
