@@ -2,13 +2,16 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftwright.features.table import read_feature_list
 from liftwright.models.boosting import Boosting
 from liftwright.plans import (
     campaign,
@@ -24,6 +27,7 @@ from liftwright.plans import (
     upkeep,
     validation,
 )
+from liftwright.session import SESSION_SETTINGS
 from liftwright.streaming import campaign as campaign_streams
 from liftwright.streaming import ingest
 from liftwright.streaming import purchases as purchase_streams
@@ -46,6 +50,16 @@ _JOB_MODULES = (
     campaign_streams,
 )
 
+
+def _by_name(parse: Callable[[str], object]) -> Callable[[str], dict]:
+    """A parser of ``name=value;name=value``."""
+
+    def assignments(text: str) -> dict:
+        return {name.strip(): parse(value) for name, value in (entry.split("=", 1) for entry in text.split(";"))}
+
+    return assignments
+
+
 # The job parameters that can be set from the command line, with their parser and help.
 _OPTIONS = {
     "output_dir": (str, "folder for what the job stores"),
@@ -57,25 +71,30 @@ _OPTIONS = {
     "limit": (int, "number of rows"),
     "batches": (int, "number of steps in which to apply the files"),
     "tree_counts": (lambda text: [int(count) for count in text.split(",")], "tree counts, separated by commas"),
+    "features": (lambda text: text.split(","), "features to use, separated by commas"),
+    "grid": (_by_name(lambda text: json.loads(f"[{text}]")), "settings to try, such as 'max_depth=4,5;row_share=0.5'"),
+    "prefix": (str, "start of the score file's name"),
+    "schemas": (_by_name(str), "other columns for inputs, such as 'products=product_id string, name string'"),
+    "line_breaks": (_by_name(json.loads), "whether quoted fields span lines, such as 'purchases=false;products=true'"),
     "every": (str, "keep running and look for new files at this interval, such as '1 minute'"),
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and next(iter(inspect.signature(function).parameters)) == "spark"
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job, then store its result or show the first rows."""
-    arguments = vars(_parser().parse_args(argv))
-    job = jobs()[arguments.pop("job")]
+    arguments = vars(_parser(jobs(modules)).parse_args(argv))
+    job = jobs(modules)[arguments.pop("job")]
     folder, result_path = arguments.pop("folder"), arguments.pop("result", None)
     changed = {field.name: arguments.pop(field.name) for field in fields(Boosting) if field.name in arguments}
     if changed:
@@ -83,7 +102,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("liftwright").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"liftwright {job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"liftwright {job.__name__}").config(map=SESSION_SETTINGS).getOrCreate()
+    if "features_from" in arguments:
+        arguments["features"] = read_feature_list(spark, arguments.pop("features_from"))
     result = job(spark, folder, **arguments)
     if result_path:
         result.write.parquet(result_path)
@@ -91,10 +112,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftwright", description="Uplift modelling jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about, argument_default=argparse.SUPPRESS)
@@ -113,8 +134,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name in _OPTIONS:
         parse, about = _OPTIONS[parameter.name]
         extra = {"default": datetime.now()} if parameter.name == "run_time" else {}
-        required = parameter.default is parameter.empty and not extra
+        # Without a named folder, outputs would expire with the checkpoints and a stopped job could not go on.
+        required = parameter.name == "output_dir" or (parameter.default is parameter.empty and not extra)
         command.add_argument(_flag(parameter.name), type=parse, help=about, required=required, **extra)
+    if parameter.name == "features":
+        command.add_argument("--features-from", help="take the features from a list that a selection job stored")
 
 
 def _flag(name: str) -> str:

@@ -1,10 +1,10 @@
 """The feature table, and the numeric matrix that a classifier reads from it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.features.card import card_features
@@ -25,15 +25,25 @@ def client_features(
     Lines are never joined. Each block arrives with one row per client and already partitioned by
     client, so the joins move only the cardholders.
     """
+    return join_blocks(cardholders, feature_blocks(client_lines(purchases, cutoff), set(names)), names)
+
+
+def join_blocks(cardholders: DataFrame, blocks: Iterable[DataFrame], names: Sequence[str]) -> DataFrame:
+    """The named features of each cardholder, from the card data and per-client blocks of shopping features."""
     unknown = [name for name in names if name not in ALL_FEATURES]
     if unknown:
         raise ValueError(f"Unknown features: {', '.join(unknown)}.")
     table = card_features(cardholders)
-    for block in feature_blocks(client_lines(purchases, cutoff), set(names)):
+    for block in blocks:
         table = table.join(block, "client_id", "left")
     return table.select("client_id", *names)
 
 
+def read_feature_list(spark: SparkSession, path: str) -> list[str]:
+    """The names that a feature selection stored, sorted so that the feature order is repeatable."""
+    return sorted(row["feature"] for row in spark.read.parquet(path).collect())
+
+
 def filled(name: str) -> Column:
     """A feature as models see it: a double, with 0 in place of null."""
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0))

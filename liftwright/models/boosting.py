@@ -3,20 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, product
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.models.two_model import TwoModelUplift, UpliftModel, examples
 from liftwright.operators.arms import ARM_FLAGS, in_arm, in_fold
 from liftwright.session import side_by_side
-from liftwright.sources.storage import small_frame
+from liftwright.sources.storage import materialize, small_frame
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient-boosted trees on log-loss."""
+    """Settings of gradient-boosted trees on log-loss. ``tasks`` is that of ``TwoModelUplift``."""
 
     n_estimators: int = 100
     learning_rate: float = 0.1
@@ -26,6 +28,7 @@ class Boosting:
     feature_share: float = 1.0
     max_bins: int = 255
     seed: int = 42
+    tasks: int = 0
 
     def classifier(self) -> GBTClassifier:
         """The MLlib learner. It samples rows for every tree and features for every node."""
@@ -57,7 +60,7 @@ SCREENING = Boosting()
 
 def fit_boosted(labelled: DataFrame, names: Sequence[str], settings: Boosting) -> UpliftModel:
     """Fit the two-model scorer with boosted trees on the named features."""
-    return TwoModelUplift(settings.classifier(), names).fit(labelled)
+    return TwoModelUplift(settings.classifier(), names, settings.tasks).fit(labelled)
 
 
 def first_trees(model: UpliftModel, n_trees: int) -> UpliftModel:
@@ -65,16 +68,38 @@ def first_trees(model: UpliftModel, n_trees: int) -> UpliftModel:
 
     A tree depends only on the trees before it, so one long fit contains all shorter ones.
     """
-    # MLlib's constructor from trees and weights is public, but has no Python wrapper.
-    from_trees = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return UpliftModel({arm: _trees(ensemble, 0, n_trees) for arm, ensemble in model.arms.items()}, model.feature_names)
+
 
-    def shorten(ensemble: GBTClassificationModel) -> GBTClassificationModel:
-        if not 1 <= n_trees <= ensemble.getNumTrees:
-            raise ValueError(f"The model has {ensemble.getNumTrees} trees, so it cannot be cut to {n_trees}.")
-        trees, weights = ensemble._java_obj.trees(), ensemble._java_obj.treeWeights()
-        return GBTClassificationModel(from_trees(f"{ensemble.uid}_{n_trees}", trees[:n_trees], weights[:n_trees]))
+def staged_uplifts(model: UpliftModel, clients: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
+    """Replace the ``features`` vector by ``uplifts``, which holds the uplift of ``first_trees`` for each count.
 
-    return UpliftModel({arm: shorten(ensemble) for arm, ensemble in model.arms.items()}, model.feature_names)
+    The trees between two counts are evaluated once, as a block, and the blocks' margins are added up.
+    """
+    ends = sorted(set(tree_counts))
+    scored = clients
+    for arm, (start, end) in product(ARM_FLAGS, pairwise([0, *ends])):
+        block = _trees(model.arms[arm], start, end).setProbabilityCol("").setPredictionCol("")
+        scored = block.setRawPredictionCol(f"{arm}_{end}").transform(scored)
+
+    def probability(arm: str, blocks: Column) -> Column:
+        # MLlib's margin is half the log-odds.
+        return 1 / (1 + F.exp(-2 * F.aggregate(F.slice(arm, 1, blocks), F.lit(0.0), lambda total, one: total + one)))
+
+    others = [name for name in clients.columns if name != "features"]
+    margins = [F.array(*[vector_to_array(f"{arm}_{end}")[1] for end in ends]).alias(arm) for arm in ARM_FLAGS]
+    block_counts = F.lit([ends.index(count) + 1 for count in tree_counts])
+    uplifts = F.transform(block_counts, lambda blocks: probability("treated", blocks) - probability("control", blocks))
+    return materialize(scored.select(*others, *margins)).select(*others, uplifts.alias("uplifts"))
+
+
+def _trees(ensemble: GBTClassificationModel, start: int, end: int) -> GBTClassificationModel:
+    if not 1 <= end <= ensemble.getNumTrees:
+        raise ValueError(f"The model has {ensemble.getNumTrees} trees, so it cannot be cut to {end}.")
+    # MLlib's constructor from trees and weights is public, but has no Python wrapper.
+    from_trees = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    trees, weights = ensemble._java_obj.trees(), ensemble._java_obj.treeWeights()
+    return GBTClassificationModel(from_trees(f"{ensemble.uid}_{start}_{end}", trees[start:end], weights[start:end]))
 
 
 def loss_curves(model: UpliftModel, folds: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from liftwright.features.table import feature_vector
 from liftwright.operators.arms import ARM_FLAGS, in_arm
 from liftwright.operators.uplift import CONTACT_RATE, uplift_at_rates
 from liftwright.session import side_by_side
-from liftwright.sources.storage import make_room, materialize, small_frame, store
+from liftwright.sources.storage import materialize, small_frame, staged, store
 
 SCORE_COLUMNS = ("p_treated", "p_control", "uplift")
 
@@ -34,15 +34,12 @@ class UpliftModel(Model):
         self.arms, self.feature_names = dict(arms), tuple(feature_names)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vectors = dataset.withColumn("features", feature_vector(self.feature_names))
-        return self.score_vectors(vectors).select(*dataset.columns, *SCORE_COLUMNS)
-
-    def score_vectors(self, clients: DataFrame) -> DataFrame:
-        """``transform`` for a table that already has the ``features`` vector."""
+        clients = dataset.withColumn("features", feature_vector(self.feature_names))
         buys = vector_to_array("probability")[1]
         for arm in ARM_FLAGS:
             clients = self.arms[arm].transform(clients).select(*clients.columns, buys.alias(f"p_{arm}"))
-        return clients.withColumn("uplift", F.col("p_treated") - F.col("p_control"))
+        scored = clients.withColumn("uplift", F.col("p_treated") - F.col("p_control"))
+        return scored.select(*dataset.columns, *SCORE_COLUMNS)
 
 
 class TwoModelUplift(Estimator):
@@ -50,15 +47,18 @@ class TwoModelUplift(Estimator):
 
     The learner is any MLlib estimator that reads ``features`` and ``label`` and whose model adds
     ``probability``. Missing features count as 0.
+
+    ``tasks`` is the number of partitions that each arm is fitted on; 0 derives it from the arm's size. A learner
+    that samples rows does so per partition, so a model is repeatable for the same clients and the same ``tasks``.
     """
 
-    def __init__(self, learner: Estimator, feature_names: Sequence[str]):
+    def __init__(self, learner: Estimator, feature_names: Sequence[str], tasks: int = 0):
         super().__init__()
-        self.learner, self.feature_names = learner, tuple(feature_names)
+        self.learner, self.feature_names, self.tasks = learner, tuple(feature_names), tasks
 
     def copy(self, extra: dict | None = None) -> "TwoModelUplift":
         """Pass a parameter map on to the learner, which is how MLlib's tuning tools vary it."""
-        return TwoModelUplift(self.learner.copy(extra), self.feature_names)
+        return TwoModelUplift(self.learner.copy(extra), self.feature_names, self.tasks)
 
     def _fit(self, dataset: DataFrame) -> UpliftModel:
         sizes = dataset.agg(*[F.count_if(in_arm(arm)).alias(arm) for arm in ARM_FLAGS]).first().asDict()
@@ -67,9 +67,9 @@ class TwoModelUplift(Estimator):
                 raise EmptyArmError(f"The {arm} arm has no rows to learn from.")
 
         def fit_arm(arm: str, learner: Estimator) -> Transformer:
-            # MLlib samples by a row's place in its partition. This layout depends on the rows alone,
-            # so that the same clients give the same model from any files and on any cluster.
-            laid_out = dataset.where(in_arm(arm)).repartition(_task_count(sizes[arm]), "client_id")
+            # MLlib samples by a row's place in its partition. This layout does not depend on
+            # the input's, so that the same clients give the same model from any files.
+            laid_out = dataset.where(in_arm(arm)).repartition(self.tasks or _task_count(sizes[arm]), "client_id")
             return learner.fit(materialize(examples(laid_out.sortWithinPartitions("client_id"), self.feature_names)))
 
         fits = {arm: partial(fit_arm, arm, self.learner.copy()) for arm in ARM_FLAGS}
@@ -95,15 +95,12 @@ def examples(labelled: DataFrame, feature_names: Sequence[str]) -> DataFrame:
 
 
 def save_models(spark: SparkSession, model: UpliftModel, folder: str, stamp: str) -> None:
-    """Save ``model_treated_<stamp>``, ``model_control_<stamp>`` and ``feature_order_<stamp>``."""
-
-    def save(arm: str) -> None:
-        make_room(spark, _model_path(folder, arm, stamp))
-        PipelineModel([model.arms[arm]]).save(_model_path(folder, arm, stamp))
-
+    """Save ``model_treated_<stamp>``, ``model_control_<stamp>`` and ``feature_order_<stamp>``, all or none."""
     order = small_frame(spark, [(list(model.feature_names),)], "features array<string>")
-    writes = {arm: partial(save, arm) for arm in ARM_FLAGS}
-    side_by_side(spark, {**writes, "order": partial(store, order, _order_path(folder, stamp))})
+    with staged(spark, folder) as draft:
+        paths = {arm: _model_path(draft, arm, stamp) for arm in ARM_FLAGS}
+        writes = {arm: partial(PipelineModel([model.arms[arm]]).save, path) for arm, path in paths.items()}
+        side_by_side(spark, {**writes, "order": partial(store, order, _order_path(draft, stamp))})
 
 
 def load_models(spark: SparkSession, folder: str, stamp: str) -> UpliftModel:

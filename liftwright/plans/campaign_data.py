@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from liftwright.features.table import client_features
 from liftwright.functions.dates import RECENT_CUTOFF
 from liftwright.operators.arms import LABEL_COLUMNS, with_fold
 from liftwright.operators.integrity import require_cardholders
+from liftwright.session import side_by_side
 from liftwright.sources.storage import materialize, read_tables
 
 # Names the outputs of a job that is given no run time.
@@ -20,28 +22,34 @@ DEFAULT_RUN_TIME = datetime(2019, 3, 26, 9, 41)
 class CampaignData:
     """Client features, computed once and seen in three ways.
 
-    ``features`` has every cardholder. ``labelled`` has the clients of the past campaign, with flag,
-    target and holdout ``fold``. ``audience`` has the clients to score, if ``uplift_test`` is among
-    the inputs. A labelled or test client who is no cardholder stops the construction before any
-    purchase line is read.
+    ``features`` has every cardholder. ``labelled`` has the clients of the past campaign, with flag and
+    target, and with their holdout ``fold`` if ``folds`` are asked for, which costs a sort. ``audience`` has
+    the clients to score, if ``uplift_test`` is among the inputs. A labelled or test client who is no
+    cardholder stops the construction before any purchase line is read.
     """
 
     def __init__(
-        self, inputs: Mapping[str, DataFrame], names: Sequence[str] = KEPT_FEATURES, cutoff: datetime = RECENT_CUTOFF
+        self,
+        inputs: Mapping[str, DataFrame],
+        names: Sequence[str] = KEPT_FEATURES,
+        cutoff: datetime = RECENT_CUTOFF,
+        folds: bool = False,
     ):
-        for source in ("uplift_train", "uplift_test"):
-            if source in inputs:
-                require_cardholders(inputs[source], inputs["cardholders"], source)
+        cardholders, labels = inputs["cardholders"], inputs["uplift_train"].select(*LABEL_COLUMNS)
+        sources = [source for source in ("uplift_train", "uplift_test") if source in inputs]
+        steps = {source: partial(require_cardholders, inputs[source], cardholders, source) for source in sources}
+        steps["labels"] = lambda: with_fold(labels) if folds else labels
+        steps["plan"] = partial(client_features, cardholders, inputs["purchases"], names, cutoff)
+        prepared = side_by_side(cardholders.sparkSession, steps)
 
         # Labels join the features where those are built, so the wide rows are not shuffled again.
-        labels = with_fold(inputs["uplift_train"].select(*LABEL_COLUMNS))
+        known = prepared["labels"].withColumn("is_labelled", F.lit(True))
         to_score = inputs.get("uplift_test", labels.limit(0)).select("client_id", F.lit(True).alias("to_score"))
-        table = client_features(inputs["cardholders"], inputs["purchases"], names, cutoff)
-        clients = materialize(table.join(labels, "client_id", "left").join(to_score, "client_id", "left"))
+        clients = materialize(prepared["plan"].join(known, "client_id", "left").join(to_score, "client_id", "left"))
 
         self.names = tuple(names)
         self.features = clients.select("client_id", *names)
-        self.labelled = clients.where(F.col("fold").isNotNull()).select(*labels.columns, *names)
+        self.labelled = clients.where("is_labelled").select(*prepared["labels"].columns, *names)
         self.audience = clients.where("to_score").select("client_id", *names)
 
     @classmethod
@@ -52,7 +60,8 @@ class CampaignData:
         names: Sequence[str] = KEPT_FEATURES,
         cutoff: datetime = RECENT_CUTOFF,
         audience: bool = False,
+        folds: bool = False,
     ) -> "CampaignData":
         """Start from the Parquet inputs; ``uplift_test`` is read only if the ``audience`` is needed."""
         tables = ["cardholders", "purchases", "uplift_train", *(["uplift_test"] if audience else [])]
-        return cls(read_tables(spark, data_dir, *tables), names, cutoff)
+        return cls(read_tables(spark, data_dir, *tables), names, cutoff, folds)

@@ -1,5 +1,7 @@
 """Jobs that turn CSV files and delivered CSV text into typed tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwright.operators.profiling import column_profile
@@ -10,12 +12,20 @@ from liftwright.sources.schemas import PURCHASES
 from liftwright.sources.storage import output_folder, read_table, store, store_all
 
 
-def load_csv_inputs(spark: SparkSession, input_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def load_csv_inputs(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    schemas: Mapping[str, str] | None = None,
+    line_breaks: Mapping[str, bool] | None = None,
+) -> DataFrame:
     """Store the five CSV inputs as typed tables, and report what each column holds.
 
     The output folder then serves as the ``data_dir`` of the other jobs.
     """
-    tables = store_all(read_csv_inputs(spark, input_dir), output_folder(spark, output_dir, "inputs"))
+    inputs = read_csv_inputs(spark, input_dir, schemas, line_breaks)
+    tables = store_all(inputs, output_folder(spark, output_dir, "inputs"))
     return stack({name: column_profile(table) for name, table in tables.items()}, "table_name")
 
 

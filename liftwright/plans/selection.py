@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.features.catalog import ALL_FEATURES
+from liftwright.features.table import read_feature_list
 from liftwright.functions.dates import RECENT_CUTOFF, run_stamp
 from liftwright.models.boosting import SCREENING, Boosting
 from liftwright.models.importance import extremes, feature_usage, rank_by_gain, rank_by_splits, used_in_either_arm
@@ -14,6 +15,7 @@ from liftwright.models.validation import fit_learn_fold, validate
 from liftwright.plans.campaign_data import DEFAULT_RUN_TIME, CampaignData
 from liftwright.plans.scoring import fit_and_hand_over
 from liftwright.session import side_by_side
+from liftwright.sources.csv_files import SCORE_PREFIX
 from liftwright.sources.storage import output_folder, store
 
 log = logging.getLogger(__name__)
@@ -23,21 +25,21 @@ def split_importance(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT_CUTOFF, settings: Boosting = SCREENING
 ) -> DataFrame:
     """Rank the features in each arm by how often the trees split on them."""
-    return rank_by_splits(_screen(CampaignData.read(spark, data_dir, ALL_FEATURES, cutoff), settings))
+    return rank_by_splits(_screen(_candidates(spark, data_dir, cutoff), settings))
 
 
 def gain_importance(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT_CUTOFF, settings: Boosting = SCREENING
 ) -> DataFrame:
     """Explain each arm's model by the share of its loss reduction that each feature brings."""
-    return rank_by_gain(_screen(CampaignData.read(spark, data_dir, ALL_FEATURES, cutoff), settings))
+    return rank_by_gain(_screen(_candidates(spark, data_dir, cutoff), settings))
 
 
 def importance_extremes(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = RECENT_CUTOFF, settings: Boosting = SCREENING
 ) -> DataFrame:
     """List the 15 most and the 15 least used features of each arm's model."""
-    return extremes(_screen(CampaignData.read(spark, data_dir, ALL_FEATURES, cutoff), settings))
+    return extremes(_screen(_candidates(spark, data_dir, cutoff), settings))
 
 
 def used_features_union(
@@ -49,7 +51,7 @@ def used_features_union(
     settings: Boosting = SCREENING,
 ) -> DataFrame:
     """Mark the features on which either arm's model splits, and store their list."""
-    decisions = used_in_either_arm(_screen(CampaignData.read(spark, data_dir, ALL_FEATURES, cutoff), settings))
+    decisions = used_in_either_arm(_screen(_candidates(spark, data_dir, cutoff), settings))
     _store_kept(decisions, f"{output_folder(spark, output_dir, 'selection')}/kept_features")
     return decisions
 
@@ -60,6 +62,7 @@ def select_and_refit(
     *,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    prefix: str = SCORE_PREFIX,
     cutoff: datetime = RECENT_CUTOFF,
     settings: Boosting = SCREENING,
 ) -> DataFrame:
@@ -68,13 +71,13 @@ def select_and_refit(
     Beside the score file and the models, the output folder receives the kept names, each arm's most
     and least used features, and the holdout report.
     """
-    data = CampaignData.read(spark, data_dir, ALL_FEATURES, cutoff, audience=True)
+    data = _candidates(spark, data_dir, cutoff, audience=True)
     folder, stamp = output_folder(spark, output_dir, "selection"), run_stamp(run_time)
     usage = _screen(data, settings)
     kept = _store_kept(used_in_either_arm(usage), f"{folder}/kept_features_{stamp}")
     jobs = {
         "report": lambda: store(validate(data.labelled, kept, settings), f"{folder}/holdout_{stamp}"),
-        "scores": lambda: fit_and_hand_over(data.labelled, data.audience, kept, settings, folder, run_time),
+        "scores": lambda: fit_and_hand_over(data.labelled, data.audience, kept, settings, folder, run_time, prefix),
         "extremes": lambda: store(extremes(usage), f"{folder}/importance_extremes_{stamp}"),
     }
     results = side_by_side(spark, jobs)
@@ -84,12 +87,16 @@ def select_and_refit(
     )
 
 
+def _candidates(spark: SparkSession, data_dir: str, cutoff: datetime, audience: bool = False) -> CampaignData:
+    return CampaignData.read(spark, data_dir, ALL_FEATURES, cutoff, audience, folds=True)
+
+
 def _screen(data: CampaignData, settings: Boosting) -> DataFrame:
     return feature_usage(data.labelled.sparkSession, fit_learn_fold(data.labelled, data.names, settings))
 
 
 def _store_kept(decisions: DataFrame, path: str) -> list[str]:
-    """Store the kept names, and return them sorted so that the feature order is repeatable."""
-    kept = sorted(row["feature"] for row in store(decisions.where("kept").select("feature"), path).collect())
+    store(decisions.where("kept").select("feature"), path)
+    kept = read_feature_list(decisions.sparkSession, path)
     log.info("Kept %d features: %s", len(kept), ", ".join(kept))
     return kept

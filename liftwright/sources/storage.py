@@ -1,12 +1,14 @@
 """Parquet tables and working folders on the cluster's shared file system.
 
-Nothing here deletes data. An output that a rerun replaces is kept in a ``_replaced`` folder next to
-the new one, so an earlier hand-over can always be looked up.
+Nothing here deletes data. A rerun writes its output aside and swaps it in only when it is complete. What
+it replaces is kept in a ``_replaced`` folder next to it, so an earlier hand-over can always be looked up.
 """
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 from liftwright.errors import ChangedSettingsError
 from liftwright.session import side_by_side
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 REPLACED_FOLDER = "_replaced"
 
@@ -63,8 +67,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
-    """The folder the caller chose, or else a new one inside the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """The folder the caller chose, or else a new one inside the shared folder. Either is logged."""
+    if chosen:
+        log.info("The %s output goes to %s.", label, chosen)
+        return chosen
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    log.warning("No folder was named, so the %s output goes to %s and expires with the checkpoints.", label, folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -73,10 +82,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a table only once for all its uses inside the block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
-    make_room(frame.sparkSession, path)
-    frame.write.option(_WRITE_SUCCESS_MARK, True).partitionBy(*partition_by).parquet(path)
+    with replacing(frame.sparkSession, path) as draft:
+        frame.write.option(_WRITE_SUCCESS_MARK, True).partitionBy(*partition_by).parquet(draft)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
@@ -95,14 +113,37 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
         raise ChangedSettingsError(f"{folder} was started with {pinned}. Use a new folder for {wanted}.")
 
 
-def make_room(spark: SparkSession, path: str) -> None:
-    """Free an output's name, keeping what an earlier run left there in the ``_replaced`` folder."""
-    files, target = _locate(spark, path)
-    if not files.exists(target):
+@contextmanager
+def staged(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new draft folder for outputs that belong together. They move into ``folder`` if the block succeeds."""
+    run = uuid.uuid4().hex
+    draft = f"{folder}/_draft-{run}"
+    files, draft_path = _locate(spark, draft)
+    files.mkdirs(draft_path)
+    yield draft
+    for name in entries(spark, draft):
+        if exists(spark, f"{folder}/{name}"):
+            _move(spark, f"{folder}/{name}", f"{folder}/{REPLACED_FOLDER}/{name}.{run}")
+        _move(spark, f"{draft}/{name}", f"{folder}/{name}")
+    # Not recursive: this removes only the emptied folder that was made above.
+    files.delete(draft_path, False)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write one output, so that an earlier one keeps its name until the block has succeeded."""
+    if not exists(spark, path):
+        yield path
         return
-    _, kept = _locate(spark, f"{target.getParent()}/{REPLACED_FOLDER}/{target.getName()}.{uuid.uuid4().hex}")
-    if not (files.mkdirs(kept.getParent()) and files.rename(target, kept)):
-        raise OSError(f"Cannot keep the earlier {path} as {kept}.")
+    _, target = _locate(spark, path)
+    with staged(spark, str(target.getParent()) or ".") as draft:
+        yield f"{draft}/{target.getName()}"
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly inside a folder."""
+    files, target = _locate(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(target)]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -123,6 +164,12 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     return [mark.getPath().getParent().getName() for mark in files.globStatus(pattern) or ()]
 
 
+def _move(spark: SparkSession, source: str, destination: str) -> None:
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, destination)
+    if not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"Cannot move {source} to {destination}.")
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

@@ -3,6 +3,9 @@
 import pytest
 
 from liftwright.cli import jobs, main
+from liftwright.features.table import read_feature_list
+from liftwright.models.two_model import load_models
+from tests.support import rows_of
 
 
 def test_every_job_explains_itself(capsys):
@@ -23,7 +26,24 @@ def test_learner_settings_reach_the_job(spark, campaign_dir, capsys):
     assert capsys.readouterr().out.count("treated") == 2
 
 
-def test_the_whole_job_needs_an_output_folder(capsys):
+def test_a_stored_feature_list_and_a_prefix_reach_the_hand_over(spark, campaign_dir, tmp_path):
+    options = [campaign_dir, "--output-dir", str(tmp_path), "--n-estimators", "2"]
+    kept = str(tmp_path / "kept_features")
+    main(["used_features_union", *options])
+    main(["score_population", *options, "--features-from", kept, "--prefix", "spring_", "--run-time", "2020-01-02T03"])
+    assert list(load_models(spark, str(tmp_path), "2020-01-02-03").feature_names) == read_feature_list(spark, kept)
+    assert "age" in read_feature_list(spark, kept) and (tmp_path / "spring_2020-01-02-03.csv").is_dir()
+
+
+def test_any_grid_can_be_swept(spark, campaign_dir, tmp_path):
+    options = ["--output-dir", str(tmp_path), "--result", str(tmp_path / "result"), "--features", "age,gender_M"]
+    main(["parameter_sweep", campaign_dir, *options, "--n-estimators", "1", "--grid", "max_depth=1,2;row_share=0.5"])
+    swept = rows_of(spark.read.parquet(str(tmp_path / "result")).select("param", "value"))
+    assert swept == [("max_depth", 1), ("max_depth", 2), ("row_share", 0.5)]
+
+
+@pytest.mark.parametrize("job", ["run_campaign", "score_population", "feature_table_refresh", "stream_top_product"])
+def test_a_job_that_stores_something_needs_an_output_folder(capsys, job):
     with pytest.raises(SystemExit, match="2"):
-        main(["run_campaign", "inputs"])
+        main([job, "inputs"])
     assert "--output-dir" in capsys.readouterr().err

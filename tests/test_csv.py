@@ -1,6 +1,7 @@
 """CSV files and delivered CSV text. The damaged lines are made up for the tests."""
 
 import math
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from liftwright.errors import MissingColumnError
 from liftwright.plans import loading
+from liftwright.sources import csv_files
 from liftwright.sources.csv_files import read_csv, read_scores, write_csv, write_scores
 from liftwright.sources.feeds import check_cardholders, infer_types
 from liftwright.sources.schemas import CARDHOLDERS, INPUTS, PRODUCTS, SCORES, UPLIFT_TRAIN
@@ -121,14 +123,49 @@ def test_damage_in_any_file_stops_the_job(spark, tmp_path, second_file):
         read_csv(spark, str(tmp_path), UPLIFT_TRAIN).collect()
 
 
-def test_a_file_without_line_breaks_in_fields_is_read_in_parallel(spark, tmp_path):
-    (tmp_path / "labels.csv").write_text("client_id,treatment_flg,target\n" + '"a ""b""",1,1\n' * 500)
+@pytest.mark.parametrize("client_id", ['"a ""b"""', 'stray"quote', '"a,""b"'])
+def test_a_file_without_line_breaks_in_fields_is_read_in_parallel(spark, tmp_path, client_id):
+    (tmp_path / "labels.csv").write_text("client_id,treatment_flg,target\n" + f"{client_id},1,1\n" * 500)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
         labels = read_csv(spark, str(tmp_path / "labels.csv"), UPLIFT_TRAIN)
         tasks = labels.selectExpr("spark_partition_id()").collect()
     assert len(tasks) == 500 and len(set(tasks)) > 1
 
 
+def test_only_the_file_with_a_quoted_line_break_is_read_by_one_task(spark, tmp_path):
+    header = "client_id,treatment_flg,target\n"
+    (tmp_path / "plain.csv").write_text(header + "a,1,1\n" * 900)
+    (tmp_path / "day 2 é%.csv").write_text(header + "b,0,1\n" * 900 + '"two"",\nlines",0,1\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        rows = read_csv(spark, str(tmp_path), UPLIFT_TRAIN).selectExpr("client_id", "spark_partition_id()").collect()
+    assert Counter(client for client, _ in rows) == {"a": 900, "b": 900, 'two",\nlines': 1}
+    tasks = Counter(client for client, _ in set(rows))
+    assert tasks["a"] > tasks["b"] == 1
+
+
+def test_declared_line_breaks_and_schemas_need_no_scan(spark, tmp_path, monkeypatch):
+    for name, schema in INPUTS.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(schema.names) + "\n")
+    (tmp_path / "products.csv").write_text('product_id,aisle\n"p\n1",7\n')
+    monkeypatch.setattr(csv_files, "_files_with_line_breaks", lambda *_: pytest.fail("The files were scanned."))
+    declared = {name: name == "products" for name in INPUTS}
+    inputs = csv_files.read_csv_inputs(spark, str(tmp_path), {"products": "product_id string, aisle int"}, declared)
+    assert rows_of(inputs["products"]) == [("p\n1", 7)]
+
+
+@pytest.mark.parametrize("time", ["2019", "2019-03", "2019-3-5", "2019-03-05 10:00:00+03:00", "2019-02-30"])
+def test_a_malformed_time_stops_the_load(spark, tmp_path, time):
+    (tmp_path / "clients.csv").write_text(f"{CARDHOLDER_HEADER}\na,{time},,,\n")
+    with pytest.raises(PySparkException, match="is no timestamp_ntz"):
+        read_csv(spark, str(tmp_path), CARDHOLDERS).collect()
+
+
+def test_plain_dates_and_fractions_of_a_second_load(spark, tmp_path):
+    (tmp_path / "clients.csv").write_text(f"{CARDHOLDER_HEADER}\na,2019-03-05,2019-03-05T10:00:00.25,,\n")
+    row = read_csv(spark, str(tmp_path), CARDHOLDERS).first()
+    assert row[1:3] == (datetime(2019, 3, 5), datetime(2019, 3, 5, 10, 0, 0, 250_000))
+
+
 def test_loading_stores_tables_that_the_other_jobs_can_read(spark, tmp_path):
     bodies = {
         "cardholders": "1e5,2019-01-02 03:04:05,,41,\n",

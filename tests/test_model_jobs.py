@@ -20,7 +20,16 @@ from liftwright.session import side_by_side
 from liftwright.sources.schemas import INPUTS
 from liftwright.streaming.campaign import stream_score_clients
 from tests.samples import campaign_tables
-from tests.support import assert_same_table, brute_force_uplift, by_key, rows_of, run_sql, write_tables
+from tests.support import (
+    MANY_RANGES,
+    assert_same_table,
+    brute_force_uplift,
+    by_key,
+    rows_of,
+    run_sql,
+    session_settings,
+    write_tables,
+)
 
 SHORT = replace(SCORING, n_estimators=4)
 SHORT_SCREEN = replace(SCREENING, n_estimators=3)
@@ -57,6 +66,49 @@ def test_both_learners_at_full_length_recover_the_planted_effect(spark, tmp_path
         assert np.mean([row.uplift for c, row in scores.items() if ages[c] >= 40]) == pytest.approx(0.0, abs=0.1)
 
 
+def test_at_full_length_each_model_is_calibrated_and_its_loss_falls(spark, medium_dir, monkeypatch):
+    fits = []
+
+    def fit_once(*arguments):
+        fits[:] = fits or [holdout.fit_learn_fold(*arguments)]
+        return fits[0]
+
+    def log_loss(target, probability):
+        return -np.log(np.where(target == 1, probability, 1 - probability)).mean()
+
+    monkeypatch.setattr(validation, "fit_learn_fold", fit_once)
+    predictions = validation.holdout_predictions(spark, medium_dir).toPandas()
+    curves = validation.boosting_loss_curve(spark, medium_dir).toPandas().set_index(["arm", "n_trees"])
+    for arm, flag in {"treated": 1, "control": 0}.items():
+        learn, valid = (predictions.query(f"treatment_flg == {flag} and fold == '{f}'") for f in ("learn", "valid"))
+        loss, base = curves.learn_loss[arm], learn.target.mean()
+        assert learn[f"p_{arm}"].mean() == pytest.approx(base, abs=0.03)
+        assert loss[1] > loss[100] > loss[200] == pytest.approx(log_loss(learn.target, learn[f"p_{arm}"]))
+        assert loss[200] < log_loss(learn.target, base)
+        assert curves.valid_loss[arm, 200] == pytest.approx(log_loss(valid.target, valid[f"p_{arm}"]))
+
+
+def test_the_model_jobs_give_the_same_results_over_many_partitions(spark, campaign_dir, report, scored, many_ranges):
+    assert validation.holdout_validate(spark, campaign_dir, settings=SHORT).first() == report
+    swept = validation.tree_count_sweep(spark, campaign_dir, settings=SHORT, tree_counts=[1, 4])
+    assert by_key(swept, "n_estimators")[4].score == report.score
+    assert_same_table(scoring.score_population(spark, campaign_dir, settings=SHORT), scored[0])
+
+
+def test_a_rerun_that_fails_half_way_leaves_the_earlier_hand_over(spark, campaign_dir, scored, monkeypatch):
+    def handed_over():
+        return {path: path.read_bytes() for path in scored[1].glob("[!_]*/**/*") if path.is_file()}
+
+    def disk_full(*_):
+        raise OSError("disk full")
+
+    before = handed_over()
+    monkeypatch.setattr(scoring, "write_scores", disk_full)
+    with pytest.raises(OSError, match="disk full"):
+        scoring.score_population(spark, campaign_dir, output_dir=str(scored[1]), features=["age"], settings=SHORT)
+    assert before and handed_over() == before
+
+
 def test_the_holdout_report_is_uplift_at_k_of_the_holdout_predictions(spark, campaign_dir, report):
     rows = validation.holdout_predictions(spark, campaign_dir, settings=SHORT).collect()
     valid = [(row.client_id, row.uplift, row.treatment_flg, row.target) for row in rows if row.fold == "valid"]
@@ -195,14 +247,19 @@ def test_the_campaign_run_equals_its_parts_and_a_rerun_replaces_it(spark, report
     assert {path.name for path in output.iterdir()} == names
 
 
-def test_the_logistic_baseline_is_the_optimum_that_newton_steps_find(spark, sample_dir):
-    table = run_sql(features_sql.FEATURE_TABLE, sample_dir).to_pandas().set_index("client_id").astype(float).fillna(0)
-    labels = run_sql("FROM uplift_train", sample_dir).to_pandas().set_index("client_id")
+@pytest.mark.parametrize(
+    ("folder", "layout"), [("sample_dir", {}), ("new_audience_dir", {}), ("new_audience_dir", MANY_RANGES)]
+)
+def test_the_logistic_baseline_is_the_optimum_that_newton_steps_find(spark, request, folder, layout):
+    data_dir = request.getfixturevalue(folder)
+    table = run_sql(features_sql.FEATURE_TABLE, data_dir).to_pandas().set_index("client_id").astype(float).fillna(0)
+    labels = run_sql("FROM uplift_train", data_dir).to_pandas().set_index("client_id")
     train = table.loc[labels.index]
-    design = ((table - train.mean()) / train.std(ddof=0).replace(0, math.inf)).assign(intercept=1.0)
+    design = ((table - train.mean()) / train.std(ddof=0).where(train.nunique() > 1, math.inf)).assign(intercept=1.0)
     ridge = np.diag([0.01] * 53 + [0])
 
-    scores = scoring.two_model_logistic(spark, sample_dir).toPandas().set_index("client_id")
+    with session_settings(spark, layout):
+        scores = scoring.two_model_logistic(spark, data_dir).toPandas().set_index("client_id")
     for arm, flag in {"treated": 1, "control": 0}.items():
         target = labels.target[labels.treatment_flg == flag]
         x, weights = design.loc[target.index].to_numpy(), np.zeros(54)

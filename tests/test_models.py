@@ -12,9 +12,10 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from liftwright.errors import EmptyArmError
-from liftwright.models import importance
+from liftwright.features.table import feature_vector
+from liftwright.models import baselines, importance
 from liftwright.models.baselines import ridge_logistic
-from liftwright.models.boosting import SCORING, SCREENING, first_trees, fit_boosted, loss_curves
+from liftwright.models.boosting import SCORING, SCREENING, first_trees, fit_boosted, loss_curves, staged_uplifts
 from liftwright.models.two_model import TwoModelUplift, UpliftEvaluator, load_models, save_models
 from liftwright.models.validation import fit_learn_fold
 from liftwright.operators.arms import ARM_FLAGS
@@ -28,7 +29,7 @@ SHORT = replace(SCORING, n_estimators=6)
 
 @pytest.fixture(scope="module")
 def folds(spark, campaign_dir):
-    return CampaignData.read(spark, campaign_dir, NAMES).labelled
+    return CampaignData.read(spark, campaign_dir, NAMES, folds=True).labelled
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,31 @@ def test_the_first_trees_equal_a_shorter_fit(folds, model):
         first_trees(model, 7)
 
 
+def test_blocks_of_trees_add_up_to_the_shortened_models(folds, model):
+    counts = [5, 1, 6, 5]
+    staged = staged_uplifts(model, folds.select("client_id", feature_vector(NAMES).alias("features")), counts)
+    for place, count in enumerate(counts):
+        expected = first_trees(model, count).transform(folds).select("client_id", "uplift")
+        assert_same_table(staged.select("client_id", F.col("uplifts")[place].alias("uplift")), expected)
+
+
+def test_the_number_of_tasks_per_arm_can_be_chosen(folds):
+    class PartitionCounter(baselines.SegmentRates):
+        def _fit(self, dataset):
+            return dataset.select(F.spark_partition_id()).distinct().count()
+
+    assert TwoModelUplift(PartitionCounter(), NAMES, tasks=5).fit(folds).arms == {"treated": 5, "control": 5}
+
+
+def test_segments_beyond_a_broadcast_get_the_same_rates(folds, monkeypatch, many_ranges):
+    scorer = TwoModelUplift(baselines.SegmentRates(), ["age"])
+    expected = scorer.fit(folds).transform(folds)
+    monkeypatch.setattr(baselines, "_MAX_BROADCAST_SEGMENTS", 50)
+    model = scorer.fit(folds)
+    assert all(0 < arm.large.count() <= 50 and arm.small.count() for arm in model.arms.values())
+    assert_same_table(model.transform(folds), expected)
+
+
 @pytest.mark.parametrize("arm", ARM_FLAGS)
 def test_an_empty_arm_stops_the_fit(folds, arm):
     with pytest.raises(EmptyArmError, match=arm):

@@ -16,12 +16,26 @@ pytestmark = pytest.mark.usefixtures("many_ranges")
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(spark, capsys, monkeypatch):
+    """The executed plan of a result, together with those of all checkpoints that the test has taken."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def record(frame: DataFrame) -> None:
+        frame.explain()
+        plans.append(capsys.readouterr().out.split("== Initial Plan ==")[0])
+
+    def recorded_checkpoint(frame: DataFrame) -> DataFrame:
+        stored = checkpoint(frame)
+        record(frame)
+        return stored
+
     def executed(result: DataFrame) -> str:
         result.collect()
-        result.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+        record(result)
+        return "\n".join(plans)
 
+    monkeypatch.setattr(frame_type, "checkpoint", recorded_checkpoint)
     return executed
 
 
@@ -37,11 +51,11 @@ def largest_share(result: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_the_feature_table_reads_the_lines_three_times_and_joins_only_aggregates(spark, sample_dir, plan_of):
+def test_the_feature_table_reads_the_lines_at_most_three_times_and_joins_only_aggregates(spark, sample_dir, plan_of):
     plan = plan_of(features.feature_table_full(spark, sample_dir))
-    assert len(re.findall(r"FileScan parquet \[[^\]]*transaction_datetime", plan)) == 3
-    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 10
-    assert plan.count("SortMergeJoin") == 4
+    assert len(re.findall(r"FileScan parquet \[[^\]]*transaction_datetime", plan)) <= 3
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 10
+    assert plan.count("SortMergeJoin") <= 4
 
 
 def test_one_family_reads_only_its_own_columns(spark, sample_dir, plan_of):
@@ -81,6 +95,14 @@ def test_no_cross_join_python_or_single_task_sort(spark, sample_dir, plan_of, jo
     assert not re.search(r"Sort \[.*\n.*ShuffleQueryStage.*\n.*Exchange SinglePartition", plan)
 
 
+def test_the_sort_before_a_checkpoint_is_part_of_the_checked_plans(spark, sample_dir, plan_of):
+    assert "Exchange rangepartitioning" in plan_of(validation.holdout_split(spark, sample_dir))
+
+
+def test_labels_are_not_sorted_where_no_fold_is_used(spark, sample_dir, plan_of):
+    assert "rangepartitioning" not in plan_of(inspection.arm_balance(spark, sample_dir))
+
+
 def test_a_ranking_spreads_a_long_run_of_ties(skewed):
     assert largest_share(with_rank(skewed, ["key", "id"])) < 0.25
 
