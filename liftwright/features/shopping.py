@@ -6,7 +6,8 @@ window has nulls there; a client whose groups hold no usable value has zeros.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,10 @@ from liftwright.features.catalog import (
 )
 from liftwright.functions.numeric import denoise, truncate
 from liftwright.operators.rollups import (
+    AVERAGED_MEASURES,
     STATISTICS,
     TRANSACTION,
+    TRANSACTION_MEASURES,
     count_lines,
     count_store_products,
     having,
@@ -43,17 +46,62 @@ WINDOW_LINES = {ALL_HISTORY: "n_lines", RECENT: "recent_lines"}
 
 def feature_blocks(lines: DataFrame, wanted: Collection[str]) -> Iterator[DataFrame]:
     """Per-client tables that together hold the wanted features. Unneeded grains are not read."""
+    return _blocks(partial(basket_values, lines), lines, wanted)
 
+
+def blocks_from_sums(baskets: DataFrame, products: DataFrame, wanted: Collection[str]) -> Iterator[DataFrame]:
+    """The ``feature_blocks`` from the ``basket_sums`` and ``product_sums`` of any division of the lines."""
+    return _blocks(partial(_merged_baskets, baskets), products, wanted)
+
+
+def basket_sums(lines: DataFrame) -> DataFrame:
+    """Per transaction and window, the sums, counts and product sets that further lines can be merged into."""
+    sums = []
+    for window, counter in WINDOW_LINES.items():
+        inside = partial(F.when, F.col(counter) > 0)
+        sums += [F.sum(inside(F.col(name))).alias(f"{window}sum_{name}") for name in TRANSACTION_MEASURES]
+        sums += [F.count(inside(F.col(name))).alias(f"{window}count_{name}") for name in AVERAGED_MEASURES]
+        sums.append(F.collect_set(inside(F.col("product_id"))).alias(f"{window}products"))
+    return having(lines, "transaction_id").groupBy(*TRANSACTION).agg(*line_counters(), *sums)
+
+
+def product_sums(lines: DataFrame) -> DataFrame:
+    """The line counts per client, store and product, to which those of further lines can be added."""
+    return count_lines(lines, "store_id", "product_id")
+
+
+def _merged_baskets(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The ``basket_values`` of transactions that may each have several rows of ``basket_sums``."""
+
+    def value(measure: str, window: str) -> Column:
+        if measure == "n_products":
+            return F.size(F.array_distinct(F.flatten(F.collect_list(f"{window}products"))))
+        total = F.sum(f"{window}sum_{measure}")
+        if measure in AVERAGED_MEASURES:
+            return F.try_divide(total, F.sum(f"{window}count_{measure}"))
+        return F.zeroifnull(total)
+
+    values = [
+        F.when(F.sum(counter) > 0, value(measure, window)).alias(window + MEASURE_FAMILIES[measure].name)
+        for measure in measures
+        for window, counter in WINDOW_LINES.items()
+    ]
+    return sums.groupBy(*TRANSACTION).agg(*line_counters(), *values)
+
+
+def _blocks(
+    baskets: Callable[[Sequence[str]], DataFrame], lines: DataFrame, wanted: Collection[str]
+) -> Iterator[DataFrame]:
     def needed(features: Sequence[str]) -> bool:
         return any(name in wanted for name in features)
 
     measures = [measure for measure, family in MEASURE_FAMILIES.items() if needed(family.features)]
     if measures:
-        yield basket_features(basket_values(lines, measures), measures, wanted)
+        yield basket_features(baskets(measures), measures, wanted)
 
     if needed(STORE_VARIETY.features):
         # From here on the counts stand in for the lines, so that the last two blocks share one shuffle.
-        lines = count_lines(lines, "store_id", "product_id")
+        lines = product_sums(lines)
         yield _summarise(_store_values(lines), "store_id", [STORE_VARIETY], wanted, *_activity())
     elif needed(ACTIVITY_FEATURES):
         yield count_lines(lines, "store_id").groupBy("client_id").agg(*_activity())

@@ -2,28 +2,33 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftwright.features.catalog import KEPT_FEATURES
-from liftwright.features.table import client_features
+from liftwright.features.shopping import basket_sums, blocks_from_sums, product_sums
+from liftwright.features.table import join_blocks
 from liftwright.functions.dates import RECENT_CUTOFF
 from liftwright.operators.filters import probably_in
+from liftwright.operators.rollups import client_lines
+from liftwright.session import side_by_side
 from liftwright.sources.batched_tables import BatchLog, KeyedTable
 from liftwright.sources.feeds import check_purchases
-from liftwright.sources.schemas import DELIVERED_PURCHASES, PURCHASES, REJECTED_LINES
+from liftwright.sources.schemas import DELIVERED_PURCHASES, REJECTED_LINES
 from liftwright.sources.storage import pin_settings
 
 
 class StoredFeatures:
-    """Features of all cardholders over ``purchases`` and every file applied since.
+    """Features of all cardholders over ``purchases`` and every line applied since.
 
-    A late line can change a transaction that was counted long ago, and a maximum cannot be taken
-    back. So the clients with new lines are recomputed from their whole history, and only their rows
-    are rewritten.
+    ``purchases`` is read once, into sums per transaction and per client, store and product. A batch adds the
+    sums of its own lines. Since a late line can change a transaction that was a client's largest, the clients
+    with new lines are then summarised from their stored sums, and only their rows are rewritten.
 
-    Storing a batch's good lines is what marks its files as applied. If a run stops after that, the
-    next one finishes the batch before it does anything else.
+    Storing a batch's good lines is what marks them as applied. If a run stops after that, the next one
+    finishes the batch before it does anything else.
     """
 
     def __init__(
@@ -34,21 +39,26 @@ class StoredFeatures:
         names: Sequence[str] = KEPT_FEATURES,
         cutoff: datetime = RECENT_CUTOFF,
     ):
-        spark = cardholders.sparkSession
+        self._spark = spark = cardholders.sparkSession
         pin_settings(spark, folder, names=tuple(names), cutoff=cutoff)
-        self._cardholders, self._purchases, self._names, self._cutoff = cardholders, purchases, names, cutoff
-        initial = client_features(cardholders, purchases, names, cutoff)
+        self._cardholders, self._names, self._cutoff = cardholders, names, cutoff
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_LINES, ["line_id"])
         self._delivered = BatchLog(spark, f"{folder}/delivered_purchases", DELIVERED_PURCHASES)
+
+        history = self._sums_of(purchases)
+        self._sums = {grain: BatchLog(spark, f"{folder}/{grain}", sums.schema) for grain, sums in history.items()}
+        self._add_sums(history, batch=0)
+        initial = self._summarise(cardholders, *[log.read([0]) for log in self._sums.values()])
         self._features = KeyedTable(spark, f"{folder}/clients", initial.schema, ["client_id"])
         self._features.upsert(initial, batch=0)
         self._catch_up()
 
     def apply(self, feed: DataFrame) -> None:
-        """Apply whole files of a purchase feed as one batch, skipping those applied before."""
+        """Apply lines of a purchase feed as one batch, skipping those whose ``line_id`` was applied before."""
         self._catch_up()
-        fresh = feed.join(self._delivered.read().select("file_name").distinct(), "file_name", "left_anti")
-        with check_purchases(fresh).cached() as lines:
+        first, last = feed.agg(F.min("line_id"), F.max("line_id")).first()
+        applied = self._delivered.read().where(F.col("line_id").between(first, last))
+        with check_purchases(feed.join(applied, "line_id", "left_anti")).cached() as lines:
             self.quarantine.upsert(lines.rejected())
             if not lines.good().isEmpty():
                 self._delivered.append(lines.good(), self._features.next_batch())
@@ -62,8 +72,18 @@ class StoredFeatures:
         batch = self._features.next_batch()
         if batch not in self._delivered.batches():
             return
-        changed = self._delivered.read([batch]).select("client_id")
-        history = self._purchases.unionByName(self._delivered.read().select(*PURCHASES.names), allowMissingColumns=True)
-        cardholders = self._cardholders.join(changed.distinct(), "client_id", "left_semi")
-        lines = probably_in(history, changed, "client_id")
-        self._features.upsert(client_features(cardholders, lines, self._names, self._cutoff), batch)
+        lines = self._delivered.read([batch])
+        self._add_sums(self._sums_of(lines), batch)
+        changed = self._cardholders.join(lines.select("client_id").distinct(), "client_id", "left_semi")
+        sums = [probably_in(log.read(), lines, "client_id") for log in self._sums.values()]
+        self._features.upsert(self._summarise(changed, *sums), batch)
+
+    def _sums_of(self, purchases: DataFrame) -> dict[str, DataFrame]:
+        lines = client_lines(purchases, self._cutoff)
+        return {"basket_sums": basket_sums(lines), "product_sums": product_sums(lines)}
+
+    def _add_sums(self, sums: dict[str, DataFrame], batch: int) -> None:
+        side_by_side(self._spark, {grain: partial(log.append, sums[grain], batch) for grain, log in self._sums.items()})
+
+    def _summarise(self, cardholders: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
+        return join_blocks(cardholders, blocks_from_sums(baskets, products, set(self._names)), self._names)

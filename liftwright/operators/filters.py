@@ -1,9 +1,7 @@
-"""Row filters that stay balanced when one key holds a large share of the rows."""
+"""A row filter that stays balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +26,3 @@ def probably_in(rows: DataFrame, keys: DataFrame, column: str, words: int = FILT
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     bits_are_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
     return rows.join(F.broadcast(bitmap), bits_are_set, "left_semi")
-
-
-def distinct_rows(frame: DataFrame) -> DataFrame:
-    """Each row once, for a table or a stream.
-
-    On a table Spark drops copies before the shuffle, but on a stream it would send all copies of a
-    row to one task. There, each Arrow batch is thinned out first.
-    """
-    if not frame.isStreaming:
-        return frame.distinct()
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return frame.mapInArrow(thin_out, frame.schema).distinct()

@@ -88,15 +88,15 @@ def transaction_value(measure: str, only: Column | None = None) -> Column:
 def transactions(purchases: DataFrame) -> DataFrame:
     """One row per client and transaction: its lines, measures and distinct products."""
     lines = having(client_lines(purchases), "transaction_id")
-    return subtract_repeats(transaction_totals(lines), lines, {"n_products": "n_lines"})
+    return subtract_repeats(transaction_totals(lines, F.count("product_id")), lines, {"n_products": "n_lines"})
 
 
-def transaction_totals(lines: DataFrame) -> DataFrame:
-    """The rows of ``transactions``, except that ``n_products`` counts every row that has a product."""
+def transaction_totals(lines: DataFrame, n_products: Column) -> DataFrame:
+    """The rows of ``transactions``, with the given aggregate as ``n_products``."""
     return lines.groupBy(*TRANSACTION).agg(
         F.sum("n_lines").alias("n_lines"),
         *[snap_to_zero(transaction_value(name)).alias(name) for name in TRANSACTION_MEASURES],
-        F.count("product_id").alias("n_products"),
+        n_products.alias("n_products"),
     )
 
 

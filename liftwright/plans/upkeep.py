@@ -31,7 +31,7 @@ def feature_table_refresh(
     """Bring the stored 53-feature table up to date with the purchase feed, and return it.
 
     The files are applied in ``batches`` steps, in name order. More steps save progress more often,
-    and each costs one scan of the purchase history.
+    and each costs one scan of the stored sums. ``purchases`` is read only by the first run on a folder.
     """
     folder = f"{output_folder(spark, output_dir, 'features')}/feature_table"
     cardholders, purchases = read_table(spark, data_dir, "cardholders"), read_table(spark, data_dir, "purchases")

@@ -5,16 +5,18 @@ that stops half-way can therefore repeat a batch without losing or doubling rows
 writer at a time.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftwright.operators.filters import probably_in
 from liftwright.operators.ranking import best_per_group
-from liftwright.sources.storage import finished_tables, small_frame, store
+from liftwright.sources.storage import entries, finished_tables, small_frame, store
 
-_BATCH = "batch"
+_BATCH, _BUCKET = "batch", "key_bucket"
 
 
 class BatchLog:
@@ -30,77 +32,124 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless it is there already."""
         if batch not in self.batches():
-            store(rows.select(*self.schema.names), self._folder(batch))
+            store(rows.select(*self.schema.names), self.folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
+        return self.read_folders([self.folder(batch) for batch in (self.batches() if batches is None else batches)])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in the given folders."""
+        if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.read_numbered(batches).drop(_BATCH)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of one or more batches, each with its batch number."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*map(self.folder, batches))
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where a batch lies."""
         return f"{self.path}/{_BATCH}={batch}"
 
 
 class KeyedTable:
     """A table with one current row per non-null key.
 
-    A batch stores only the rows that it changes, so its cost follows the batch and not the table.
-    Once ``max_pending`` batches lie on top of the last snapshot, they are folded into a new one.
+    A batch stores only the rows that it changes, so its cost follows the batch and not the table. Once more
+    than ``max_pending`` batches have piled up, they are folded into snapshots. These are laid out in
+    ``buckets`` by the hash of the first key, and only the buckets with changes are rewritten. A table keeps
+    its number of buckets for life.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_pending: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        max_pending: int = 8,
+        buckets: int = 256,
     ):
-        self.keys, self.max_pending = list(keys), max_pending
+        self.spark, self.keys, self.max_pending = spark, list(keys), max_pending
+        self._bucket = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self._changes = BatchLog(spark, f"{path}/changes", schema)
 
     def next_batch(self) -> int:
         """The number after that of the last batch applied; 0 for a new table."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=-1) + 1
+        return max(self._changes.batches(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add or replace rows, at most one per key. A batch number applied before is ignored."""
         expected = self.next_batch()
-        batch = expected if batch is None else batch
-        if batch < expected:
-            return
-        (self._changes if expected else self._snapshots).append(rows, batch)
-        if len(self._layers()[1]) >= self.max_pending:
-            self.compact()
+        if batch is None or batch >= expected:
+            self._changes.append(rows, expected if batch is None else batch)
+            if len(self._pending()) > self.max_pending:
+                self.compact()
 
     def compact(self) -> None:
-        """Fold the pending batches into a new snapshot: plain Parquet with one row per key."""
-        _, pending = self._layers()
-        if pending:
-            self._snapshots.append(self.read(), pending[-1])
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot, pending = self._layers()
-        settled = self._snapshots.read(snapshot)
+        """Fold the pending batches into new snapshots of their buckets: plain Parquet with one row per key."""
+        if pending := self._pending():
+            settled = self._settled(touched_by=self._changes.read(pending))
+            rows = self._merge(settled, pending, lambda layer: layer).withColumn(_BUCKET, self._bucket)
+            store(rows.hint("rebalance", _BUCKET), self._snapshots.folder(pending[-1]), [_BUCKET])
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current row of every key.
+
+        With ``touched_by``, only the rows whose first key occurs in that table, and all rows of a few other
+        first keys. Other buckets are then not read, and other rows are dropped before any shuffle.
+        """
+
+        def narrow(layer: DataFrame) -> DataFrame:
+            return layer if touched_by is None else probably_in(layer, touched_by, self.keys[0])
+
+        return self._merge(self._settled(touched_by), self._pending(), narrow)
+
+    def changed_in(self, batch: int) -> DataFrame:
+        """The rows that an applied batch wrote."""
+        return self._changes.read([batch])
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, which a retention job may remove."""
+        folded = set(self._changes.batches()[:-1]) - set(self._pending())
+        older_snapshots = [folder for versions in self._versions().values() for folder in versions[:-1]]
+        return [*map(self._changes.folder, sorted(folded)), *older_snapshots]
+
+    def _merge(self, settled: list[str], pending: list[int], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if pending and not settled:
+            settled, pending = [self._changes.folder(pending[0])], pending[1:]
+        base = narrow(self._snapshots.read_folders(settled))
         if not pending:
-            return settled
-        changes = self._changes.read_numbered(pending)
+            return base
+        changes = narrow(self._changes.read_numbered(pending))
         # The newest batch is current as it is. Keep it a plain scan: Spark 4.1 can misplan a join
         # on a union in which every input is partitioned by the key.
-        current = self._changes.read(pending[-1:]).unionByName(settled.join(changes, self.keys, "left_anti"))
+        current = narrow(self._changes.read(pending[-1:])).unionByName(base.join(changes, self.keys, "left_anti"))
         if len(pending) == 1:
             return current
         older = best_per_group(changes, self.keys, [F.desc(_BATCH)]).where(F.col(_BATCH) < pending[-1])
         return current.unionByName(older.drop(_BATCH))
 
-    def changed_in(self, batch: int) -> DataFrame:
-        """The rows that an applied batch wrote."""
-        return (self._changes if batch in self._changes.batches() else self._snapshots).read([batch])
-
-    def _layers(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self._changes.batches() if batch > max(snapshot, default=-1)]
+    def _pending(self) -> list[int]:
+        folded = max(self._snapshots.batches(), default=-1)
+        return [batch for batch in self._changes.batches() if batch > folded]
+
+    def _settled(self, touched_by: DataFrame | None) -> list[str]:
+        """The newest snapshot of every bucket, or of those in which the given rows fall."""
+        versions = self._versions()
+        if versions and touched_by is not None:
+            touched = {bucket for (bucket,) in touched_by.select(self._bucket).distinct().collect()}
+            return [versions[bucket][-1] for bucket in touched & set(versions)]
+        return [folders[-1] for folders in versions.values()]
+
+    def _versions(self) -> dict[int, list[str]]:
+        """The snapshot folders of each bucket, oldest first."""
+        versions = defaultdict(list)
+        for folder in map(self._snapshots.folder, self._snapshots.batches()):
+            for name in entries(self.spark, folder):
+                if name.startswith(f"{_BUCKET}="):
+                    versions[int(name.removeprefix(f"{_BUCKET}="))].append(f"{folder}/{name}")
+        return versions

@@ -10,10 +10,11 @@ from liftwright.functions.dates import RECENT_CUTOFF, run_stamp
 from liftwright.models.boosting import SCORING, Boosting, fit_boosted
 from liftwright.models.two_model import SCORE_COLUMNS, UpliftModel, load_models, save_models
 from liftwright.operators.arms import response_per_group
+from liftwright.operators.filters import probably_in
 from liftwright.operators.integrity import require_cardholders
 from liftwright.plans.campaign_data import DEFAULT_RUN_TIME, CampaignData
 from liftwright.sources.batched_tables import BatchLog, KeyedTable
-from liftwright.sources.storage import finished_tables, output_folder, read_table, store
+from liftwright.sources.storage import cached, finished_tables, output_folder, read_table, store
 from liftwright.streaming.runner import apply_once, read_stream, run
 
 
@@ -67,8 +68,9 @@ def score_requests(
     scores = BatchLog(features.sparkSession, f"{folder}/scores", score(features).schema)
 
     def answer(clients: DataFrame, batch: int) -> None:
-        require_cardholders(clients, features, "the scoring requests")
-        scores.append(score(clients.select("client_id").join(features, "client_id")), batch)
+        with cached(probably_in(features, clients, "client_id")) as requested:
+            require_cardholders(clients, requested, "the scoring requests")
+            scores.append(score(clients.select("client_id").join(requested, "client_id")), batch)
 
     run(requests, answer, folder, every, mode="append")
     return scores.read()

@@ -3,13 +3,12 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.features.catalog import FAVOURITE_COUNT, LINE_COUNT, MEASURE_FAMILIES, STORE_COUNT
 from liftwright.features.shopping import WINDOW_LINES, basket_features, basket_values
 from liftwright.functions.dates import RECENT_CUTOFF
-from liftwright.operators.filters import distinct_rows, probably_in
 from liftwright.operators.rollups import (
     TRANSACTION,
     client_lines,
@@ -19,7 +18,7 @@ from liftwright.operators.rollups import (
     transaction_totals,
 )
 from liftwright.sources.batched_tables import KeyedTable
-from liftwright.sources.storage import output_folder, pin_settings
+from liftwright.sources.storage import cached, output_folder, pin_settings
 from liftwright.streaming.runner import apply_once, read_stream, run
 
 
@@ -28,13 +27,11 @@ def stream_transaction_rollup(
 ) -> DataFrame:
     """Assemble transactions as their lines arrive, correcting a stored one when more lines come late.
 
-    A stream cannot count distinct values. Instead the first line of each product in a transaction
-    passes a de-duplication and is counted as a row of its own, beside the lines.
+    The state has one row per transaction, with its sums and the set of its products.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/transactions"
     lines = having(client_lines(read_stream(spark, data_dir, "purchases")), "transaction_id")
-    new_products = distinct_rows(having(lines, "product_id").select(*TRANSACTION, "product_id"))
-    updates = transaction_totals(lines.drop("product_id").unionByName(new_products, allowMissingColumns=True))
+    updates = transaction_totals(lines, _count_distinct(F.col("product_id")))
     table = KeyedTable(spark, f"{folder}/table", updates.schema, TRANSACTION)
     run(updates, partial(apply_once, table), folder, every)
     return table.read()
@@ -50,22 +47,17 @@ def stream_client_activity(
 ) -> DataFrame:
     """Keep each client's exact line and store counts current, in all and since the cutoff.
 
-    Stores are counted through a client's first visit to each in a window.
+    The state has one row per client, with the set of visited stores in each window.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/client_activity"
     pin_settings(spark, folder, cutoff=cutoff)
     lines = client_lines(read_stream(spark, data_dir, "purchases"), cutoff)
-    windows = F.array(*[F.when(F.col(counter) > 0, window) for window, counter in WINDOW_LINES.items()])
-    visits = having(lines, "store_id").select("client_id", "store_id", F.explode(windows).alias("window"))
-    first_visits = distinct_rows(having(visits, "window"))
-
     counts = []
     for window, counter in WINDOW_LINES.items():
-        active = F.sum(counter) > 0
+        active, visited = F.sum(counter) > 0, F.when(F.col(counter) > 0, F.col("store_id"))
         counts.append(F.when(active, F.sum(counter)).alias(window + LINE_COUNT))
-        counts.append(F.when(active, F.count_if(F.col("window") == window)).alias(window + STORE_COUNT))
-    events = lines.select("client_id", *WINDOW_LINES.values()).unionByName(first_visits, allowMissingColumns=True)
-    updates = events.groupBy("client_id").agg(*counts)
+        counts.append(F.when(active, _count_distinct(visited)).alias(window + STORE_COUNT))
+    updates = lines.groupBy("client_id").agg(*counts)
 
     table = KeyedTable(spark, f"{folder}/table", updates.schema, ["client_id"])
     run(updates, partial(apply_once, table), folder, every)
@@ -85,10 +77,11 @@ def stream_top_product(
     table = KeyedTable(spark, f"{folder}/table", updates.schema, ["client_id"])
 
     def promote(counts: DataFrame, batch: int) -> None:
-        leaders = table.read().toDF("client_id", "leader", "leader_lines")
         lead = F.col("n_lines") - F.coalesce("leader_lines", F.lit(0))
         overtakes = (lead > 0) | ((lead == 0) & (F.col("product_id") < F.col("leader")))
-        apply_once(table, favourite_products(counts).join(leaders, "client_id", "left").where(overtakes), batch)
+        with cached(favourite_products(counts)) as challengers:
+            leaders = table.read(touched_by=challengers).toDF("client_id", "leader", "leader_lines")
+            apply_once(table, challengers.join(leaders, "client_id", "left").where(overtakes), batch)
 
     run(updates, promote, folder, every)
     return table.read().withColumnRenamed("n_lines", FAVOURITE_COUNT)
@@ -117,7 +110,12 @@ def stream_basket_value(
 
     def revise(changes: DataFrame, batch: int) -> None:
         apply_once(baskets, changes, batch)
-        table.upsert(summarise(probably_in(baskets.read(), baskets.changed_in(batch), "client_id")), batch)
+        table.upsert(summarise(baskets.read(touched_by=baskets.changed_in(batch))), batch)
 
     run(updates, revise, folder, every)
     return table.read()
+
+
+def _count_distinct(value: Column) -> Column:
+    """A distinct count that a stream can keep. Its set grows with the chain's stores or products, not with lines."""
+    return F.size(F.collect_set(value)).cast("long")

@@ -12,7 +12,7 @@ from liftwright.sources.storage import is_folder, table_path
 MAX_BATCH_BYTES = 256 * 2**30
 
 # State grows with the history, so it belongs on the executors' disks rather than in their heaps.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,7 +40,7 @@ def run(
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         query = writer.foreachBatch(handle).start()
     try:
         query.awaitTermination()

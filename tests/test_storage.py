@@ -1,6 +1,7 @@
 """Stored tables, and the filter that narrows them to changed keys."""
 
 import random
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -16,9 +17,10 @@ from tests.support import rows_of
 PAIRS = "k int, v int"
 
 
-def test_default_outputs_get_new_folders_inside_the_shared_one(spark):
+def test_default_outputs_get_new_folders_inside_the_shared_one_and_are_reported(spark, caplog):
     first, second = (output_folder(spark, None, "trial") for _ in range(2))
     assert first != second and first.startswith(shared_folder(spark))
+    assert first in caplog.text and second in caplog.text
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -34,6 +36,13 @@ def test_a_replaced_table_is_kept(spark, tmp_path):
     assert spark.read.parquet(str(kept)).count() == 2
 
 
+def test_a_failed_write_leaves_the_earlier_table_under_its_name(spark, tmp_path):
+    store(spark.range(2), str(tmp_path / "t"))
+    with pytest.raises(PySparkException, match="stopped"):
+        store(spark.range(9).select(F.raise_error("stopped").cast("long")), str(tmp_path / "t"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 2
+
+
 def test_a_batch_counts_once_and_only_when_its_write_has_finished(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), StructType.fromDDL("id long"))
     with pytest.raises(PySparkException, match="stopped"):
@@ -56,8 +65,23 @@ def test_a_keyed_table_behaves_like_a_dict_through_compactions(spark, tmp_path):
         assert rows_of(table.changed_in(batch)) == sorted(changes.items())
         assert rows_of(table.read().join(table.read(), "k", "left_semi")) == sorted(expected.items())
     table.compact()
-    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"batch=0", "batch=4", "batch=8", "batch=11"}
-    assert rows_of(spark.read.parquet(str(tmp_path / "snapshots" / "batch=11"))) == sorted(expected.items())
+    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"batch=4", "batch=9", "batch=11"}
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert rows_of(spark.read.parquet(str(tmp_path / "snapshots")).select("k", "v")) == sorted(expected.items())
+    assert rows_of(table.read()) == sorted(expected.items()) and table.next_batch() == 12
+
+
+def test_untouched_buckets_are_neither_rewritten_nor_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["k"], max_pending=2, buckets=8)
+    table.upsert(small_frame(spark, [(key, 0) for key in range(200)], PAIRS))
+    for batch in range(1, 13):
+        table.upsert(small_frame(spark, [(7, batch)], PAIRS))
+    written = [len(list((tmp_path / "snapshots" / f"batch={batch}").glob("key_bucket=*"))) for batch in (2, 5, 8, 11)]
+    assert written == [8, 1, 1, 1]
+    narrowed = table.read(touched_by=table.changed_in(12))
+    assert rows_of(narrowed) == [(7, 12)] and sum("snapshots" in file for file in narrowed.inputFiles()) == 1
+    assert table.read().count() == 200
 
 
 @pytest.mark.parametrize(("words", "most_strays"), [(2**20, 2), (32, 270), (1, 2700)])
