@@ -23,8 +23,8 @@ from liftwright.llm.checkpoints import checkpoint
 from liftwright.llm.examples import labelled_texts
 from liftwright.llm.words import Words, distinct_per_run, plain_words
 
-# A word is known by itself or else by its first 6, 5 or 4 bytes, which carries evidence over to unseen forms.
-_PREFIXES = (None, 6, 5, 4)
+# A word is known by itself or else by its first 8 to 4 bytes, which carries evidence over to unseen forms.
+_PREFIXES = (None, 8, 7, 6, 5, 4)
 _COUNTING_BYTES = 8 << 20
 
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
