@@ -48,9 +48,11 @@ def test_jobs_equal_their_sql(spark, medium_dir, job, sql):
 def test_both_classes_are_recognised_on_held_out_labels(spark, medium_dir, job, label, folds, fold):
     rows = job(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
+    # Junk keeps the toxic label of the text it was made from, even where none of the toxic words is left.
+    judged = [row for row in rows if row.held_out and not (label == "toxic" and row.toxic and not row.quality)]
     for value in (0, 1):
-        predictions = [row.predicted for row in rows if row.held_out and row[label] == value]
-        assert predictions.count(value) >= 0.9 * len(predictions) > 0
+        predictions = [row.predicted for row in judged if row[label] == value]
+        assert predictions.count(value) >= 0.98 * len(predictions) > 0
 
 
 def test_the_personal_data_digest(spark, sample_dir, sample_texts):

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from operator import mul
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ def brute_force(rows: list[tuple], k: int) -> Counter:
     vectors = [(vec_id, tuple(math.floor(256 * x) for x in vector)) for vec_id, vector in rows]
     expected = Counter()
     for query_id, query in {row for row in vectors if row[0] % 10 == 0}:
-        others = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        others = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
         expected.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(others)[:k], 1))
     return expected
 
