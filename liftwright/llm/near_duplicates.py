@@ -12,15 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwright.llm.arrays import bounds_of, mix, owners, per_text, run_sums
 from liftwright.llm.components import connected_components, union_find
-from liftwright.llm.joins import attach, keyed_texts, lookup, spare_name, with_totals
+from liftwright.llm.joins import attach, keyed_texts, lookup, row_key, spare_name, with_totals
 from liftwright.llm.words import shingle_sets
 from liftwright.operators.filters import probably_in
-from liftwright.operators.ranking import best_per_group
 from liftwright.llm.checkpoints import checkpoint
 
 # A node weighs its shingles plus this much, which bounds both the shingles and the nodes of a tile.
@@ -55,24 +54,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     A row with a null ``doc_id`` links like any other, and is kept only if its whole component lacks ids.
     Rows that share an id but not a text are separate documents. Shingles are compared by 64-bit hashes.
     """
-    texts = keyed_texts(docs)
-    signed = checkpoint(texts.select("row_key", _signature(similarity).alias("is")).select("row_key", "is.*"))
-    worded = signed.where(F.col("n_shingles") > 0)
-    nodes = checkpoint(
-        worded.groupBy("node").agg(
-            F.count("*").alias("copies"),
-            F.min("row_key.id").alias("first_id"),
-            *[F.first(name).alias(name) for name in ("row_key", "n_shingles", "buckets")],
-        )
-    )
-    components = _link_nodes(texts, nodes, similarity)
-
-    placed = nodes.join(components, "node", "left").select("node", "first_id", _component())
-    named = with_totals(placed, "component", "node", F.min("first_id").alias("component_id"))
-    named = checkpoint(named.select("node", "component_id"))
-    found = lookup(worded.select("row_key", "node", "n_shingles").distinct(), named, "node", spread="row_key")
+    found = _groups(docs, similarity).select("row_key", "n_shingles", F.col("first_row.id").alias("component_id"))
     component_id = F.coalesce("component_id", F.col("doc_id").cast("long"))
-    return attach(docs, found.drop("node")).withColumns(
+    return attach(docs, found).withColumns(
         {
             "n_shingles": F.zeroifnull("n_shingles"),
             "component_id": component_id,
@@ -82,15 +66,16 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each group of near duplicates, with the columns it came with.
+    """Keep exactly one row of each group of ``group_near_duplicates``, with the columns it came with.
 
-    The rows that ``group_near_duplicates`` calls kept stay; of those with one id and one text, only one does.
+    It has the group's smallest ``doc_id``, and hashes of the text and of the row break ties. Texts without
+    words form no groups and stay, once per id and text.
     """
-    whole = spare_name(docs, "whole_row")
-    grouped = group_near_duplicates(docs.select("doc_id", "text", F.struct("*").alias(whole)), similarity)
-    kept = grouped.where("kept").select(whole, "doc_id", F.xxhash64(f"{whole}.text").alias("text_hash"))
-    order = [F.xxhash64(F.col(whole).cast("string"))]
-    return best_per_group(kept, ["doc_id", "text_hash"], order).select(f"{whole}.*")
+    key, tie = spare_name(docs, "row_key"), spare_name(docs, "row_hash")
+    later = _groups(docs, similarity).where(F.col("row_key") != F.col("first_row")).select(F.col("row_key").alias(key))
+    keyed = docs.select("*", row_key().alias(key), F.xxhash64(F.struct("*").cast("string")).alias(tie))
+    once = keyed.withColumn(tie, F.row_number().over(Window.partitionBy(key).orderBy(tie))).where(F.col(tie) == 1)
+    return once.join(checkpoint(later).hint("merge"), key, "left_anti").drop(key, tie)
 
 
 def super_minhash(elements: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarray:
@@ -118,6 +103,20 @@ def super_minhash(elements: np.ndarray, bounds: np.ndarray, slots: int) -> np.nd
     return signatures
 
 
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``row_key`` with words, its ``n_shingles`` and the key of the ``first_row`` of its component."""
+    texts = keyed_texts(docs)
+    signed = checkpoint(texts.withColumn("signed", _signature(similarity)).select("row_key", "signed.*"))
+    worded = signed.where(F.col("n_shingles") > 0)
+    first_row = F.min(F.struct(F.col("row_key.id").isNull(), "row_key"))["row_key"]
+    traits = [F.first(name).alias(name) for name in ("n_shingles", "buckets")]
+    nodes = checkpoint(worded.groupBy("node").agg(first_row.alias("row_key"), F.count("*").alias("copies"), *traits))
+
+    placed = nodes.join(_link_nodes(texts, nodes, similarity), "node", "left").select("node", "row_key", _component())
+    named = with_totals(placed, "component", "node", first_row.alias("first_row")).select("node", "first_row")
+    return lookup(worded.drop("buckets").distinct(), checkpoint(named), "node", spread="row_key")
+
+
 def _signature(similarity: Similarity) -> Column:
     """A 128-bit digest of a text's set, the set's size, and the bucket of each band of its signature."""
 

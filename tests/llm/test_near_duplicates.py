@@ -76,8 +76,9 @@ def test_odd_rows(spark):
         *[(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one\nTWO "), (6, "one two three"), (7, "É"), (8, "é")],
         *[(9, exact), (10, exact.rsplit(" ", 4)[0]), (11, exact.split(" ", 5)[5]), (9, exact), (None, exact)],
         *[(None, "no id"), (None, None), (12, long), (13, edited(long, [5, 150_000])), (12, "same id, other text")],
+        (4, "ONE TWO"),
     ]
-    docs = table(spark, rows).withColumns({name: F.lit("own") for name in ("kept", "row_key", "node", "whole_row")})
+    docs = table(spark, rows).withColumns({name: F.lit("own") for name in ("kept", "row_key", "node", "row_hash")})
     grouped = group_near_duplicates(docs)
     assert counted(grouped, *RESULT) == brute_force(rows, 80)
     assert counted(grouped, "row_key", "node") == {("own", "own"): len(rows)}
