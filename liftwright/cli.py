@@ -113,7 +113,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB
 
 
 def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="liftwright", description="Uplift modelling jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="liftwright", description="Run one Spark job on a folder of inputs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in offered.items():
         about = inspect.getdoc(job)
