@@ -36,7 +36,7 @@ def repeated_positions(regions: DataFrame, length: int, seed_bytes: int) -> Data
     for offset in offsets:
         if ranked.isEmpty():
             break
-        ranked = _rerank(_rank_pairs(ranked, offset), ["rank", "next_rank"])
+        ranked = _rerank(_rank_pairs(ranked, offset), ["own_rank", "next_rank"])
     return ranked.where("is_later").select(*POSITION)
 
 
@@ -69,15 +69,15 @@ def _rank_pairs(ranked: DataFrame, offset: int) -> DataFrame:
     """Each position's rank with the rank ``offset`` bytes on, unless that one was dropped as unique."""
     stride = Window.partitionBy(*REGION, F.col("offset") % offset).orderBy("offset")
     next_rank = F.when(F.lead("offset").over(stride) == F.col("offset") + offset, F.lead("rank").over(stride))
-    pairs = ranked.repartition(*REGION).select(*POSITION, "rank", next_rank.alias("next_rank"))
-    return checkpoint(pairs.where(F.col("next_rank").isNotNull()))
+    pairs = ranked.repartition(*REGION).withColumns({"own_rank": F.col("rank"), "next_rank": next_rank})
+    return pairs.where(F.col("next_rank").isNotNull()).select(*POSITION, "own_rank", "next_rank")
 
 
 def _rerank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Sort suffixes by ``keys``, rank each by the place of the first of its equals, and drop unique ones.
 
-    Each sorted batch is ranked alone. Only its first and last run can go on in another batch; these keep
-    their keys, by which the ranks of such runs are united afterwards.
+    Each sorted batch is ranked alone and stored as one row. Only its first and last run can go on in another
+    batch; these ``edges`` keep their keys, by which the ranks of such runs are united afterwards.
     """
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,23 +87,27 @@ def _rerank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
             for key in keys:
                 begins[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
             run = np.cumsum(begins) - 1
+            ranked = batch.append_column("rank", batch["place"].to_numpy()[begins][run])
+            ranked = ranked.append_column("is_later", ~begins)
             at_edge = (run == 0) | (run == run[-1])
-            keyless = pa.array(~(begins & at_edge))
-            edge_key = pa.StructArray.from_arrays([batch[key] for key in keys], keys, mask=keyless)
-            columns = {"rank": batch["place"].to_numpy()[begins][run], "is_later": ~begins, "edge_key": edge_key}
-            ranked = pa.record_batch({name: batch[name] for name in POSITION} | columns)
-            yield ranked.filter(at_edge | (np.bincount(run) > 1)[run])
-
-    key_type = suffixes.select(*keys).schema.simpleString()
-    columns = f"{POSITION_COLUMNS}, rank long, is_later boolean, edge_key {key_type}"
+            edges = ranked.select([*keys, "rank"]).filter(begins & at_edge)
+            kept = ranked.select([*POSITION, "rank", "is_later"]).filter(at_edge | (np.bincount(run) > 1)[run])
+            yield pa.record_batch({"edges": _as_one_row(edges), "kept": _as_one_row(kept)})
+
+    edge = suffixes.select(*keys).schema.add("rank", "long").simpleString()
+    columns = f"edges array<{edge}>, kept array<struct<{POSITION_COLUMNS}, rank long, is_later boolean>>"
     ordered = suffixes.orderBy(*keys, *POSITION).withColumn("place", F.monotonically_increasing_id())
-    ranked = checkpoint(ordered.mapInArrow(rank, columns))
+    batches = checkpoint(ordered.mapInArrow(rank, columns))
 
-    edges = ranked.where(F.col("edge_key").isNotNull())
-    united = edges.select("rank", F.min("rank").over(Window.partitionBy("edge_key")).alias("first_rank"))
+    first_rank = F.min("rank").over(Window.partitionBy(*keys)).alias("first_rank")
+    united = batches.select(F.inline("edges")).select("rank", first_rank)
     continued = checkpoint(united.where(F.col("first_rank") < F.col("rank")))
-    return lookup(ranked.drop("edge_key"), continued, "rank", spread="offset", how="left").select(
+    return lookup(batches.select(F.inline("kept")), continued, "rank", spread="offset", how="left").select(
         *POSITION,
         F.coalesce("first_rank", "rank").alias("rank"),
         (F.col("is_later") | F.col("first_rank").isNotNull()).alias("is_later"),
     )
+
+
+def _as_one_row(batch: pa.RecordBatch) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(batch)], batch.to_struct_array())
