@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwright.llm.arrays import bounds_of, mix, pack, per_text, ranges, run_sums, sliced, unpack
+from liftwright.llm.arrays import bounds_of, mix, per_text, ranges, run_sums, sliced
 from liftwright.llm.examples import labelled_texts
 from liftwright.llm.words import Words, hash_ranges, spaced_words
 
 _GRAM_SIZES = (3, 4)
 _PARTS = 3
+_AVERAGING_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -129,16 +130,25 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 
 
 def _averaged_round(examples: DataFrame, model: QualityModel, number: int, training: QualityTraining) -> QualityModel:
+    """Train every shard from the same start. Spark averages the results in blocks, so only one model comes back."""
     start = examples.sparkSession.sparkContext.broadcast(tuple(model))
 
     def train(shard: pa.Table) -> pa.Table:
         trained = _descend(QualityModel(*map(np.copy, start.value)), shard.sort_by("draw"), number, training)
-        return pa.table({"shard": shard["shard"][:1], "model": pa.array([pack(*trained)], pa.binary())})
+        blocks = np.array_split(np.concatenate([values.ravel() for values in trained]), _AVERAGING_BLOCKS)
+        origin = pa.repeat(shard["shard"][0], len(blocks))
+        return pa.table({"shard": origin, "block": np.arange(len(blocks)), "values": blocks})
 
-    trained = examples.groupBy("shard").applyInArrow(train, "shard long, model binary").toArrow().sort_by("shard")
+    def average(copies: pa.Table) -> pa.Table:
+        values = np.stack(copies.sort_by("shard")["values"].to_numpy())
+        return pa.table({"block": copies["block"][:1], "values": [values.mean(axis=0)]})
+
+    trained = examples.groupBy("shard").applyInArrow(train, "shard long, block long, values array<float>")
+    averaged = trained.groupBy("block").applyInArrow(average, "block long, values array<float>").toArrow()
     start.unpersist()
-    by_parameter = zip(*(unpack(packed.as_py()) for packed in trained["model"]))
-    return QualityModel(*(sum(values) / len(values) for values in by_parameter))
+    flat = np.concatenate(averaged.sort_by("block")["values"].to_numpy())
+    parameters = np.split(flat, np.cumsum([values.size for values in model]))
+    return QualityModel(*(values.reshape(old.shape) for values, old in zip(parameters, model)))
 
 
 def _descend(model: QualityModel, shard: pa.Table, number: int, training: QualityTraining) -> QualityModel:
