@@ -12,12 +12,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwright.llm.arrays import ranges, sliced, text_bytes
 from liftwright.llm.checkpoints import checkpoint
 from liftwright.llm.joins import lookup
+from liftwright.operators.ranking import with_rank
 
 # A region is the bytes from ``origin`` on of the document ``id``; ``variant`` parts texts that share an id.
 REGION = ["id", "variant", "origin"]
@@ -25,19 +26,27 @@ POSITION = [*REGION, "offset"]
 REGION_COLUMNS = "id long, variant long, origin long"
 POSITION_COLUMNS = f"{REGION_COLUMNS}, offset long"
 
+# While suffixes are sorted, a position is one number: that of its region, followed by this many bits of offset.
+OFFSET_BITS = 20
+
 _SEEDING_BYTES = 1 << 17
 
 
 def repeated_positions(regions: DataFrame, length: int, seed_bytes: int) -> DataFrame:
     """The positions of all ``length``-byte strings in the ``text`` of regions that also start at an earlier one."""
+    regions = with_rank(regions, REGION).withColumnRenamed("rank", "region")
     lengths = prefix_lengths(length, seed_bytes)
     offsets = [longer - shorter for shorter, longer in pairwise(lengths)]
+
     ranked = _rerank(_seeds(regions, length, lengths[0], offsets), ["prefix"])
     for offset in offsets:
         if ranked.isEmpty():
             break
         ranked = _rerank(_rank_pairs(ranked, offset), ["own_rank", "next_rank"])
-    return ranked.where("is_later").select(*POSITION)
+
+    within_region = F.col("position").bitwiseAND((1 << OFFSET_BITS) - 1)
+    repeated = ranked.where("is_later").select(_region().alias("region"), within_region.alias("offset"))
+    return repeated.join(regions.drop("text").hint("merge"), "region").select(*POSITION)
 
 
 def prefix_lengths(length: int, seed_bytes: int) -> list[int]:
@@ -59,18 +68,27 @@ def _seeds(regions: DataFrame, length: int, size: int, offsets: list[int]) -> Da
             row = np.searchsorted(bounds, at, "right") - 1
             prefixes = np.ndarray(max(len(data) - size + 1, 0), f"V{size}", data, strides=(1,))[at]
             prefixes = pa.Array.from_buffers(pa.binary(size), len(at), [None, pa.py_buffer(prefixes.tobytes())])
-            columns = {"offset": at - bounds[row], "prefix": prefixes.cast(pa.binary())}
-            yield pa.record_batch({name: batch[name].take(row) for name in REGION} | columns)
+            positions = (batch["region"].to_numpy()[row] << OFFSET_BITS) + at - bounds[row]
+            yield pa.record_batch({"position": positions, "prefix": prefixes.cast(pa.binary())})
 
-    return regions.mapInArrow(seed, f"{POSITION_COLUMNS}, prefix binary")
+    return regions.select("region", "text").mapInArrow(seed, "position long, prefix binary")
 
 
 def _rank_pairs(ranked: DataFrame, offset: int) -> DataFrame:
     """Each position's rank with the rank ``offset`` bytes on, unless that one was dropped as unique."""
-    stride = Window.partitionBy(*REGION, F.col("offset") % offset).orderBy("offset")
-    next_rank = F.when(F.lead("offset").over(stride) == F.col("offset") + offset, F.lead("rank").over(stride))
-    pairs = ranked.repartition(*REGION).withColumns({"own_rank": F.col("rank"), "next_rank": next_rank})
-    return pairs.where(F.col("next_rank").isNotNull()).select(*POSITION, "own_rank", "next_rank")
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        positions = ranks = np.zeros(0, np.int64)
+        for batch in batches:
+            new_positions, new_ranks = (column.to_numpy() for column in batch.columns)
+            positions, ranks = np.append(positions[-offset:], new_positions), np.append(ranks[-offset:], new_ranks)
+            before = np.searchsorted(positions, new_positions - offset)
+            found = positions[before] == new_positions - offset
+            own = before[found]
+            yield pa.record_batch({"position": positions[own], "own_rank": ranks[own], "next_rank": new_ranks[found]})
+
+    in_text_order = ranked.select("position", "rank").repartition(_region()).sortWithinPartitions("position")
+    return in_text_order.mapInArrow(pair, "position long, own_rank long, next_rank long")
 
 
 def _rerank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
@@ -91,19 +109,19 @@ def _rerank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
             ranked = ranked.append_column("is_later", ~begins)
             at_edge = (run == 0) | (run == run[-1])
             edges = ranked.select([*keys, "rank"]).filter(begins & at_edge)
-            kept = ranked.select([*POSITION, "rank", "is_later"]).filter(at_edge | (np.bincount(run) > 1)[run])
+            kept = ranked.select(["position", "rank", "is_later"]).filter(at_edge | (np.bincount(run) > 1)[run])
             yield pa.record_batch({"edges": _as_one_row(edges), "kept": _as_one_row(kept)})
 
     edge = suffixes.select(*keys).schema.add("rank", "long").simpleString()
-    columns = f"edges array<{edge}>, kept array<struct<{POSITION_COLUMNS}, rank long, is_later boolean>>"
-    ordered = suffixes.orderBy(*keys, *POSITION).withColumn("place", F.monotonically_increasing_id())
+    columns = f"edges array<{edge}>, kept array<struct<position long, rank long, is_later boolean>>"
+    ordered = suffixes.orderBy(*keys, "position").withColumn("place", F.monotonically_increasing_id())
     batches = checkpoint(ordered.mapInArrow(rank, columns))
 
     first_rank = F.min("rank").over(Window.partitionBy(*keys)).alias("first_rank")
     united = batches.select(F.inline("edges")).select("rank", first_rank)
     continued = checkpoint(united.where(F.col("first_rank") < F.col("rank")))
-    return lookup(batches.select(F.inline("kept")), continued, "rank", spread="offset", how="left").select(
-        *POSITION,
+    return lookup(batches.select(F.inline("kept")), continued, "rank", spread="position", how="left").select(
+        "position",
         F.coalesce("first_rank", "rank").alias("rank"),
         (F.col("is_later") | F.col("first_rank").isNotNull()).alias("is_later"),
     )
@@ -111,3 +129,7 @@ def _rerank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
 
 def _as_one_row(batch: pa.RecordBatch) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(batch)], batch.to_struct_array())
+
+
+def _region() -> Column:
+    return F.shiftright("position", OFFSET_BITS)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from liftwright.llm.checkpoints import checkpoint
 from liftwright.llm.joins import attach, lookup, row_key
-from liftwright.llm.prefix_doubling import POSITION, repeated_positions
+from liftwright.llm.prefix_doubling import OFFSET_BITS, POSITION, repeated_positions
 from liftwright.llm.repeat_sieve import open_regions, sieve
 
 # A long text is cut into overlapping regions of this many positions, so that no task works on all of it.
@@ -39,6 +39,8 @@ def remove_repeats(
     """
     if length < 1 or seed_bytes < 1 or not all(0 < share <= 1 for share in anchor_shares):
         raise ValueError("Lengths must be positive, and an anchor's share lies above 0 and up to 1.")
+    if REGION_POSITIONS + 2 * length > 1 << OFFSET_BITS:
+        raise ValueError(f"Strings of {length} bytes do not fit a region.")
     texts = _distinct_documents(docs.where(F.octet_length("text") >= length))
     origin = F.explode(F.sequence(F.lit(0), F.length("text") - length, F.lit(REGION_POSITIONS)))
     regions = texts.withColumn("origin", origin).select(
