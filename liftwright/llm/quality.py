@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwright.llm.arrays import bounds_of, mix, per_text, ranges, run_sums, sliced
+from liftwright.llm.checkpoints import checkpoint
 from liftwright.llm.examples import labelled_texts
 from liftwright.llm.words import Words, hash_ranges, spaced_words
 
@@ -144,7 +145,7 @@ def _averaged_round(examples: DataFrame, model: QualityModel, number: int, train
         return pa.table({"block": copies["block"][:1], "values": [values.mean(axis=0)]})
 
     trained = examples.groupBy("shard").applyInArrow(train, "shard long, block long, values array<float>")
-    averaged = trained.groupBy("block").applyInArrow(average, "block long, values array<float>").toArrow()
+    averaged = checkpoint(trained.groupBy("block").applyInArrow(average, "block long, values array<float>")).toArrow()
     start.unpersist()
     flat = np.concatenate(averaged.sort_by("block")["values"].to_numpy())
     parameters = np.split(flat, np.cumsum([values.size for values in model]))
