@@ -7,15 +7,15 @@ of all suffixes share still spreads evenly.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftwright.llm.arrays import ranges, sliced, text_bytes
+from liftwright.llm.arrays import gathered, pack, ranges, run_starts, sliced, text_bytes, unpack
 from liftwright.llm.checkpoints import checkpoint
 from liftwright.llm.joins import lookup
 from liftwright.operators.ranking import with_rank
@@ -29,7 +29,8 @@ POSITION_COLUMNS = f"{REGION_COLUMNS}, offset long"
 # While suffixes are sorted, a position is one number: that of its region, followed by this many bits of offset.
 OFFSET_BITS = 20
 
-_SEEDING_BYTES = 1 << 17
+# How much text is seeded and how much is paired at a time, and how many bytes of ranks are packed together.
+_SEEDING_BYTES, _PAIRING_BYTES, _PACKING_BYTES = 1 << 17, 1 << 17, 16 << 20
 
 
 def repeated_positions(regions: DataFrame, length: int, seed_bytes: int) -> DataFrame:
@@ -37,15 +38,15 @@ def repeated_positions(regions: DataFrame, length: int, seed_bytes: int) -> Data
     regions = with_rank(regions, REGION).withColumnRenamed("rank", "region")
     lengths = prefix_lengths(length, seed_bytes)
     offsets = [longer - shorter for shorter, longer in pairwise(lengths)]
+    groups = 1 + (regions.agg(F.sum(F.length("text"))).first()[0] or 0) // _PAIRING_BYTES
 
     ranked = _rerank(_seeds(regions, length, lengths[0], offsets), ["prefix"])
     for offset in offsets:
         if ranked.isEmpty():
             break
-        ranked = _rerank(_rank_pairs(ranked, offset), ["own_rank", "next_rank"])
+        ranked = _rerank(_rank_pairs(ranked, offset, groups), ["own_rank", "next_rank"])
 
-    within_region = F.col("position").bitwiseAND((1 << OFFSET_BITS) - 1)
-    repeated = ranked.where("is_later").select(_region().alias("region"), within_region.alias("offset"))
+    repeated = ranked.mapInArrow(_later_positions, "region long, offset long")
     return repeated.join(regions.drop("text").hint("merge"), "region").select(*POSITION)
 
 
@@ -74,28 +75,11 @@ def _seeds(regions: DataFrame, length: int, size: int, offsets: list[int]) -> Da
     return regions.select("region", "text").mapInArrow(seed, "position long, prefix binary")
 
 
-def _rank_pairs(ranked: DataFrame, offset: int) -> DataFrame:
-    """Each position's rank with the rank ``offset`` bytes on, unless that one was dropped as unique."""
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        positions = ranks = np.zeros(0, np.int64)
-        for batch in batches:
-            new_positions, new_ranks = (column.to_numpy() for column in batch.columns)
-            positions, ranks = np.append(positions[-offset:], new_positions), np.append(ranks[-offset:], new_ranks)
-            before = np.searchsorted(positions, new_positions - offset)
-            found = positions[before] == new_positions - offset
-            own = before[found]
-            yield pa.record_batch({"position": positions[own], "own_rank": ranks[own], "next_rank": new_ranks[found]})
-
-    in_text_order = ranked.select("position", "rank").repartition(_region()).sortWithinPartitions("position")
-    return in_text_order.mapInArrow(pair, "position long, own_rank long, next_rank long")
-
-
 def _rerank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Sort suffixes by ``keys``, rank each by the place of the first of its equals, and drop unique ones.
 
     Each sorted batch is ranked alone and stored as one row. Only its first and last run can go on in another
-    batch; these ``edges`` keep their keys, by which the ranks of such runs are united afterwards.
+    batch. These ``edges`` keep their keys, which give a batch that continues a run that run's ``first_rank``.
     """
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,31 +89,65 @@ def _rerank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
             for key in keys:
                 begins[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
             run = np.cumsum(begins) - 1
-            ranked = batch.append_column("rank", batch["place"].to_numpy()[begins][run])
-            ranked = ranked.append_column("is_later", ~begins)
-            at_edge = (run == 0) | (run == run[-1])
-            edges = ranked.select([*keys, "rank"]).filter(begins & at_edge)
-            kept = ranked.select(["position", "rank", "is_later"]).filter(at_edge | (np.bincount(run) > 1)[run])
-            yield pa.record_batch({"edges": _as_one_row(edges), "kept": _as_one_row(kept)})
+            ranks, at_edge = batch["place"].to_numpy()[begins][run], (run == 0) | (run == run[-1])
+            edges = batch.select(keys).append_column("rank", ranks).filter(begins & at_edge).to_struct_array()
+            stays = at_edge | (np.bincount(run) > 1)[run]
+            yield pa.record_batch(
+                {
+                    "rank": ranks[:1],
+                    "edges": pa.ListArray.from_arrays([0, len(edges)], edges),
+                    "suffixes": [pack(batch["position"].to_numpy()[stays], ranks[stays])],
+                }
+            )
 
     edge = suffixes.select(*keys).schema.add("rank", "long").simpleString()
-    columns = f"edges array<{edge}>, kept array<struct<position long, rank long, is_later boolean>>"
     ordered = suffixes.orderBy(*keys, "position").withColumn("place", F.monotonically_increasing_id())
-    batches = checkpoint(ordered.mapInArrow(rank, columns))
+    batches = checkpoint(ordered.mapInArrow(rank, f"rank long, edges array<{edge}>, suffixes binary"))
 
     first_rank = F.min("rank").over(Window.partitionBy(*keys)).alias("first_rank")
     united = batches.select(F.inline("edges")).select("rank", first_rank)
     continued = checkpoint(united.where(F.col("first_rank") < F.col("rank")))
-    return lookup(batches.select(F.inline("kept")), continued, "rank", spread="position", how="left").select(
-        "position",
-        F.coalesce("first_rank", "rank").alias("rank"),
-        (F.col("is_later") | F.col("first_rank").isNotNull()).alias("is_later"),
-    )
+    return lookup(batches.drop("edges"), continued, "rank", spread="rank", how="left")
+
 
+def _unpacked(ranked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``position`` and ``rank`` of the suffixes in stored batches, and whether an equal one comes earlier."""
+    for stored in chain.from_iterable(batch.to_pylist() for batch in ranked):
+        positions, ranks = unpack(stored["suffixes"])
+        is_later = ~run_starts(ranks)
+        if stored["first_rank"] is not None:
+            ranks[ranks == ranks[0]], is_later[0] = stored["first_rank"], True
+        yield pa.record_batch({"position": positions, "rank": ranks, "is_later": is_later})
 
-def _as_one_row(batch: pa.RecordBatch) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(batch)], batch.to_struct_array())
 
+def _rank_pairs(ranked: DataFrame, offset: int, groups: int) -> DataFrame:
+    """Each position's rank with the rank ``offset`` bytes on, unless that one was dropped as unique.
+
+    Ranks travel back to their regions in packs, one for each of ``groups`` sets of regions.
+    """
 
-def _region() -> Column:
-    return F.shiftright("position", OFFSET_BITS)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(_unpacked(batches), _PACKING_BYTES):
+            suffixes = np.column_stack([batch["position"], batch["rank"]])
+            group = (suffixes[:, 0] >> OFFSET_BITS) % groups
+            order = np.argsort(group, kind="stable")
+            firsts = np.flatnonzero(run_starts(group[order]))
+            packs = [part.tobytes() for part in np.split(suffixes.take(order, axis=0), firsts[1:])]
+            yield pa.record_batch({"group": group[order[firsts]], "suffixes": packs})
+
+    def pair(packs: pa.Table) -> pa.Table:
+        suffixes = np.frombuffer(b"".join(packs["suffixes"].to_pylist()), np.int64).reshape(-1, 2)
+        positions, ranks = suffixes.take(np.argsort(suffixes[:, 0]), axis=0).T.copy()
+        before = np.searchsorted(positions, positions - offset)
+        found = positions[before] == positions - offset
+        own = before[found]
+        return pa.table({"position": positions[own], "own_rank": ranks[own], "next_rank": ranks[found]})
+
+    sent = ranked.mapInArrow(send, "group long, suffixes binary")
+    return sent.groupBy("group").applyInArrow(pair, "position long, own_rank long, next_rank long")
+
+
+def _later_positions(ranked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _unpacked(ranked):
+        region, offset = np.divmod(batch["position"].filter(batch["is_later"]).to_numpy(), 1 << OFFSET_BITS)
+        yield pa.record_batch({"region": region, "offset": offset})

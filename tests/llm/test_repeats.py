@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from liftwright.llm.prefix_doubling import prefix_lengths
 from liftwright.llm.repeats import REGION_POSITIONS, remove_repeats
+from liftwright.sources.storage import read_table
 from tests.llm.corpus import edited, prose, table
 from tests.support import session_settings
 
@@ -60,6 +61,11 @@ def test_odd_rows_and_texts_longer_than_a_region(spark):
     assert outcomes(remove_repeats(docs)) == Counter([*expected, expected[2]])
 
 
+def test_sorting_every_suffix_of_the_sample_gives_what_the_sieves_lead_to(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    assert outcomes(remove_repeats(docs, anchor_shares=())) == outcomes(remove_repeats(docs))
+
+
 def test_no_documents_and_impossible_settings(spark):
     assert remove_repeats(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="positive"):
