@@ -32,7 +32,8 @@ def sieve(regions: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """Runs of ``count`` positions whose strings all repeat (``is_open`` false) or are still undecided.
 
     Each task first settles the pieces it holds, so an anchor crosses the shuffle once per batch of about
-    ten megabytes, however many documents share it.
+    ten megabytes, however many documents share it. It takes its regions in a fixed order, so that a task which
+    is run again after a lost executor sends the same rows to the same places.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +41,8 @@ def sieve(regions: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
         for batch in gathered(found, _COMBINING_BYTES):
             yield from _combine(batch)
 
-    rows = regions.mapInArrow(pieces, f"{POSITION_COLUMNS}, count long, anchor long, content long, is_open boolean")
+    columns = f"{POSITION_COLUMNS}, count long, anchor long, content long, is_open boolean"
+    rows = regions.sortWithinPartitions(*REGION).mapInArrow(pieces, columns)
     in_order = Window.partitionBy("anchor").orderBy("content", *POSITION)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_copy = F.lag("content").over(in_order) == F.col("content")
