@@ -1,10 +1,10 @@
 """Purchase lines rolled up to transactions, stores and products.
 
 Every step is a plain aggregate, which Spark starts before the shuffle, so one card or one receipt
-may hold any share of the lines. Distinct counts group by the counted value first for the same reason.
+may hold any share of the lines. Distinct counts drop repeats before the shuffle for the same reason.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -59,25 +59,22 @@ def count_store_products(product_lines: DataFrame) -> DataFrame:
     )
 
 
-def subtract_repeats(totals: DataFrame, lines: DataFrame, counters: Mapping[str, str]) -> DataFrame:
-    """Turn each transaction's number of lines with a product into its number of distinct products.
+def count_different(value: Column) -> Column:
+    """An exact distinct count that needs no shuffle of its own and that a stream can keep.
 
-    ``counters`` maps the columns of ``totals`` to correct to the line counter of their window.
-    Products rarely repeat on a receipt, so next to nothing goes on from the shuffle by product, and
-    both sides of the join are already partitioned by transaction.
+    It holds a set per group, so it is for products and stores, whose number does not grow with the lines.
     """
-    repeated = count_lines(having(lines, "product_id"), "transaction_id", "product_id").where(F.col("n_lines") > 1)
-    surplus = [F.sum(F.greatest(F.col(counter) - 1, F.lit(0))).alias(f"_{name}") for name, counter in counters.items()]
-    joined = totals.join(repeated.groupBy(*TRANSACTION).agg(*surplus), list(TRANSACTION), "left")
-    corrected = {name: F.col(name) - F.coalesce(f"_{name}", F.lit(0)) for name in counters}
-    return joined.withColumns(corrected).select(*totals.columns)
+    return F.size(F.collect_set(value)).cast("long")
 
 
 def transaction_value(measure: str, only: Column | None = None) -> Column:
     """A measure's value in a transaction, optionally over just some of its lines.
 
-    Money and points are averaged. Units and counts are added up, a missing one as 0.
+    Money and points are averaged. Units are added up, a missing one as 0. ``n_products`` counts different products.
     """
+    if measure == "n_products":
+        chosen = F.lit(True) if only is None else only
+        return F.when(F.bool_or(chosen), count_different(F.when(chosen, F.col("product_id"))))
     summed = measure not in AVERAGED_MEASURES
     value = F.coalesce(F.col(measure), F.lit(0)) if summed else F.col(measure)
     if only is not None:
@@ -88,15 +85,10 @@ def transaction_value(measure: str, only: Column | None = None) -> Column:
 def transactions(purchases: DataFrame) -> DataFrame:
     """One row per client and transaction: its lines, measures and distinct products."""
     lines = having(client_lines(purchases), "transaction_id")
-    return subtract_repeats(transaction_totals(lines, F.count("product_id")), lines, {"n_products": "n_lines"})
-
-
-def transaction_totals(lines: DataFrame, n_products: Column) -> DataFrame:
-    """The rows of ``transactions``, with the given aggregate as ``n_products``."""
     return lines.groupBy(*TRANSACTION).agg(
         F.sum("n_lines").alias("n_lines"),
         *[snap_to_zero(transaction_value(name)).alias(name) for name in TRANSACTION_MEASURES],
-        n_products.alias("n_products"),
+        transaction_value("n_products").alias("n_products"),
     )
 
 

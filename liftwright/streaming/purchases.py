@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.features.catalog import FAVOURITE_COUNT, LINE_COUNT, MEASURE_FAMILIES, STORE_COUNT
@@ -12,10 +12,10 @@ from liftwright.functions.dates import RECENT_CUTOFF
 from liftwright.operators.rollups import (
     TRANSACTION,
     client_lines,
+    count_different,
     favourite_products,
-    having,
     lines_per_product,
-    transaction_totals,
+    transactions,
 )
 from liftwright.sources.batched_tables import KeyedTable
 from liftwright.sources.storage import cached, output_folder, pin_settings
@@ -30,8 +30,7 @@ def stream_transaction_rollup(
     The state has one row per transaction, with its sums and the set of its products.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/transactions"
-    lines = having(client_lines(read_stream(spark, data_dir, "purchases")), "transaction_id")
-    updates = transaction_totals(lines, _count_distinct(F.col("product_id")))
+    updates = transactions(read_stream(spark, data_dir, "purchases"))
     table = KeyedTable(spark, f"{folder}/table", updates.schema, TRANSACTION)
     run(updates, partial(apply_once, table), folder, every)
     return table.read()
@@ -56,7 +55,7 @@ def stream_client_activity(
     for window, counter in WINDOW_LINES.items():
         active, visited = F.sum(counter) > 0, F.when(F.col(counter) > 0, F.col("store_id"))
         counts.append(F.when(active, F.sum(counter)).alias(window + LINE_COUNT))
-        counts.append(F.when(active, _count_distinct(visited)).alias(window + STORE_COUNT))
+        counts.append(F.when(active, count_different(visited)).alias(window + STORE_COUNT))
     updates = lines.groupBy("client_id").agg(*counts)
 
     table = KeyedTable(spark, f"{folder}/table", updates.schema, ["client_id"])
@@ -114,8 +113,3 @@ def stream_basket_value(
 
     run(updates, revise, folder, every)
     return table.read()
-
-
-def _count_distinct(value: Column) -> Column:
-    """A distinct count that a stream can keep. Its set grows with the chain's stores or products, not with lines."""
-    return F.size(F.collect_set(value)).cast("long")

@@ -51,11 +51,11 @@ def largest_share(result: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_the_feature_table_reads_the_lines_at_most_three_times_and_joins_only_aggregates(spark, sample_dir, plan_of):
+def test_the_feature_table_reads_the_lines_at_most_twice_and_joins_only_aggregates(spark, sample_dir, plan_of):
     plan = plan_of(features.feature_table_full(spark, sample_dir))
-    assert len(re.findall(r"FileScan parquet \[[^\]]*transaction_datetime", plan)) <= 3
-    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 10
-    assert plan.count("SortMergeJoin") <= 4
+    assert len(re.findall(r"FileScan parquet \[[^\]]*transaction_datetime", plan)) <= 2
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 8
+    assert plan.count("SortMergeJoin") <= 3
 
 
 def test_one_family_reads_only_its_own_columns(spark, sample_dir, plan_of):
