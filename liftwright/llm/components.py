@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwright.llm.arrays import gathered
-from liftwright.llm.joins import lookup
+from liftwright.llm.joins import lookup, measured_bytes
 from liftwright.llm.checkpoints import checkpoint
 
 _UNION_FIND_BYTES = 16 << 20
@@ -26,10 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one number, string or binary type. Direction and repeats do not matter, and
     a link with a null end is ignored. A node that is the smallest of its component gets no row.
     """
-    stars = _collapse(links.toDF("node", "component").dropna())
-    while not (inner := checkpoint(_inner_nodes(stars))).isEmpty():
-        stars = _collapse(_move_up(stars, inner))
-    return checkpoint(stars.distinct())
+    links = checkpoint(links.toDF("node", "component").dropna())
+    # The more links a task holds, the more it collapses; so tasks are filled as far as all cores stay busy.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, measured_bytes(links) // _UNION_FIND_BYTES)
+    stars = _collapse(links.coalesce(tasks))
+    while not (inner := checkpoint(_inner_nodes(stars).coalesce(tasks))).isEmpty():
+        stars = _collapse(_move_up(stars, inner).coalesce(tasks))
+    return checkpoint(stars.distinct().coalesce(tasks))
 
 
 def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

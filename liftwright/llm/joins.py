@@ -38,8 +38,12 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a stored table against the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (stored.agg(F.sum(_size(F.struct("*"), stored.schema))).first()[0] or 0) <= limit
+    return measured_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def measured_bytes(stored: DataFrame) -> int:
+    """The size of a stored table's rows in memory."""
+    return stored.agg(F.sum(_size(F.struct("*"), stored.schema))).first()[0] or 0
 
 
 def lookup(rows: DataFrame, stored: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
