@@ -1,4 +1,4 @@
-"""Small made-up corpora and plain reference helpers for the corpus operators."""
+"""Small made-up corpora and brute-force helpers for the corpus operators."""
 
 import random
 from collections import Counter
