@@ -76,7 +76,15 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into smaller ones by the size of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], size))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks and would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -96,7 +104,9 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: DataType | s
     """A column computed from ``text`` by a function that takes a slice of texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        result = pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        release_memory()
+        return result
 
     return F.arrow_udf(apply, result_type)(F.col("text").cast("string"))
 

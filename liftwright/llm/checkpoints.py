@@ -7,11 +7,14 @@ from liftwright.sources.storage import materialize
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's default lets a batch of texts grow to 64 MB, of which both the JVM and the worker hold several copies.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a table into the shared folder, and let Spark release the shuffles that led to it.
 
     Nothing reads those again, so a job needs the disk of its largest step and not of all its steps together.
     """
-    with default_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(frame.sparkSession, _RELEASE_SHUFFLES | SMALL_BATCHES):
         return materialize(frame.select("*"))

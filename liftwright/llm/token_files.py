@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.llm.arrays import SLICE_BYTES, bounds_of, gathered, sliced
+from liftwright.llm.checkpoints import SMALL_BATCHES
 from liftwright.llm.grammar import Grammar
 from liftwright.llm.tokenizing import Encoder
+from liftwright.session import default_settings
 from liftwright.sources.storage import small_frame
 
 _SHARDS = "part int, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, grammar binary"
@@ -60,7 +62,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = texts.withColumn("tie", F.xxhash64("text")).orderBy(F.asc_nulls_last("doc_id"), "tie")
     shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(compress, _SHARDS)
-    shards.write.options(**_LARGE_ROWS).parquet(f"{folder}/shards")
+    with default_settings(spark, SMALL_BATCHES):
+        shards.write.options(**_LARGE_ROWS).parquet(f"{folder}/shards")
 
     parts = sorted(spark.read.schema(_SHARDS).parquet(f"{folder}/shards").groupBy("part").sum("n_tokens").collect())
     starts = accumulate((n_tokens for _, n_tokens in parts), initial=0)
