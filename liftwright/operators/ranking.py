@@ -71,6 +71,20 @@ def rows_covering(
     )
 
 
+def with_running_totals(frame: DataFrame, order: Order, counts: Sequence[str]) -> DataFrame:
+    """Add ``running_<name>`` for each of the non-null ``counts``: its sum up to and including the row."""
+    rows = _sorted_ranges(frame, order, ())
+    parts = rows.groupBy("_range").agg(*[F.sum(name).alias(f"_before_{name}") for name in counts])
+    placed, before = [], [0] * len(counts)
+    for place, *sums in sorted(parts.collect()):
+        placed.append((place, *before))
+        before = [earlier + own for earlier, own in zip(before, sums)]
+    offsets = small_frame(frame.sparkSession, placed, parts.schema)
+    so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    totals = [(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in counts]
+    return rows.join(F.broadcast(offsets), "_range").select(*frame.columns, *totals)
+
+
 def first_rows(frame: DataFrame, leading: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``position`` from 1, whatever the stored order.
 

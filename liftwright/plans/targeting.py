@@ -9,6 +9,7 @@ from liftwright.features.table import filled
 from liftwright.functions.dates import RECENT_CUTOFF, is_recent
 from liftwright.functions.numeric import finite
 from liftwright.operators.arms import response_per_arm
+from liftwright.operators.qini import qini_points
 from liftwright.operators.ranking import with_rank
 from liftwright.operators.uplift import (
     CONTACT_RATE,
@@ -67,10 +68,19 @@ def uplift_by_feature(
 
 def approx_uplift_at_k(spark: SparkSession, data_dir: str, *, rate: float = CONTACT_RATE) -> DataFrame:
     """Estimate uplift among the clients with the largest single receipt, without ranking them."""
+    return uplift_above_cutoffs(_with_largest_receipt(spark, data_dir), "score", rate)
+
+
+def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the extra buyers won by targeting the largest single receipts, and the area gained over chance."""
+    return qini_points(_with_largest_receipt(spark, data_dir), "score")
+
+
+def _with_largest_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled clients with their largest finite receipt total as ``score``; 0 without any."""
     purchases = read_table(spark, data_dir, "purchases")
     largest = purchases.groupBy("client_id").agg(F.max(finite(F.col("purchase_sum"))).alias("score"))
-    scored = read_table(spark, data_dir, "uplift_train").join(largest, "client_id", "left").fillna({"score": 0.0})
-    return uplift_above_cutoffs(scored, "score", rate)
+    return read_table(spark, data_dir, "uplift_train").join(largest, "client_id", "left").fillna({"score": 0.0})
 
 
 def _with_recent_activity(spark: SparkSession, data_dir: str, table: str, cutoff: datetime) -> DataFrame:

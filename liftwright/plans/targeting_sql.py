@@ -51,6 +51,31 @@ UPLIFT_BY_RATE = f"WITH ranked AS {_RANKED_ARMS} " + " UNION ALL ".join(
     for percent in range(5, 101, 5)
 )
 
+QINI_CURVE = """
+WITH largest AS (
+    SELECT client_id, max(purchase_sum) AS total FROM purchases WHERE isfinite(purchase_sum) GROUP BY client_id
+), reached AS (
+    SELECT DISTINCT coalesce(total, 0) + 0e0 AS score,
+           count(*) FILTER (treatment_flg = 1) OVER above AS n_treated,
+           count(*) FILTER (treatment_flg = 0) OVER above AS n_control,
+           count(*) FILTER (treatment_flg = 1 AND target = 1) OVER above AS treated_buyers,
+           count(*) FILTER (treatment_flg = 0 AND target = 1) OVER above AS control_buyers,
+           count(*) OVER above / count(*) OVER () AS share
+    FROM uplift_train LEFT JOIN largest USING (client_id)
+    WHERE treatment_flg IN (0, 1)
+    WINDOW above AS (ORDER BY coalesce(total, 0) DESC)
+), points AS (
+    SELECT *, treated_buyers - coalesce(control_buyers * n_treated / nullif(n_control, 0), 0) AS gain FROM reached
+), strips AS (
+    SELECT *, (share - lag(share, 1, 0) OVER along) * (gain + lag(gain, 1, 0) OVER along) / 2 AS strip
+    FROM points WINDOW along AS (ORDER BY share)
+), measured AS (
+    SELECT *, sum(strip) OVER () - arg_max(gain, share) OVER () / 2 AS area FROM strips
+)
+SELECT * EXCLUDE (gain, strip, area), if(abs(gain) < 1e-9, 0, gain) AS qini, if(abs(area) < 1e-9, 0, area) AS qini_area
+FROM measured
+"""
+
 UPLIFT_BY_FEATURE = f"""
 WITH long AS (
     UNPIVOT ({TRAINING_MATRIX}) ON COLUMNS(* EXCLUDE (client_id, treatment_flg, target)) INTO NAME feature VALUE v

@@ -67,7 +67,7 @@ def outcomes(request, spark):
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(JOBS) == 55
+    assert len(JOBS) == 56
 
 
 @pytest.mark.parametrize("job", JOBS)
