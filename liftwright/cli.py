@@ -16,6 +16,7 @@ from liftwright.models.boosting import Boosting
 from liftwright.plans import (
     campaign,
     compaction,
+    experiment,
     exploration,
     features,
     inspection,
@@ -34,6 +35,7 @@ from liftwright.streaming import purchases as purchase_streams
 
 _JOB_MODULES = (
     campaign,
+    experiment,
     loading,
     inspection,
     compaction,
@@ -138,7 +140,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         required = parameter.name == "output_dir" or (parameter.default is parameter.empty and not extra)
         command.add_argument(_flag(parameter.name), type=parse, help=about, required=required, **extra)
     if parameter.name == "features":
-        command.add_argument("--features-from", help="take the features from a list that a selection job stored")
+        command.add_argument("--features-from", help="a stored list: a .txt file, kept features or a feature order")
 
 
 def _flag(name: str) -> str:

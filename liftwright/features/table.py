@@ -30,18 +30,34 @@ def client_features(
 
 def join_blocks(cardholders: DataFrame, blocks: Iterable[DataFrame], names: Sequence[str]) -> DataFrame:
     """The named features of each cardholder, from the card data and per-client blocks of shopping features."""
-    unknown = [name for name in names if name not in ALL_FEATURES]
-    if unknown:
-        raise ValueError(f"Unknown features: {', '.join(unknown)}.")
+    require_features(names)
     table = card_features(cardholders)
     for block in blocks:
         table = table.join(block, "client_id", "left")
     return table.select("client_id", *names)
 
 
+def require_features(names: Sequence[str]) -> None:
+    """Stop unless every name is that of a feature and is given once."""
+    if unknown := [name for name in names if name not in ALL_FEATURES]:
+        raise ValueError(f"Unknown features: {', '.join(unknown)}.")
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"Repeated features: {', '.join(repeated)}.")
+
+
 def read_feature_list(spark: SparkSession, path: str) -> list[str]:
-    """The names that a feature selection stored, sorted so that the feature order is repeatable."""
-    return sorted(row["feature"] for row in spark.read.parquet(path).collect())
+    """The names in a stored feature list.
+
+    A ``.txt`` file, with names between commas or white space, and the feature order of saved models keep their
+    order. The table that a feature selection stored has none, and is sorted so that models are repeatable.
+    """
+    if path.endswith(".txt"):
+        files = spark.read.text(path, wholetext=True).collect()
+        return [name for (text,) in files for name in text.replace(",", " ").split()]
+    stored = spark.read.parquet(path)
+    if "features" in stored.columns:
+        return stored.first()["features"]
+    return sorted(row["feature"] for row in stored.collect())
 
 
 def filled(name: str) -> Column:

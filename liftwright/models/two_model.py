@@ -19,7 +19,7 @@ from liftwright.features.table import feature_vector
 from liftwright.operators.arms import ARM_FLAGS, in_arm
 from liftwright.operators.uplift import CONTACT_RATE, uplift_at_rates
 from liftwright.session import side_by_side
-from liftwright.sources.storage import materialize, small_frame, staged, store
+from liftwright.sources.storage import exists, materialize, small_frame, staged, store
 
 SCORE_COLUMNS = ("p_treated", "p_control", "uplift")
 
@@ -107,7 +107,18 @@ def load_models(spark: SparkSession, folder: str, stamp: str) -> UpliftModel:
     """Restore a scorer from what ``save_models`` wrote, whichever MLlib classifier it holds."""
     loads = {arm: partial(PipelineModel.load, _model_path(folder, arm, stamp)) for arm in ARM_FLAGS}
     arms = {arm: loaded.stages[0] for arm, loaded in side_by_side(spark, loads).items()}
-    return UpliftModel(arms, spark.read.parquet(_order_path(folder, stamp)).first()["features"])
+    return UpliftModel(arms, saved_feature_order(spark, folder, stamp))
+
+
+def saved_feature_order(spark: SparkSession, folder: str, stamp: str) -> list[str]:
+    """The features that saved models read, in the order of their vector."""
+    return spark.read.parquet(_order_path(folder, stamp)).first()["features"]
+
+
+def has_models(spark: SparkSession, folder: str, stamp: str) -> bool:
+    """Whether all that ``save_models`` writes is there."""
+    paths = [_order_path(folder, stamp), *(_model_path(folder, arm, stamp) for arm in ARM_FLAGS)]
+    return all(exists(spark, path) for path in paths)
 
 
 def _model_path(folder: str, arm: str, stamp: str) -> str:

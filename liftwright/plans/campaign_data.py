@@ -1,6 +1,7 @@
 """The tables that the modelling jobs share."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +14,7 @@ from liftwright.functions.dates import RECENT_CUTOFF
 from liftwright.operators.arms import LABEL_COLUMNS, with_fold
 from liftwright.operators.integrity import require_cardholders
 from liftwright.session import side_by_side
-from liftwright.sources.storage import materialize, read_tables
+from liftwright.sources.storage import cached, materialize, read_tables
 
 # Names the outputs of a job that is given no run time.
 DEFAULT_RUN_TIME = datetime(2019, 3, 26, 9, 41)
@@ -65,3 +66,10 @@ class CampaignData:
         """Start from the Parquet inputs; ``uplift_test`` is read only if the ``audience`` is needed."""
         tables = ["cardholders", "purchases", "uplift_train", *(["uplift_test"] if audience else [])]
         return cls(read_tables(spark, data_dir, *tables), names, cutoff, folds)
+
+    @classmethod
+    def from_csv(cls, inputs: Mapping[str, DataFrame], names: Sequence[str], cutoff: datetime) -> "CampaignData":
+        """Start from CSV inputs, with folds. They are cached meanwhile, since each grain would parse them again."""
+        with ExitStack() as caches:
+            typed = {name: caches.enter_context(cached(table)) for name, table in inputs.items()}
+            return cls(typed, names, cutoff, folds=True)

@@ -157,19 +157,19 @@ def test_the_learn_loss_falls_with_more_trees(spark, campaign_dir):
 
 
 def test_a_stopped_sweep_computes_only_what_is_missing(spark, campaign_dir, report, tmp_path, monkeypatch):
-    validate, fitted, failing = holdout.validate, [], {2}
+    fit, fitted, failing = holdout.fit_learn_fold, [], {2}
 
     def watched(folds, names, settings):
         if settings.max_depth in failing:
             raise RuntimeError("stopped")
         fitted.append((settings.max_depth, settings.learning_rate))
-        return validate(folds, names, settings)
+        return fit(folds, names, settings)
 
     def sweep(data_dir, grid):
         fitted.clear()
         return validation.parameter_sweep(spark, data_dir, output_dir=str(tmp_path / "out"), settings=SHORT, grid=grid)
 
-    monkeypatch.setattr(holdout, "validate", watched)
+    monkeypatch.setattr(holdout, "fit_learn_fold", watched)
     grid = {"max_depth": (4, 2), "learning_rate": (0.03, 0.5)}
     with pytest.raises(RuntimeError, match="stopped"):
         sweep(campaign_dir, grid)
