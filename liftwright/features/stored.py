@@ -1,8 +1,8 @@
-"""A stored feature table that follows the delivered purchase files."""
+"""Stored feature tables that follow the delivered files."""
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from liftwright.operators.rollups import client_lines
 from liftwright.session import side_by_side
 from liftwright.sources.batched_tables import BatchLog, KeyedTable
 from liftwright.sources.feeds import check_purchases
+from liftwright.sources.register import CardholderRegister
 from liftwright.sources.schemas import DELIVERED_PURCHASES, REJECTED_LINES
 from liftwright.sources.storage import pin_settings
 
@@ -54,29 +55,49 @@ class StoredFeatures:
         self._catch_up()
 
     def apply(self, feed: DataFrame) -> None:
-        """Apply lines of a purchase feed as one batch, skipping those whose ``line_id`` was applied before."""
+        """Apply lines of a purchase feed as one batch. A ``line_id`` counts once, however often it is delivered."""
         self._catch_up()
-        first, last = feed.agg(F.min("line_id"), F.max("line_id")).first()
-        applied = self._delivered.read().where(F.col("line_id").between(first, last))
-        with check_purchases(feed.join(applied, "line_id", "left_anti")).cached() as lines:
-            self.quarantine.upsert(lines.rejected())
-            if not lines.good().isEmpty():
-                self._delivered.append(lines.good(), self._features.next_batch())
+        self._take_in(feed, self.next_batch())
         self._catch_up()
 
     def read(self) -> DataFrame:
         """The current features, one row per cardholder."""
         return self._features.read()
 
+    def next_batch(self) -> int:
+        """The number of batches applied. Batch 0 holds every client as before any delivery."""
+        return self._features.next_batch()
+
+    def changed_in(self, batch: int) -> DataFrame:
+        """The rows that an applied batch wrote."""
+        return self._features.changed_in(batch)
+
+    def _take_in(self, feed: DataFrame, batch: int) -> None:
+        first, last = feed.agg(F.min("line_id"), F.max("line_id")).first()
+        applied = self._delivered.read().where(F.col("line_id").between(first, last))
+        with check_purchases(feed.join(applied, "line_id", "left_anti").dropDuplicates(["line_id"])).cached() as lines:
+            self.quarantine.upsert(lines.rejected())
+            if not lines.good().isEmpty():
+                self._delivered.append(lines.good(), batch)
+
     def _catch_up(self) -> None:
-        batch = self._features.next_batch()
-        if batch not in self._delivered.batches():
-            return
-        lines = self._delivered.read([batch])
-        self._add_sums(self._sums_of(lines), batch)
-        changed = self._cardholders.join(lines.select("client_id").distinct(), "client_id", "left_semi")
-        sums = [probably_in(log.read(), lines, "client_id") for log in self._sums.values()]
-        self._features.upsert(self._summarise(changed, *sums), batch)
+        batch = self.next_batch()
+        changes = self._card_changes(batch)
+        if batch in self._delivered.batches():
+            lines = self._delivered.read([batch])
+            self._add_sums(self._sums_of(lines), batch)
+            changes.append(lines)
+        if changes:
+            touched = reduce(DataFrame.union, [rows.select("client_id") for rows in changes])
+            changed = self._current_cards(touched).join(touched.distinct(), "client_id", "left_semi")
+            sums = [probably_in(log.read(), touched, "client_id") for log in self._sums.values()]
+            self._features.upsert(self._summarise(changed, *sums), batch)
+
+    def _card_changes(self, batch: int) -> list[DataFrame]:
+        return []
+
+    def _current_cards(self, touched: DataFrame) -> DataFrame:
+        return self._cardholders
 
     def _sums_of(self, purchases: DataFrame) -> dict[str, DataFrame]:
         lines = client_lines(purchases, self._cutoff)
@@ -87,3 +108,36 @@ class StoredFeatures:
 
     def _summarise(self, cardholders: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
         return join_blocks(cardholders, blocks_from_sums(baskets, products, set(self._names)), self._names)
+
+
+class RegisterFeatures(StoredFeatures):
+    """Stored features together with the ``register`` of their cardholders, which deliveries change too.
+
+    Sums are kept for every buyer, registered or not, so the earlier purchases of a new card count. The two
+    feeds' parts of a batch are stored under one number. If a run stops between them, the next one finishes
+    the batch with the part that is there, and takes the other when it is offered again.
+    """
+
+    def __init__(
+        self,
+        cardholders: DataFrame,
+        purchases: DataFrame,
+        folder: str,
+        names: Sequence[str] = KEPT_FEATURES,
+        cutoff: datetime = RECENT_CUTOFF,
+    ):
+        self.register = CardholderRegister(cardholders, f"{folder}/register")
+        super().__init__(cardholders, purchases, f"{folder}/feature_table", names, cutoff)
+
+    def apply_both(self, cardholder_feed: DataFrame, purchase_feed: DataFrame) -> None:
+        """Apply lines of both feeds as one batch, so that a client who is in both is summarised once."""
+        self._catch_up()
+        batch, feeds = self.next_batch(), {self.register.merge: cardholder_feed, self._take_in: purchase_feed}
+        side_by_side(self._spark, {take_in: partial(take_in, feed, batch) for take_in, feed in feeds.items()})
+        self._catch_up()
+
+    def _card_changes(self, batch: int) -> list[DataFrame]:
+        return [self.register.changed_in(batch)] if batch < self.register.next_batch() else []
+
+    def _current_cards(self, touched: DataFrame) -> DataFrame:
+        return self.register.read(touched_by=touched)

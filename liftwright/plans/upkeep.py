@@ -1,15 +1,25 @@
 """Jobs that keep stored tables current as daily files arrive. Rerun them on the same folder to go on."""
 
 from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwright.features.stored import StoredFeatures
-from liftwright.functions.dates import RECENT_CUTOFF
+from liftwright.features.catalog import KEPT_FEATURES, LINE_COUNT
+from liftwright.features.stored import RegisterFeatures, StoredFeatures
+from liftwright.functions.dates import RECENT_CUTOFF, run_stamp
+from liftwright.models.boosting import SCORING, Boosting, fit_boosted
+from liftwright.models.stored import StoredScores
+from liftwright.models.two_model import has_models, load_models, save_models, saved_feature_order
+from liftwright.operators.arms import LABEL_COLUMNS
+from liftwright.operators.integrity import require_cardholders
 from liftwright.operators.ranking import with_rank
+from liftwright.plans.campaign_data import DEFAULT_RUN_TIME
 from liftwright.sources.register import CardholderRegister
-from liftwright.sources.storage import output_folder, read_table
+from liftwright.sources.storage import materialize, output_folder, pin_settings, read_table, read_tables
+
+_REPORTED_FEATURES = ("age", LINE_COUNT)
 
 
 def cardholder_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -36,10 +46,60 @@ def feature_table_refresh(
     folder = f"{output_folder(spark, output_dir, 'features')}/feature_table"
     cardholders, purchases = read_table(spark, data_dir, "cardholders"), read_table(spark, data_dir, "purchases")
     table = StoredFeatures(cardholders, purchases, folder, cutoff=cutoff)
-    feed = read_table(spark, data_dir, "purchase_feed")
+    for files in _in_batches(read_table(spark, data_dir, "purchase_feed"), batches):
+        table.apply(files)
+    return table.read()
+
+
+def daily_rescore(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    stamp: str = run_stamp(DEFAULT_RUN_TIME),
+    cutoff: datetime = RECENT_CUTOFF,
+    settings: Boosting = SCORING,
+    batches: int = 2,
+) -> DataFrame:
+    """Take in both feeds, and bring the stored register, features and scores up to date, new cards included.
+
+    Scores come from the models saved under ``stamp`` in ``model_dir``. Without one, the first run on a folder
+    fits and saves a pair on the tables as they were before any delivery. No delivery causes a refit.
+
+    Returns every registered client's ``status``, age, line count and ``uplift``, its ``uplift_before`` any
+    delivery, and whether its features have ``changed`` since. ``batches`` is that of ``feature_table_refresh``.
+    """
+    folder = f"{output_folder(spark, output_dir, 'daily')}/daily_scores"
+    cardholders, purchases = read_table(spark, data_dir, "cardholders"), read_table(spark, data_dir, "purchases")
+    pin_settings(spark, folder, model_dir=model_dir, stamp=stamp, settings=settings)
+    labels = None
+    if model_dir is None and not has_models(spark, folder, stamp):
+        labels = read_table(spark, data_dir, "uplift_train").select(*LABEL_COLUMNS)
+        require_cardholders(labels, cardholders, "uplift_train")
+
+    scored_on = saved_feature_order(spark, model_dir, stamp) if model_dir else KEPT_FEATURES
+    names = list(dict.fromkeys([*scored_on, *_REPORTED_FEATURES]))
+    table = RegisterFeatures(cardholders, purchases, folder, names, cutoff)
+    if labels is not None:
+        labelled = materialize(labels.join(table.changed_in(0), "client_id"))
+        save_models(spark, fit_boosted(labelled, scored_on, settings), folder, stamp)
+
+    scores = StoredScores(table, load_models(spark, model_dir or folder, stamp), f"{folder}/scores")
+    feeds = read_tables(spark, data_dir, "cardholder_feed", "purchase_feed")
+    no_files = feeds["purchase_feed"].limit(0)
+    for delivery in zip_longest(*[_in_batches(feed, batches) for feed in feeds.values()], fillvalue=no_files):
+        table.apply_both(*delivery)
+        scores.catch_up()
+    clients = table.register.read().select("client_id", "status").join(scores.against_baseline(), "client_id")
+    return clients.select("client_id", "status", *_REPORTED_FEATURES, "changed", "uplift_before", "uplift")
+
+
+def _in_batches(feed: DataFrame, batches: int) -> list[DataFrame]:
+    """A feed's whole files in name order, in at most ``batches`` parts with about as many files each."""
+    if batches < 1:
+        raise ValueError(f"Files cannot be applied in {batches} batches.")
     files = with_rank(feed.select("file_name").distinct(), ["file_name"])
     step_of_file = F.floor((F.col("rank") - 1) * batches / F.col("group_size"))
     steps = files.groupBy(step_of_file).agg(F.min("file_name"), F.max("file_name")).collect()
-    for _, first, last in sorted(steps):
-        table.apply(feed.where(F.col("file_name").between(first, last)))
-    return table.read()
+    return [feed.where(F.col("file_name").between(first, last)) for _, first, last in sorted(steps)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from liftwright.sources.batched_tables import KeyedTable
 from liftwright.sources.feeds import check_cardholders
 from liftwright.sources.schemas import REJECTED_LINES
+from liftwright.sources.storage import materialize
 
 
 class CardholderRegister:
@@ -22,16 +23,32 @@ class CardholderRegister:
         self._clients = KeyedTable(spark, f"{folder}/clients", initial.schema, ["client_id"])
         self._clients.upsert(initial, batch=0)
 
-    def merge(self, feed: DataFrame) -> None:
-        """Let each client's last good line replace or add the client, and quarantine the bad lines."""
-        stored = self._clients.read().select("client_id", F.col("line_id").alias("stored_line"), "status")
+    def merge(self, feed: DataFrame, batch: int | None = None) -> None:
+        """Let each client's last good line replace or add the client, and quarantine the bad lines.
+
+        The changes, if there are any, are stored under the number ``batch``, or else under the next one.
+        """
         is_newer = F.col("stored_line").isNull() | (F.col("line_id") > F.col("stored_line"))
         status = F.when(F.col("status").isin("kept", "updated"), "updated").otherwise("inserted")
-        with check_cardholders(feed).cached() as lines:
+        with check_cardholders(feed.dropDuplicates(["line_id"])).cached() as lines:
             self.quarantine.upsert(lines.rejected())
-            changes = lines.latest().join(stored, "client_id", "left").where(is_newer)
-            self._clients.upsert(changes.withColumn("status", status))
-
-    def read(self) -> DataFrame:
-        """The register, with ``status`` telling ``kept``, ``updated`` and ``inserted`` clients apart."""
-        return self._clients.read().drop("line_id")
+            named = self._clients.read(touched_by=lines.good())
+            stored = named.select("client_id", F.col("line_id").alias("stored_line"), "status")
+            changes = materialize(lines.latest().join(stored, "client_id", "left").where(is_newer))
+        if not changes.isEmpty():
+            self._clients.upsert(changes.withColumn("status", status), batch)
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The register, with ``status`` telling ``kept``, ``updated`` and ``inserted`` clients apart.
+
+        ``touched_by`` narrows it as in ``KeyedTable.read``.
+        """
+        return self._clients.read(touched_by).drop("line_id")
+
+    def next_batch(self) -> int:
+        """The number after that of the last batch that changed a client."""
+        return self._clients.next_batch()
+
+    def changed_in(self, batch: int) -> DataFrame:
+        """The clients that a stored batch replaced or added."""
+        return self._clients.changed_in(batch).drop("line_id")
