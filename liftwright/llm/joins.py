@@ -54,9 +54,9 @@ def lookup(rows: DataFrame, stored: DataFrame, key: str, spread: str, how: str =
     """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)
-    salted = _salted(rows, spread)
-    asked = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
-    return _join_salted(salted, asked.join(stored.hint("merge"), key), key, how)
+    salted, salt = _salted(rows, spread)
+    asked = salted.groupBy(key).agg(F.collect_set(salt).alias(salt))
+    return _join_salted(salted, asked.join(stored.hint("merge"), key), key, salt, how)
 
 
 def with_totals(rows: DataFrame, key: str, spread: str, *totals: Column, having: Column | None = None) -> DataFrame:
@@ -64,18 +64,19 @@ def with_totals(rows: DataFrame, key: str, spread: str, *totals: Column, having:
 
     With ``having``, only the rows of keys whose aggregates meet it are returned.
     """
-    salted = _salted(rows, spread)
-    groups = salted.groupBy(key).agg(*totals, F.collect_set("_salt").alias("_salt"))
-    return _join_salted(salted, groups if having is None else groups.where(having), key, "inner")
+    salted, salt = _salted(rows, spread)
+    groups = salted.groupBy(key).agg(*totals, F.collect_set(salt).alias(salt))
+    return _join_salted(salted, groups if having is None else groups.where(having), key, salt, "inner")
 
 
-def _salted(rows: DataFrame, spread: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("short"))
+def _salted(rows: DataFrame, spread: str) -> tuple[DataFrame, str]:
+    salt = spare_name(rows, "_salt")
+    return rows.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("short")), salt
 
 
-def _join_salted(salted: DataFrame, answers: DataFrame, key: str, how: str) -> DataFrame:
-    copies = answers.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+def _join_salted(salted: DataFrame, answers: DataFrame, key: str, salt: str, how: str) -> DataFrame:
+    copies = answers.withColumn(salt, F.explode(salt))
+    return salted.join(copies.hint("merge"), [key, salt], how).drop(salt)
 
 
 def _size(value: Column, kind: DataType) -> Column:
