@@ -10,9 +10,11 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftwright.llm.checkpoints import checkpoint
 from liftwright.llm.components import connected_components
 from liftwright.llm.joins import lookup, with_totals
-from liftwright.llm.checkpoints import checkpoint
+
+_VERDICTS, _WRONG_VERDICT = ("allow", "block"), "A rule's verdict is allow or block."
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -36,7 +38,7 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[Rule] | DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Judge each row of ``page_id``, ``url`` and ``html``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``url`` and ``alias_class``, the smallest
@@ -45,6 +47,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
 
     The longest fitting rule decides, and allow wins among equally long ones. A page that no rule fits is
     blocked if a rule blocks one of its aliases and none explicitly allows one; otherwise it is allowed.
+    ``rules`` is a short list, or a table of any size with the fields of ``Rule``. In a table, a null path
+    stands for ``/`` and a rule without a host fits nothing.
 
     A null URL or one without ``://`` has an empty host and path, no aliases, and is allowed. Null HTML has no
     links. Each input row gives one row, whatever its ``page_id``, and other input columns are ignored.
@@ -55,9 +59,11 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
     links = checkpoint(links)
     components = connected_components(links.select(address(F.col("url")), address(F.col("target"))))
 
-    url, rule = F.col("url"), best_rule(F.col("url"), rules)
-    ruled = checkpoint(pages.select("page_id", "url", address(url).alias("node"), rule.alias("rule")))
-    linked = links.select(F.explode(F.array("url", "target")).alias("url")).select(address(url), rule)
+    url = F.col("url")
+    ruled = with_best_rule(pages.select("page_id", "url"), rules, spread="page_id")
+    ruled = checkpoint(ruled.withColumn("node", address(url)))
+    ends = links.select(F.explode(F.array("url", "target")).alias("url"), F.xxhash64("url", "target").alias("link"))
+    linked = with_best_rule(ends, rules, spread="link").select(address(url), "rule")
     mentions = ruled.select("node", "rule").union(linked).where(F.col("node").isNotNull())
     # "allow" sorts before "block", so the least verdict gives an explicit allow precedence.
     nodes = mentions.groupBy("node").agg(F.min("rule.verdict").alias("verdict")).join(components, "node", "left")
@@ -75,12 +81,49 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
     )
 
 
-def best_rule(url: Column, rules: Sequence[Rule]) -> Column:
-    """The longest rule that fits a URL, or null. Rules become part of the plan, which suits some thousands."""
-    if any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError("A rule's verdict is allow or block.")
+def with_best_rule(rows: DataFrame, rules: Sequence[Rule] | DataFrame, spread: str) -> DataFrame:
+    """Add the longest ``rule`` that fits each ``url``, or null. The ``spread`` column parts a frequent URL's rows."""
+    if not isinstance(rules, DataFrame):
+        return rows.withColumn("rule", _best_listed_rule(F.col("url"), rules))
+    return lookup(rows, checkpoint(_best_stored_rules(rows.select("url").distinct(), rules)), "url", spread, "left")
+
+
+def _best_stored_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` of each distinct URL that any fits, by equi-joins.
+
+    A URL asks each of its host's suffixes which path lengths have rules, and then for its own prefixes of those
+    lengths. Its cost therefore does not depend on how many rules its host has.
+    """
+    if not rules.where(F.col("verdict").isNull() | ~F.col("verdict").isin(*_VERDICTS)).isEmpty():
+        raise ValueError(_WRONG_VERDICT)
+    path = F.coalesce("path", F.lit("/")).alias("path")
+    place = F.struct(F.translate("host", _UPPER, _UPPER.lower()).alias("host"), path).alias("place")
+    verdicts = checkpoint(rules.where(F.col("host") != "").groupBy(place).agg(F.min("verdict").alias("verdict")))
+    lengths = checkpoint(verdicts.groupBy("place.host").agg(F.collect_set(F.length("place.path")).alias("lengths")))
+
+    def labels(host: Column) -> Column:
+        return F.regexp_count(host, F.lit(r"\.")) + 1
+
+    deepest = lengths.agg(F.max(labels(F.col("host")))).first()[0] or 1
+    parsed = urls.withColumns({"host": _host(F.col("url")), "path": _part(F.col("url"), 2)})
+    depths = F.explode(F.sequence(F.lit(1), F.least(labels(F.col("host")), F.lit(deepest))))
+    suffixes = parsed.withColumn("depth", depths).withColumn("host", F.expr("substring_index(host, '.', -depth)"))
+    asked = lookup(suffixes, lengths, "host", spread="url").withColumn("length", F.explode("lengths"))
+    prefixes = asked.where(F.col("length") <= F.length("path")).select(
+        "url", F.struct("host", F.left("path", "length").alias("path")).alias("place")
+    )
+    longest_first = -F.length(F.concat("place.host", "place.path"))
+    best = F.min(F.struct(longest_first.alias("order"), "verdict", "place.host", "place.path")).dropFields("order")
+    return lookup(prefixes, verdicts, "place", spread="url").groupBy("url").agg(best.alias("rule"))
+
+
+def _best_listed_rule(url: Column, rules: Sequence[Rule]) -> Column:
+    """Listed rules become part of the plan, which suits some thousands and needs no shuffle."""
+    if any(rule.verdict not in _VERDICTS for rule in rules):
+        raise ValueError(_WRONG_VERDICT)
+    rules = [rule._replace(host=rule.host.translate(str.maketrans(_UPPER, _UPPER.lower()))) for rule in rules]
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule))
-    listed = F.array(*[F.struct(F.lit(verdict), F.lit(host.lower()), F.lit(path)) for verdict, host, path in ordered])
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in ordered])
     listed = listed.cast("array<struct<verdict: string, host: string, path: string>>")
 
     def fitting(place: Column) -> Column:

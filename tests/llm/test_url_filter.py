@@ -1,5 +1,6 @@
 """URL rules and their spread over redirects and canonical links. All addresses are made up."""
 
+import random
 from urllib.parse import urljoin
 
 import pytest
@@ -10,6 +11,7 @@ from liftwright.llm.url_filter import Rule, judge_pages, resolve
 from tests.llm.corpus import counted, table
 
 PAGES = "page_id long, url string, html string"
+RULES = "verdict string, host string, path string"
 
 
 def canonical(target: str) -> str:
@@ -57,6 +59,25 @@ def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark, many_range
     assert counted(judged, "verdict", "url") == {page[:2]: 1 for page in pages}
 
 
+def test_a_table_of_rules_judges_like_the_same_rules_as_a_list(spark, many_ranges):
+    draw = random.Random(0)
+
+    def place(longest: int) -> tuple[str, str]:
+        labels, letters = (draw.choices(parts, k=draw.randint(1, longest)) for parts in (["a", "B", "ab", "É"], "/xé"))
+        return ".".join(labels), "/" + "".join(letters[1:])
+
+    rules = [Rule(draw.choice(["allow", "block"]), *place(3)) for _ in range(40)]
+    rules += [Rule("block", "tie.org"), Rule("allow", "TIE.org"), Rule("block", "uncrawled.org")]
+    urls = [*("http://" + "".join(place(5)) for _ in range(300)), None, "", "http://tie.org/", "http://tie.org/"]
+    urls.append(f"http://{'x.' * 50_000}uncrawled.org/")
+    rows = [(number, url, None) for number, url in enumerate(urls)]
+    pages = table(spark, [*rows, (None, "http://mirror.org/", canonical("//uncrawled.org/"))], PAGES)
+    stored = [*rules[:-1], *rules[:5], ("block", "uncrawled.org", None), ("block", None, "/"), ("block", "", "")]
+    judged = counted(judge_pages(pages, table(spark, stored, RULES)))
+    assert judged == counted(judge_pages(pages, rules))
+    assert len({row[3] for row in judged}) > 10 and (None, "mirror.org", "/", None, "block") in {r[:5] for r in judged}
+
+
 def test_references_resolve_as_in_a_browser(spark):
     references = ["g", "./g", "g/", "/g", "//g", "?y", "g?y/../x", "..", "../", "../../../g", "a/./b/../c", "x://h/p"]
     pairs = [(base, reference) for base in ("http://a/b/c/d?q", "https://a") for reference in references]
@@ -69,3 +90,10 @@ def test_no_pages_or_no_rules(spark):
     assert judge_pages(table(spark, [(1, "http://a.net/es/", "")], PAGES), []).first().verdict == "allow"
     with pytest.raises(ValueError, match="allow or block"):
         judge_pages(table(spark, [], PAGES), [Rule("deny", "com")])
+
+
+def test_an_empty_table_of_rules_and_one_with_a_wrong_verdict(spark):
+    pages = table(spark, [(1, "http://a.net/es/", "")], PAGES)
+    assert judge_pages(pages, table(spark, [], RULES)).first().verdict == "allow"
+    with pytest.raises(ValueError, match="allow or block"):
+        judge_pages(pages, table(spark, [(None, "com", "/")], RULES))
