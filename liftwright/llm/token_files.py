@@ -60,7 +60,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
             offset += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = texts.withColumn("tie", F.xxhash64("text")).orderBy(F.asc_nulls_last("doc_id"), "tie")
+    # Identical rows give the same ids in any order, so their input partition may spread them over the ranges.
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    ordered = texts.withColumns(ties).orderBy(F.asc_nulls_last("doc_id"), *ties)
     shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(compress, _SHARDS)
     with default_settings(spark, SMALL_BATCHES):
         shards.write.options(**_LARGE_ROWS).parquet(f"{folder}/shards")

@@ -75,6 +75,12 @@ def test_files_hold_odd_rows_in_id_order(spark, many_ranges, tokenizer_file, tmp
         assert b"".join(row.ids for row in pieces) == stream[start:stop].tobytes()
 
 
+def test_identical_rows_are_written_by_several_tasks(spark, many_ranges, tokenizer_file, tmp_path):
+    write_tokens(table(spark, [(None, "the")] * 600, partitions=8), str(tmp_path), str(tokenizer_file), end_id=0)
+    assert spark.read.parquet(str(tmp_path / "parts")).count() > 3
+    assert sorted(row.start for row in read_tokens(spark, str(tmp_path)).collect()) == list(range(0, 1200, 2))
+
+
 def test_no_documents(spark, tokenizer_file, tmp_path):
     write_tokens(table(spark, []), str(tmp_path), str(tokenizer_file), end_id=0)
     assert read_tokens(spark, str(tmp_path)).collect() == []
