@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftwright.llm.joins import SALTS, spare_name
-from liftwright.operators.ranking import with_rank
 from liftwright.llm.checkpoints import checkpoint
+from liftwright.llm.joins import SALTS, lookup, spare_name
+from liftwright.operators.ranking import with_rank
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,35 +40,35 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     a seeded order and taken whole while that brings the total nearer, so a source misses its target by at most
     half a document. The result does not depend on how the input is partitioned.
 
+    Only the place where that order is cut has to be found, from sizes alone. Each document then compares its own
+    place with its source's cut, so texts are not shuffled unless the sources are too many to broadcast.
+
     A null ``source`` is a source of its own. A source without words has the target 0 and no repeats.
-    Repeated rows count as so many documents.
+    Repeated rows count as so many documents, and the cut may fall between them.
     """
-    work, cell = spare_name(docs, "work"), spare_name(docs, "cell")
+    origin, place, plan, copy = (spare_name(docs, name) for name in ("origin", "place", "plan", "copy"))
     draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
-    # Each source is dealt to seeded slices, so that running totals never span a whole source in one task.
-    place = F.struct(F.col("source").cast("string").alias("source"), F.pmod(draw, F.lit(SALTS)).alias("slice"))
-    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
-    rows = docs.withColumns({cell: place, work: draw, "size": size})
-
-    slices = checkpoint(rows.groupBy(F.col(cell).alias("cell")).agg(F.sum("size").alias("size")))
-    by_source = F.struct("cell.source").alias("by_source")
-    targets = source_targets(slices.groupBy("cell.source").agg(F.sum("size").alias("source_size")), mix)
-    slices = slices.select("*", by_source).join(targets.withColumn("by_source", F.struct("source")), "by_source")
-    before = _sum_before("size", Window.partitionBy("by_source").orderBy("cell.slice"))
-    plan = spare_name(docs, "plan")
-    slices = slices.select(
-        F.col("cell").alias(cell), F.struct("source_size", "target", before.alias("before")).alias(plan)
+    rows = docs.withColumns(
+        {
+            # As a struct, a null source joins like any other.
+            origin: F.struct(F.col("source").cast("string").alias("source")),
+            place: F.struct(F.pmod(draw, F.lit(SALTS)).alias("slice"), draw.alias("draw")),
+            "size": F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long"),
+        }
     )
-
-    source_size, target = F.col(plan)["source_size"], F.col(plan)["target"]
-    epochs = F.zeroifnull(F.floor(F.try_divide(target, source_size)))
-    middle = F.col(plan)["before"] + _sum_before("size", Window.partitionBy(cell).orderBy(work)) + F.col("size") / 2
-    repeats = epochs + (middle < target - epochs * source_size).cast("long")
+    plans = _source_plans(rows.select(origin, place, "size").toDF("origin", "place", "size"), mix).toDF(origin, plan)
+    rows, own = lookup(rows, plans, origin, spread=place).withColumn(copy, F.lit(0).cast("long")), F.col(plan)
+
+    at_cut, parts_copies = F.col(place).eqNullSafe(own["cut"]), own["copies_taken"].between(1, own["copies"] - 1)
+    if not plans.where(parts_copies).isEmpty():
+        parted = at_cut & parts_copies
+        rows = rows.where(~parted).unionByName(_numbered(rows.where(parted), origin, copy))
+    is_extra = (F.col(place) < own["cut"]) | (at_cut & (F.col(copy) < own["copies_taken"]))
+    repeats = own["epochs"] + is_extra.eqNullSafe(True).cast("long")
     return (
-        rows.join(slices.hint("merge"), cell)
-        .withColumns({"source_size": source_size, "target": target, "repeats": repeats})
+        rows.withColumns({"source_size": own["source_size"], "target": own["target"], "repeats": repeats})
         .withColumn("taken", F.col("repeats") * F.col("size"))
-        .drop(work, cell, plan)
+        .drop(origin, place, plan, copy)
     )
 
 
@@ -107,6 +107,49 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
         level, clamped = max(level, (mix.budget * words - clamped_words) / free_weight), count
 
 
+def _source_plans(sizes: DataFrame, mix: Mix) -> DataFrame:
+    """Per ``origin``, the ``plan`` of its whole ``epochs`` and of the ``cut`` at which the fractional one ends.
+
+    ``copies`` rows share the place of the cut, and ``copies_taken`` of them lie before it. The cut is looked for
+    first among a source's slices and then within one of them, so no task adds up a whole source.
+    """
+    places = checkpoint(sizes.groupBy("origin", "place", "size").agg(F.count("*").alias("copies")))
+    places = places.withColumns({"cell": F.struct("origin", "place.slice"), "words": F.col("size") * F.col("copies")})
+    slices = checkpoint(places.groupBy("origin", "cell").agg(F.sum("words").alias("words")))
+    targets = source_targets(slices.groupBy("origin.source").agg(F.sum("words").alias("source_size")), mix)
+    epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
+    targets = targets.withColumns({"origin": F.struct("source"), "epochs": epochs})
+
+    fractions = targets.select("origin", (F.col("target") - epochs * F.col("source_size")).alias("wanted"))
+    last_slices = checkpoint(_where_filled(slices.join(fractions, "origin"), "cell").select("cell", "wanted"))
+    cuts = _where_filled(places.join(last_slices, "cell"), "place").select(
+        "origin",
+        F.col("place").alias("cut"),
+        "copies",
+        F.ceil(F.col("wanted") / F.col("size") - 0.5).alias("copies_taken"),
+    )
+    plan = F.struct("source_size", "target", "epochs", "cut", "copies", "copies_taken")
+    return checkpoint(targets.join(cuts, "origin", "left").select("origin", plan.alias("plan")))
+
+
+def _where_filled(parts: DataFrame, order: str) -> DataFrame:
+    """The part of each origin whose ``words`` complete those ``wanted``, with what is still wanted at its start."""
+    before = _sum_before("words", Window.partitionBy("origin").orderBy(order))
+    left = parts.withColumn("wanted", F.col("wanted") - before)
+    return left.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("words")))
+
+
+def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Number the rows of each key from 0. A task counts only the rows that came from one partition."""
+    run, offset = spare_name(rows, "run"), spare_name(rows, "offset")
+    own_run = F.struct(F.col(key).alias("key"), F.spark_partition_id().alias("part"))
+    rows = checkpoint(rows.withColumns({run: own_run, number: F.monotonically_increasing_id()}))
+    earlier_runs = _sum_before("count", Window.partitionBy(F.col(run)["key"]).orderBy(F.col(run)["part"]))
+    offsets = rows.groupBy(run).count().select(run, earlier_runs.alias(offset))
+    within = F.row_number().over(Window.partitionBy(run).orderBy(number)) - 1
+    return rows.join(offsets.hint("merge"), run).withColumn(number, F.col(offset) + within).drop(run, offset)
+
+
 def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = [F.lit(item) for name, weight in weights.items() if name is not None for item in (name, float(weight))]

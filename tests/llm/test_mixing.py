@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from liftwright.llm.joins import SALTS
 from liftwright.llm.mixing import Mix, apply_mix, plan_mix, source_targets
 from tests.llm.corpus import counted, prose, table
 
@@ -42,6 +43,30 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, many_ranges
     assert counted(mixed) == +Counter({(row.doc_id, row.text, row.source): row.repeats for row in planned})
 
 
+def test_the_cuts_equal_a_walk_through_each_source_in_seeded_order(spark):
+    rows = [(doc_id, prose(doc_id % 9, doc_id), "aabc"[doc_id % 4]) for doc_id in range(6000)]
+    planned = plan_mix(table(spark, rows, SOURCED), MIX).withColumn("draw", F.xxhash64(F.lit(0), "doc_id", "text"))
+    before = Counter()
+    for row in sorted(planned.collect(), key=lambda row: (row.draw % SALTS, row.draw)):
+        epochs, fraction = divmod(row.target, row.source_size)
+        assert row.repeats == epochs + (before[row.source] + row.size / 2 < fraction)
+        before[row.source] += row.size
+
+
+def test_a_cut_falls_between_identical_rows_of_many_partitions(spark, many_ranges):
+    own = dict.fromkeys(("origin", "place", "copy", "run", "offset", "count", "_salt"), F.lit("own"))
+    docs = table(spark, [(None, "two words", "a"), (7, "one", None)] * 500, SOURCED, partitions=5).withColumns(own)
+    planned = plan_mix(docs, Mix(weights={"a": 5, None: 1}))
+    assert counted(planned, "source", "repeats") == {("a", 2): 125, ("a", 1): 375, (None, 1): 250, (None, 0): 250}
+    assert counted(planned, *own) == {("own",) * len(own): 1000}
+
+
+def test_texts_are_mixed_where_they_lie(spark, capsys):
+    rows = [(doc_id, prose(9, doc_id), "ab"[doc_id % 2]) for doc_id in range(50)]
+    apply_mix(table(spark, rows, SOURCED), MIX).explain()
+    assert "partitioning(" not in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "empty"), (None, " \n", "empty"), *[(2, "a\xa0b c", "same")] * 4, (None, "w " * 500_000, None)]
     docs = table(spark, rows, SOURCED).withColumns({name: F.lit("own") for name in ("Size", "cell", "work", "plan")})
