@@ -63,7 +63,8 @@ def test_a_table_of_rules_judges_like_the_same_rules_as_a_list(spark, many_range
     draw = random.Random(0)
 
     def place(longest: int) -> tuple[str, str]:
-        labels, letters = (draw.choices(parts, k=draw.randint(1, longest)) for parts in (["a", "B", "ab", "É"], "/xé"))
+        labels = draw.choices(["a", "B", "ab", "É"], k=draw.randint(1, longest))
+        letters = draw.choices("/xé", k=draw.randint(1, longest))
         return ".".join(labels), "/" + "".join(letters[1:])
 
     rules = [Rule(draw.choice(["allow", "block"]), *place(3)) for _ in range(40)]
