@@ -3,8 +3,10 @@
 1. Documents with equal shingle sets become one node, so copies cost nothing further.
 2. Nodes whose signatures agree on a whole band share a bucket.
 3. Each node is verified against one pivot per bucket. That is linear, and settles a family of near copies.
-4. A bucket that still spans several components is cut into tiles of bounded size, in which every remaining
-   pair is verified. No candidate is dropped, and a tile returns a spanning forest instead of its pairs.
+4. A bucket that stays crowded, as with pages of one template, sheds the nodes that provably have no link in it.
+   The rest meet a second pivot, the node with the least text of its own. Both steps are linear.
+5. A bucket that still spans several components is cut into tiles of bounded size, in which every remaining
+   pair is verified. No link is dropped, and a tile returns a spanning forest instead of its pairs.
 """
 
 from dataclasses import dataclass
@@ -25,6 +27,7 @@ from liftwright.operators.filters import probably_in
 # A node weighs its shingles plus this much, which bounds both the shingles and the nodes of a tile.
 _NODE_WEIGHT = 256
 _MATRIX_COLUMNS = 4096
+_MEMBER = ("bucket", "node", "n_shingles")
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,8 @@ class Similarity:
 
     Two documents are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is at
     least ``percent`` per cent. With 32 bands of 4 slots, a pair at 80% shares no bucket with a probability
-    below 1e-7, and a pair at 85% below 1e-10. ``block_weight`` is about half the shingles that a tile holds.
+    below 1e-7, and a pair at 85% below 1e-10. ``block_weight`` is about half the shingles that a tile holds,
+    and a bucket is crowded beyond ``crowd_blocks`` such blocks of unsettled nodes. These two only change the cost.
     """
 
     percent: int = 80
@@ -41,6 +45,7 @@ class Similarity:
     bands: int = 32
     band_slots: int = 4
     block_weight: int = 250_000
+    crowd_blocks: int = 8
 
     def links(self, shared, left_size, right_size):
         """Whether sets of these sizes are linked; for numbers, arrays and columns alike."""
@@ -138,12 +143,18 @@ def _link_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "copies", "n_shingles")
     most_copied = F.max(F.struct("copies", "node"))["node"].alias("pivot")
     members = with_totals(entries, "bucket", "node", most_copied, F.count("*").alias("size"), having=F.col("size") > 1)
-    members = checkpoint(members.select("bucket", "node", "n_shingles", "pivot"))
+    members = checkpoint(members.select(*_MEMBER, "pivot"))
     sets = _full_sets(texts, nodes.join(members.select("node").distinct(), "node"), similarity)
 
     stars = connected_components(_pivot_links(members, sets, similarity))
-    placed = members.join(stars, "node", "left").select("bucket", "node", "n_shingles", _component())
-    tiles = _tiles(checkpoint(placed), similarity).join(sets.hint("merge"), "node")
+    placed, unsettled = _unsettled(members, stars, similarity)
+    is_crowded = F.col("stray_blocks") > similarity.crowd_blocks
+    if not unsettled.where(is_crowded).isEmpty():
+        hopeful = _hopeful(placed.where(is_crowded), sets, similarity)
+        stars = connected_components(stars.union(_pivot_links(hopeful, sets, similarity)))
+        remaining = placed.where(~is_crowded).select(*_MEMBER).union(hopeful.select(*_MEMBER))
+        placed, _ = _unsettled(remaining, stars, similarity)
+    tiles = _tiles(placed).join(sets.hint("merge"), "node")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity)
@@ -171,12 +182,12 @@ def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return pairs.where(similarity.links(*sizes)).select("node", "pivot")
 
 
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the nodes of unsettled buckets to tiles, so that any two of different components meet in one.
+def _unsettled(members: DataFrame, stars: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that span several components, and those buckets; of equal ones, only one.
 
-    A bucket's largest component and its other nodes, the strays, are each cut into blocks. A tile is a block
-    of strays with one later block, so the largest component is never compared with itself.
+    Both tables tell how many blocks a bucket's ``largest`` component fills, and how many its other nodes, the strays.
     """
+    members = checkpoint(members.join(stars, "node", "left").select(*_MEMBER, _component()))
     parts = members.groupBy("bucket", "component").agg(
         F.sum(F.col("n_shingles") + _NODE_WEIGHT).alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
@@ -189,13 +200,40 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     strays, settled = F.col("stray_blocks"), F.col("settled_blocks")
     one_per_roster = buckets.where(strays > 0).groupBy("roster", "largest", settled, strays)
     unsettled = checkpoint(one_per_roster.agg(F.min("bucket").alias("bucket")).drop("roster"))
+    return lookup(members, unsettled, "bucket", spread="node"), unsettled
 
+
+def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may have a link to another component of their bucket, with a new ``pivot``.
+
+    A shingle that only a node's own component has counts against every such link. At best, a partner has all the
+    node's other shingles, and as few of its own as any member has. That member, the plainest, is the pivot.
+    """
+    members = checkpoint(members.select(*_MEMBER, "component"))
+    nodes = members.select("node", F.xxhash64("component").alias("holder")).distinct()
+    held = nodes.join(sets.hint("merge"), "node").select("node", "holder", F.explode("shingles").alias("shingle"))
+    shingles = held.groupBy("shingle").agg((F.min("holder") < F.max("holder")).alias("is_common"))
+    common = lookup(held, checkpoint(shingles.where("is_common").select("shingle")), "shingle", spread="node")
+    counted = checkpoint(members.join(common.groupBy("node").agg(F.count("*").alias("n_common")), "node"))
+
+    size, n_common = F.col("n_shingles"), F.col("n_common")
+    plainest = F.min(F.struct((size - n_common).alias("n_own"), "node")).alias("plainest")
+    may_link = similarity.links(n_common, size, n_common + F.col("plainest.n_own"))
+    hopeful = with_totals(counted, "bucket", "node", plainest).where(may_link)
+    return checkpoint(hopeful.select(*_MEMBER, F.col("plainest.node").alias("pivot")))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal the members of unsettled buckets to tiles, so that any two of different components meet in one.
+
+    A tile is a block of strays with one later block, so the largest component is never compared with itself.
+    """
+    strays, settled = F.col("stray_blocks"), F.col("settled_blocks")
     is_stray, draw = F.col("component") != F.col("largest"), F.xxhash64("node", "bucket")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, settled))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + settled).otherwise(strays) - 1)
     return (
-        lookup(members, unsettled, "bucket", spread="node")
-        .select("bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner"))
+        members.select("bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .select("bucket", "node", "component", F.sort_array(F.array("block", "partner")).alias("tile"))
     )

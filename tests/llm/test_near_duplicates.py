@@ -7,8 +7,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from liftwright.llm import near_duplicates
 from liftwright.llm.arrays import bounds_of, mix
 from liftwright.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates, super_minhash
 from tests.llm.corpus import counted, edited, prose, smallest_reachable, table
@@ -59,15 +61,30 @@ def test_estimates_are_unbiased_and_vary_less_than_independent_minhashes():
     assert estimates.var() < 0.7 * 0.25 / slots
 
 
-def test_a_large_family_around_the_threshold_loses_no_link(spark, many_ranges):
+@pytest.mark.parametrize("crowd_blocks", [100, 1], ids=["tiled", "thinned and tiled"])
+def test_a_large_family_around_the_threshold_loses_no_link(spark, many_ranges, crowd_blocks):
     draw, base = random.Random(0), prose(100, 1)
     texts = [edited(base, draw.sample(range(5, 95, 6), draw.choice([2, 3, 3, 4]))) for _ in range(200)]
     texts += [edited(prose(90, 2), range(8, 8 * steps + 1, 8)) for steps in range(8)] + [texts[0]] * 100
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
     expected = brute_force(rows, 85)
     assert 10 < len({row[2] for row in expected}) < 150
-    grouped = group_near_duplicates(table(spark, rows), Similarity(percent=85, block_weight=12_000))
-    assert counted(grouped, *RESULT) == expected
+    similarity = Similarity(percent=85, block_weight=12_000, crowd_blocks=crowd_blocks)
+    assert counted(group_near_duplicates(table(spark, rows), similarity), *RESULT) == expected
+
+
+def test_pages_of_one_template_are_settled_without_tiles(spark, monkeypatch):
+    def page(number: int, own_words: int) -> str:
+        return " ".join([prose(104, 1), *(f"own{number}x{place}" for place in range(own_words))])
+
+    # The template has 100 shingles, so two pages are linked up to 25 own words together: 5 and 20 just are.
+    texts = [page(0, 5), *(page(number, 15 + number % 12) for number in range(1, 240))]
+    rows = list(enumerate([*texts, f"{texts[10]} twin"]))
+    dealt, deal = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda members: dealt.append(members) or deal(members))
+    grouped = group_near_duplicates(table(spark, rows), Similarity(crowd_blocks=0))
+    assert counted(grouped, *RESULT) == brute_force(rows, 80)
+    assert counted(grouped, "component_id")[(0,)] == 120 and dealt[0].isEmpty()
 
 
 def test_odd_rows(spark):
