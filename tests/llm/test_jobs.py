@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline, on the sample tables and on a small made-up corpus."""
 
 import hashlib
+import os
 import zlib
 from collections import Counter
 
@@ -55,6 +56,14 @@ def test_both_classes_are_recognised_on_held_out_labels(spark, medium_dir, job,
         assert predictions.count(value) >= 0.98 * len(predictions) > 0
 
 
+def test_toxicity_is_recognised_on_all_held_out_labels_junk_included(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    held_out = jobs.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = counted(held_out, "toxic", "predicted")
+    for value in (0, 1):
+        assert outcomes[value, value] >= 0.9 * (outcomes[value, 0] + outcomes[value, 1]) > 0
+
+
 def test_the_personal_data_digest(spark, sample_dir, sample_texts):
     for row in jobs.personal_data_report(spark, sample_dir).collect():
         spans = base_spans(sample_texts[row.doc_id])
