@@ -8,6 +8,7 @@ the k-th best. Each task searches one block for one block of queries; Spark merg
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ from liftwright.llm.checkpoints import checkpoint
 _MAX_SQUARED_LENGTH = 9.2e18
 # Bounds are computed in floating point and widened by this share of their largest possible size.
 _ROUNDING = 1e-12
+# Bounds are held for this many queries at a time, however many a task answers.
+_BOUNDED_QUERIES = 256
 
 
 class ApproximationFile(NamedTuple):
@@ -42,8 +45,7 @@ class ApproximationFile(NamedTuple):
         cells = np.empty(vectors.shape, np.uint8)
         for dimension in range(vectors.shape[1]):
             cells[:, dimension] = np.searchsorted(lows[:, dimension], vectors[:, dimension], "right") - 1
-        narrow = vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max(initial=0)))
-        return cls(ids, narrow, cells, lows, np.vstack([lows[1:] - 1, ordered[-1:]]))
+        return cls(ids, _narrowed(vectors), cells, lows, np.vstack([lows[1:] - 1, ordered[-1:]]))
 
     def distance_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest distance of each query to each vector, from the cells alone."""
@@ -57,7 +59,9 @@ class ApproximationFile(NamedTuple):
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """For each query the ids and scores of the best ``k`` other vectors, and how many were read exactly."""
-        for query_id, query, least, greatest in zip(query_ids, queries, *self.distance_bounds(queries)):
+        few_at_a_time = np.split(queries, range(_BOUNDED_QUERIES, len(queries), _BOUNDED_QUERIES))
+        bounds = chain.from_iterable(zip(*self.distance_bounds(few)) for few in few_at_a_time)
+        for query_id, query, (least, greatest) in zip(query_ids, queries, bounds):
             waiting = np.flatnonzero(self.ids != query_id)
             if len(waiting) > k:
                 waiting = waiting[least[waiting] <= np.partition(greatest[waiting], k - 1)[k - 1]]
@@ -96,19 +100,21 @@ def build_index(vectors: DataFrame, bits: int = 5, block_rows: int = 8192) -> Da
     return checkpoint(dealt.groupBy("block").applyInArrow(build, "block long, file binary"))
 
 
-def top_k(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 256) -> DataFrame:
+def top_k(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``queries`` has ``vec_id`` and ``vector``. Indexed rows with the query's own id are no candidates, ties go
     to the smaller id, and a query with fewer candidates gets them all. A shorter vector counts as padded with
     zeros. A repeated indexed row is a candidate each time, whereas a repeated query is answered once.
     Different queries that share an id are ranked separately.
+
+    The index crosses the shuffle once per ``block_rows`` queries, so blocks as large as its own move the least.
     """
     if k < 1:
         raise ValueError(f"A search asks for at least one row, not {k}.")
 
     def gather(rows: pa.Table) -> pa.Table:
-        packed = pack(rows["vec_id"].to_numpy(), rows["variant"].to_numpy(), _matrix(rows["vector"]))
+        packed = pack(rows["vec_id"].to_numpy(), rows["variant"].to_numpy(), _narrowed(_matrix(rows["vector"])))
         return pa.table({"query_block": rows["query_block"][:1], "queries": pa.array([packed], pa.binary())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +136,7 @@ def _search_tile(
     file: ApproximationFile, query_ids: np.ndarray, variants: np.ndarray, queries: np.ndarray, k: int
 ) -> pa.RecordBatch:
     width = file.vectors.shape[1]
-    queries = np.pad(queries[:, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
+    queries = np.pad(queries[:, :width].astype(np.int64), ((0, 0), (0, max(width - queries.shape[1], 0))))
     ids, scores, _ = zip(*file.search(query_ids, queries, k))
     counts = [len(best) for best in ids]
     columns = np.repeat(query_ids, counts), np.repeat(variants, counts), np.concatenate(ids), np.concatenate(scores)
@@ -144,6 +150,10 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    return matrix.astype(np.min_scalar_type(-1 - np.abs(matrix).max(initial=0)))
+
+
 def _block_count(vectors: DataFrame, block_rows: int) -> int:
     return max(math.ceil(vectors.count() / block_rows), 1)
 

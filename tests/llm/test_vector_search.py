@@ -47,6 +47,15 @@ def test_the_search_is_exact_with_ties_and_a_hot_vector(spark, many_ranges):
     assert search(spark, rows, 5) == brute_force(rows, 5)
 
 
+def test_many_queries_in_one_block_whose_scores_outgrow_their_components(spark):
+    vectors = np.random.default_rng(2).integers(-127, 128, (600, 8))
+    rows = table(spark, enumerate(vectors.tolist()), "vec_id long, vector array<long>")
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    expected = Counter(zip(range(600), scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()))
+    assert counted(top_k(build_index(rows), rows, 1), "query_id", "vec_id", "score") == expected
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, -1.0]), (0, [1.0, -1.0]), (-10, []), (20, [1e6, 1e6, 1e6]), (3, [-0.001]), (4, [1e6, 0.5])]
     unusable = [(30, None), (40, [None, 1.0]), (5, [math.nan]), (50, [-math.inf]), (None, [1.0]), (60, [1e300])]
