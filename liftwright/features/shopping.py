@@ -27,11 +27,13 @@ from liftwright.features.catalog import (
     Family,
 )
 from liftwright.functions.numeric import denoise, truncate
+from liftwright.operators.client_layout import ClientLayout
 from liftwright.operators.rollups import (
     AVERAGED_MEASURES,
     STATISTICS,
     TRANSACTION,
     TRANSACTION_MEASURES,
+    count_gathered_products,
     count_lines,
     count_store_products,
     having,
@@ -99,14 +101,40 @@ def _blocks(
         yield basket_features(baskets(measures), measures, wanted)
 
     if needed(STORE_VARIETY.features):
-        # From here on the counts stand in for the lines, so that the last two blocks share one shuffle.
-        lines = product_sums(lines)
-        yield _summarise(_store_values(lines), "store_id", [STORE_VARIETY], wanted, *_activity())
-    elif needed(ACTIVITY_FEATURES):
+        yield _product_features(lines, wanted, needed(FAVOURITE_FEATURES))
+        return
+
+    if needed(ACTIVITY_FEATURES):
         yield count_lines(lines, "store_id").groupBy("client_id").agg(*_activity())
 
     if needed(FAVOURITE_FEATURES):
-        yield count_lines(lines, "product_id").groupBy("client_id").agg(*_favourite())
+        yield _favourite_features(lines)
+
+
+def _product_features(lines: DataFrame, wanted: Collection[str], with_favourite: bool) -> DataFrame:
+    """Store variety, activity and the favourite product, from one shuffle of all but the large clients' lines."""
+
+    def per_client(stores: DataFrame, *more: Column) -> DataFrame:
+        return _summarise(_store_values(stores), "store_id", [STORE_VARIETY], wanted, *_activity(), *more)
+
+    layout = ClientLayout.measure(lines)
+    favourite = [F.max(f"top_{counter}").alias(window + FAVOURITE_COUNT) for window, counter in WINDOW_LINES.items()]
+    block = per_client(count_gathered_products(layout.gathered(lines)), *(favourite if with_favourite else []))
+    if not layout.large:
+        return block
+
+    # From here on the counts stand in for the lines, so that both groupings share one shuffle.
+    counts = product_sums(layout.scattered(lines))
+    large = per_client(count_store_products(counts))
+    if with_favourite:
+        large = large.join(_favourite_features(counts), "client_id")
+    # These few rows give up their partitioning: Spark 4.1 can misplan a join on a union in which
+    # every input is partitioned by the key.
+    return block.unionByName(large.repartition(1))
+
+
+def _favourite_features(lines: DataFrame) -> DataFrame:
+    return count_lines(lines, "product_id").groupBy("client_id").agg(*_favourite())
 
 
 def basket_values(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -125,14 +153,14 @@ def basket_features(baskets: DataFrame, measures: Sequence[str], wanted: Collect
     return _summarise(baskets, "transaction_id", [MEASURE_FAMILIES[measure] for measure in measures], wanted)
 
 
-def _store_values(product_lines: DataFrame) -> DataFrame:
+def _store_values(stores: DataFrame) -> DataFrame:
     """Distinct products per store. A group outside a window keeps its counters but has no value there."""
     counts = {ALL_HISTORY: "n_products", RECENT: "recent_products"}
     values = {
         window + STORE_VARIETY.name: F.when(_in_window("store_id", window), F.col(count))
         for window, count in counts.items()
     }
-    return count_store_products(product_lines).withColumns(values)
+    return stores.withColumns(values)
 
 
 def _in_window(key: str, window: str) -> Column:

@@ -22,8 +22,8 @@ def client_features(
 ) -> DataFrame:
     """One row per cardholder with the named features, in that order.
 
-    Lines are never joined. Each block arrives with one row per client and already partitioned by
-    client, so the joins move only the cardholders.
+    Lines are never joined. Each block arrives with one row per client. If a feature of store variety
+    is named, this call already counts each client's lines, to find those who are too large for one task.
     """
     return join_blocks(cardholders, feature_blocks(client_lines(purchases, cutoff), set(names)), names)
 

@@ -2,12 +2,13 @@
 
 Every step is a plain aggregate, which Spark starts before the shuffle, so one card or one receipt
 may hold any share of the lines. Distinct counts drop repeats before the shuffle for the same reason.
+Only ``count_gathered_products`` sorts, and is meant for clients whose size was measured first.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwright.functions.dates import RECENT_CUTOFF, is_recent
@@ -59,6 +60,28 @@ def count_store_products(product_lines: DataFrame) -> DataFrame:
     )
 
 
+def count_gathered_products(lines: DataFrame) -> DataFrame:
+    """``count_store_products`` from lines, or from any counts of them, that lie in one task per client.
+
+    One sort by product takes the place of all groupings by product. It also gives ``top_n_lines`` and
+    ``top_recent_lines``, whose maxima over a client's rows are the lines of its most often bought product.
+    """
+    same_product = Window.partitionBy("product_id", "client_id").orderBy("store_id", F.desc("recent_lines"))
+    so_far = same_product.rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"running_{name}": F.sum(name).over(so_far) for name in ("n_lines", "recent_lines")}
+    ordered = lines.withColumns({**running, "store_before": F.lag("store_id").over(same_product)})
+
+    named = F.col("product_id").isNotNull()
+    starts_store = (F.col("running_n_lines") == F.col("n_lines")) | ~F.col("store_before").eqNullSafe(F.col("store_id"))
+    return ordered.groupBy("client_id", "store_id").agg(
+        *line_counters(),
+        F.count_if(named & starts_store).alias("n_products"),
+        F.count_if(named & starts_store & (F.col("recent_lines") > 0)).alias("recent_products"),
+        F.max(F.when(named, F.col("running_n_lines"))).alias("top_n_lines"),
+        F.max(F.when(named, F.nullifzero("running_recent_lines"))).alias("top_recent_lines"),
+    )
+
+
 def count_different(value: Column) -> Column:
     """An exact distinct count that needs no shuffle of its own and that a stream can keep.
 

@@ -40,13 +40,13 @@ class CampaignData:
         sources = [source for source in ("uplift_train", "uplift_test") if source in inputs]
         steps = {source: partial(require_cardholders, inputs[source], cardholders, source) for source in sources}
         steps["labels"] = lambda: with_fold(labels) if folds else labels
-        steps["plan"] = partial(client_features, cardholders, inputs["purchases"], names, cutoff)
         prepared = side_by_side(cardholders.sparkSession, steps)
+        features = client_features(cardholders, inputs["purchases"], names, cutoff)
 
         # Labels join the features where those are built, so the wide rows are not shuffled again.
         known = prepared["labels"].withColumn("is_labelled", F.lit(True))
         to_score = inputs.get("uplift_test", labels.limit(0)).select("client_id", F.lit(True).alias("to_score"))
-        clients = materialize(prepared["plan"].join(known, "client_id", "left").join(to_score, "client_id", "left"))
+        clients = materialize(features.join(known, "client_id", "left").join(to_score, "client_id", "left"))
 
         self.names = tuple(names)
         self.features = clients.select("client_id", *names)
