@@ -28,6 +28,7 @@ from liftwright.features.catalog import (
 )
 from liftwright.functions.numeric import denoise, truncate
 from liftwright.operators.client_layout import ClientLayout
+from liftwright.operators.filters import probably_in, surely_not_in
 from liftwright.operators.rollups import (
     AVERAGED_MEASURES,
     STATISTICS,
@@ -50,9 +51,14 @@ def feature_blocks(lines: DataFrame, wanted: Collection[str]) -> Iterator[DataFr
     return _blocks(partial(basket_values, lines), lines, wanted)
 
 
-def blocks_from_sums(baskets: DataFrame, products: DataFrame, wanted: Collection[str]) -> Iterator[DataFrame]:
-    """The ``feature_blocks`` from the ``basket_sums`` and ``product_sums`` of any division of the lines."""
-    return _blocks(partial(_merged_baskets, baskets), products, wanted)
+def blocks_from_sums(
+    baskets: DataFrame, products: DataFrame, wanted: Collection[str], extended: DataFrame | None
+) -> Iterator[DataFrame]:
+    """The ``feature_blocks`` from the ``basket_sums`` and ``product_sums`` of any division of the lines.
+
+    ``extended`` holds at least every ``transaction_id`` whose lines lie in several parts; None if there is one part.
+    """
+    return _blocks(partial(_merged_baskets, baskets, extended), products, wanted)
 
 
 def basket_sums(lines: DataFrame) -> DataFrame:
@@ -71,23 +77,30 @@ def product_sums(lines: DataFrame) -> DataFrame:
     return count_lines(lines, "store_id", "product_id")
 
 
-def _merged_baskets(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The ``basket_values`` of transactions that may each have several rows of ``basket_sums``."""
+def _merged_baskets(sums: DataFrame, extended: DataFrame | None, measures: Sequence[str]) -> DataFrame:
+    """The ``basket_values`` from ``basket_sums``. Only the ``extended`` transactions are shuffled to be merged."""
+
+    def merged(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(name))) if name.endswith("products") else F.sum(name)
 
     def value(measure: str, window: str) -> Column:
         if measure == "n_products":
-            return F.size(F.array_distinct(F.flatten(F.collect_list(f"{window}products"))))
-        total = F.sum(f"{window}sum_{measure}")
+            return F.size(f"{window}products")
+        total = F.col(f"{window}sum_{measure}")
         if measure in AVERAGED_MEASURES:
-            return F.try_divide(total, F.sum(f"{window}count_{measure}"))
+            return F.try_divide(total, F.col(f"{window}count_{measure}"))
         return F.zeroifnull(total)
 
     values = [
-        F.when(F.sum(counter) > 0, value(measure, window)).alias(window + MEASURE_FAMILIES[measure].name)
+        F.when(F.col(counter) > 0, value(measure, window)).alias(window + MEASURE_FAMILIES[measure].name)
         for measure in measures
         for window, counter in WINDOW_LINES.items()
     ]
-    return sums.groupBy(*TRANSACTION).agg(*line_counters(), *values)
+    if extended is not None:
+        totals = [merged(name).alias(name) for name in sums.columns if name not in TRANSACTION]
+        in_parts = probably_in(sums, extended, "transaction_id").groupBy(*TRANSACTION).agg(*totals)
+        sums = surely_not_in(sums, extended, "transaction_id").unionByName(in_parts)
+    return sums.select(*TRANSACTION, *WINDOW_LINES.values(), *values)
 
 
 def _blocks(

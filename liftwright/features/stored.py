@@ -11,6 +11,7 @@ from liftwright.features.catalog import KEPT_FEATURES
 from liftwright.features.shopping import basket_sums, blocks_from_sums, product_sums
 from liftwright.features.table import join_blocks
 from liftwright.functions.dates import RECENT_CUTOFF
+from liftwright.operators.client_layout import ClientLayout
 from liftwright.operators.filters import probably_in
 from liftwright.operators.rollups import client_lines
 from liftwright.session import side_by_side
@@ -20,13 +21,16 @@ from liftwright.sources.register import CardholderRegister
 from liftwright.sources.schemas import DELIVERED_PURCHASES, REJECTED_LINES
 from liftwright.sources.storage import pin_settings
 
+_GRAINS = {"basket_sums": basket_sums, "product_sums": product_sums}
+
 
 class StoredFeatures:
     """Features of all cardholders over ``purchases`` and every line applied since.
 
-    ``purchases`` is read once, into sums per transaction and per client, store and product. A batch adds the
+    ``purchases`` is turned once into sums per transaction and per client, store and product. A batch adds the
     sums of its own lines. Since a late line can change a transaction that was a client's largest, the clients
-    with new lines are then summarised from their stored sums, and only their rows are rewritten.
+    with new lines are then summarised from their stored sums, and only their rows are rewritten. Only
+    transactions with a delivered line can have several rows of sums, so all others are used as they are stored.
 
     Storing a batch's good lines is what marks them as applied. If a run stops after that, the next one
     finishes the batch before it does anything else.
@@ -46,8 +50,8 @@ class StoredFeatures:
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_LINES, ["line_id"])
         self._delivered = BatchLog(spark, f"{folder}/delivered_purchases", DELIVERED_PURCHASES)
 
-        history = self._sums_of(purchases)
-        self._sums = {grain: BatchLog(spark, f"{folder}/{grain}", sums.schema) for grain, sums in history.items()}
+        history = client_lines(purchases, cutoff)
+        self._sums = {grain: BatchLog(spark, f"{folder}/{grain}", of(history).schema) for grain, of in _GRAINS.items()}
         self._add_sums(history, batch=0)
         initial = self._summarise(cardholders, *[log.read([0]) for log in self._sums.values()])
         self._features = KeyedTable(spark, f"{folder}/clients", initial.schema, ["client_id"])
@@ -85,13 +89,13 @@ class StoredFeatures:
         changes = self._card_changes(batch)
         if batch in self._delivered.batches():
             lines = self._delivered.read([batch])
-            self._add_sums(self._sums_of(lines), batch)
+            self._add_sums(client_lines(lines, self._cutoff), batch)
             changes.append(lines)
         if changes:
             touched = reduce(DataFrame.union, [rows.select("client_id") for rows in changes])
             changed = self._current_cards(touched).join(touched.distinct(), "client_id", "left_semi")
             sums = [probably_in(log.read(), touched, "client_id") for log in self._sums.values()]
-            self._features.upsert(self._summarise(changed, *sums), batch)
+            self._features.upsert(self._summarise(changed, *sums, extended=self._delivered.read()), batch)
 
     def _card_changes(self, batch: int) -> list[DataFrame]:
         return []
@@ -99,15 +103,19 @@ class StoredFeatures:
     def _current_cards(self, touched: DataFrame) -> DataFrame:
         return self._cardholders
 
-    def _sums_of(self, purchases: DataFrame) -> dict[str, DataFrame]:
-        lines = client_lines(purchases, self._cutoff)
-        return {"basket_sums": basket_sums(lines), "product_sums": product_sums(lines)}
-
-    def _add_sums(self, sums: dict[str, DataFrame], batch: int) -> None:
+    def _add_sums(self, lines: DataFrame, batch: int) -> None:
+        """Store each client's sums together, so that every later summary shrinks them before its shuffle."""
+        if all(batch in log.batches() for log in self._sums.values()):
+            return
+        layout = ClientLayout.measure(lines)
+        parts = [layout.gathered(lines), *([layout.scattered(lines)] if layout.large else [])]
+        sums = {grain: reduce(DataFrame.unionByName, map(of, parts)) for grain, of in _GRAINS.items()}
         side_by_side(self._spark, {grain: partial(log.append, sums[grain], batch) for grain, log in self._sums.items()})
 
-    def _summarise(self, cardholders: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
-        return join_blocks(cardholders, blocks_from_sums(baskets, products, set(self._names)), self._names)
+    def _summarise(
+        self, cardholders: DataFrame, baskets: DataFrame, products: DataFrame, extended: DataFrame | None = None
+    ) -> DataFrame:
+        return join_blocks(cardholders, blocks_from_sums(baskets, products, set(self._names), extended), self._names)
 
 
 class RegisterFeatures(StoredFeatures):

@@ -11,7 +11,7 @@ from liftwright.features.table import client_features
 from liftwright.operators import client_layout
 from liftwright.operators.client_layout import ClientLayout
 from liftwright.operators.rollups import client_lines
-from liftwright.plans import features_sql
+from liftwright.plans import features_sql, upkeep, upkeep_sql
 from liftwright.sources.storage import read_table, read_tables
 from tests.support import assert_same_table, run_sql, write_tables
 
@@ -58,3 +58,12 @@ def test_a_large_client_is_not_gathered(spark, shop_dir, monkeypatch):
     layout = ClientLayout.measure(lines)
     assert layout.gathered(lines).where("client_id = 'till'").isEmpty()
     assert layout.scattered(lines).count() == 400 == lines.count() - layout.gathered(lines).count()
+
+
+def test_a_refresh_is_the_same_with_large_clients(spark, awkward_dir, tmp_path, monkeypatch):
+    lines = client_lines(read_table(spark, awkward_dir, "purchases"))
+    sizes = sorted(size for _, size in lines.groupBy("client_id").count().collect())
+    monkeypatch.setattr(client_layout, "LARGE_CLIENT_LINES", sizes[len(sizes) // 2])
+    assert 0 < len(ClientLayout.measure(lines).large) < len(sizes)
+    refreshed = upkeep.feature_table_refresh(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_same_table(refreshed, run_sql(upkeep_sql.FEATURE_TABLE_REFRESH, awkward_dir))
