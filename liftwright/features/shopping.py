@@ -6,8 +6,8 @@ window has nulls there; a client whose groups hold no usable value has zeros.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
-from functools import partial
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,7 @@ from liftwright.operators.rollups import (
     TRANSACTION_MEASURES,
     count_gathered_products,
     count_lines,
-    count_store_products,
+    count_products,
     having,
     line_counters,
     transaction_value,
@@ -45,10 +45,27 @@ from liftwright.operators.rollups import (
 # The counter that tells how many lines a group has in each window.
 WINDOW_LINES = {ALL_HISTORY: "n_lines", RECENT: "recent_lines"}
 
+# The family made from the number of distinct products in the groups of each key.
+_VARIETIES = {"store_id": STORE_VARIETY, "transaction_id": MEASURE_FAMILIES["n_products"]}
+
 
 def feature_blocks(lines: DataFrame, wanted: Collection[str]) -> Iterator[DataFrame]:
     """Per-client tables that together hold the wanted features. Unneeded grains are not read."""
-    return _blocks(partial(basket_values, lines), lines, wanted)
+    measures = _measures(wanted)
+    if not _needed(STORE_VARIETY.features, wanted):
+        if measures:
+            yield basket_features(basket_values(lines, measures), measures, wanted)
+        yield from _count_blocks(lines, wanted)
+        return
+
+    # A transaction's products are counted with those of the stores. A set of them among the amounts would make
+    # Spark sort the whole lines instead of adding them up as they are read.
+    layout = ClientLayout.measure(lines)
+    if amounts := [measure for measure in measures if measure in TRANSACTION_MEASURES]:
+        # A transaction's values are far smaller than the running statistics that would be shuffled in their place.
+        yield basket_features(layout.dealt(basket_values(lines, amounts), "transaction_id"), amounts, wanted)
+    keys = [key for key, family in _VARIETIES.items() if _needed(family.features, wanted)]
+    yield _product_features(lines, layout, keys, wanted)
 
 
 def blocks_from_sums(
@@ -58,7 +75,12 @@ def blocks_from_sums(
 
     ``extended`` holds at least every ``transaction_id`` whose lines lie in several parts; None if there is one part.
     """
-    return _blocks(partial(_merged_baskets, baskets, extended), products, wanted)
+    if measures := _measures(wanted):
+        yield basket_features(_merged_baskets(baskets, extended, measures), measures, wanted)
+    if _needed(STORE_VARIETY.features, wanted):
+        yield _product_features(products, ClientLayout.measure(products), ["store_id"], wanted)
+    else:
+        yield from _count_blocks(products, wanted)
 
 
 def basket_sums(lines: DataFrame) -> DataFrame:
@@ -103,44 +125,43 @@ def _merged_baskets(sums: DataFrame, extended: DataFrame | None, measures: Seque
     return sums.select(*TRANSACTION, *WINDOW_LINES.values(), *values)
 
 
-def _blocks(
-    baskets: Callable[[Sequence[str]], DataFrame], lines: DataFrame, wanted: Collection[str]
-) -> Iterator[DataFrame]:
-    def needed(features: Sequence[str]) -> bool:
-        return any(name in wanted for name in features)
+def _needed(features: Sequence[str], wanted: Collection[str]) -> bool:
+    return any(name in wanted for name in features)
 
-    measures = [measure for measure, family in MEASURE_FAMILIES.items() if needed(family.features)]
-    if measures:
-        yield basket_features(baskets(measures), measures, wanted)
 
-    if needed(STORE_VARIETY.features):
-        yield _product_features(lines, wanted, needed(FAVOURITE_FEATURES))
-        return
+def _measures(wanted: Collection[str]) -> list[str]:
+    return [measure for measure, family in MEASURE_FAMILIES.items() if _needed(family.features, wanted)]
 
-    if needed(ACTIVITY_FEATURES):
-        yield count_lines(lines, "store_id").groupBy("client_id").agg(*_activity())
 
-    if needed(FAVOURITE_FEATURES):
+def _count_blocks(lines: DataFrame, wanted: Collection[str]) -> Iterator[DataFrame]:
+    if _needed(ACTIVITY_FEATURES, wanted):
+        yield count_lines(lines, "store_id").groupBy("client_id").agg(*_activity(F.lit(True)))
+    if _needed(FAVOURITE_FEATURES, wanted):
         yield _favourite_features(lines)
 
 
-def _product_features(lines: DataFrame, wanted: Collection[str], with_favourite: bool) -> DataFrame:
-    """Store variety, activity and the favourite product, from one shuffle of all but the large clients' lines."""
+def _product_features(
+    lines: DataFrame, layout: ClientLayout, keys: Sequence[str], wanted: Collection[str]
+) -> DataFrame:
+    """Variety by ``keys``, activity and the favourite product, from one shuffle of all but the large clients' lines."""
 
-    def per_client(stores: DataFrame, *more: Column) -> DataFrame:
-        return _summarise(_store_values(stores), "store_id", [STORE_VARIETY], wanted, *_activity(), *more)
+    def per_client(groups: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+        return _summarise(_variety_values(groups, by), {key: [_VARIETIES[key]] for key in by}, wanted, *more)
 
-    layout = ClientLayout.measure(lines)
+    with_favourite = _needed(FAVOURITE_FEATURES, wanted)
     favourite = [F.max(f"top_{counter}").alias(window + FAVOURITE_COUNT) for window, counter in WINDOW_LINES.items()]
-    block = per_client(count_gathered_products(layout.gathered(lines)), *(favourite if with_favourite else []))
+    counters = [*_activity(F.col("grain") == keys.index("store_id")), *(favourite if with_favourite else [])]
+    block = per_client(count_gathered_products(layout.gathered(lines), keys), keys, *counters)
     if not layout.large:
         return block
 
-    # From here on the counts stand in for the lines, so that both groupings share one shuffle.
-    counts = product_sums(layout.scattered(lines))
-    large = per_client(count_store_products(counts))
-    if with_favourite:
-        large = large.join(_favourite_features(counts), "client_id")
+    # From here on the counts stand in for the lines, so that all groupings share one scan.
+    counts = count_lines(layout.scattered(lines), *keys, "product_id")
+    parts = [_favourite_features(counts)] if with_favourite else []
+    for key in keys:
+        groups = count_products(count_lines(counts, key, "product_id"), key)
+        parts.append(per_client(groups, [key], *(_activity(F.lit(True)) if key == "store_id" else [])))
+    large = reduce(lambda left, right: left.join(right, "client_id"), parts)
     # These few rows give up their partitioning: Spark 4.1 can misplan a join on a union in which
     # every input is partitioned by the key.
     return block.unionByName(large.repartition(1))
@@ -163,17 +184,17 @@ def basket_values(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def basket_features(baskets: DataFrame, measures: Sequence[str], wanted: Collection[str]) -> DataFrame:
     """Roll the result of ``basket_values`` up to the wanted features of each client."""
-    return _summarise(baskets, "transaction_id", [MEASURE_FAMILIES[measure] for measure in measures], wanted)
+    return _summarise(baskets, {"transaction_id": [MEASURE_FAMILIES[measure] for measure in measures]}, wanted)
 
 
-def _store_values(stores: DataFrame) -> DataFrame:
-    """Distinct products per store. A group outside a window keeps its counters but has no value there."""
+def _variety_values(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct products per group. A group outside a window keeps its counters but has no value there."""
     counts = {ALL_HISTORY: "n_products", RECENT: "recent_products"}
     values = {
-        window + STORE_VARIETY.name: F.when(_in_window("store_id", window), F.col(count))
-        for window, count in counts.items()
+        window + _VARIETIES[key].name: F.when(_in_window(key, window), F.col(count))
+        for key, (window, count) in product(keys, counts.items())
     }
-    return stores.withColumns(values)
+    return groups.withColumns(values)
 
 
 def _in_window(key: str, window: str) -> Column:
@@ -181,20 +202,21 @@ def _in_window(key: str, window: str) -> Column:
 
 
 def _summarise(
-    groups: DataFrame, key: str, families: Sequence[Family], wanted: Collection[str], *more: Column
+    groups: DataFrame, families: Mapping[str, Sequence[Family]], wanted: Collection[str], *more: Column
 ) -> DataFrame:
-    """Per client, the wanted statistics of the families over its groups, and any ``more`` aggregates.
+    """Per client, the wanted statistics of each key's families over that key's groups, and any ``more`` aggregates.
 
     Statistics that are finished in the same way go through it as one array. Spelled out for every
     feature, the generated method would be too large for the JVM to compile.
     """
     alike = defaultdict(dict)
-    for window, family, (statistic, suffix) in product(WINDOW_LINES, families, STATISTIC_SUFFIXES.items()):
-        if (name := window + family.name + suffix) in wanted:
-            alike[window, family.logged][name] = STATISTICS[statistic](window + family.name)
+    for key in families:
+        for window, family, (statistic, suffix) in product(WINDOW_LINES, families[key], STATISTIC_SUFFIXES.items()):
+            if (name := window + family.name + suffix) in wanted:
+                alike[key, window, family.logged][name] = STATISTICS[statistic](window + family.name)
 
     arrays, features = {}, {}
-    for (window, logged), statistics in alike.items():
+    for (key, window, logged), statistics in alike.items():
         array = f"_statistics_{len(arrays)}"
         finished = F.transform(F.array(*statistics.values()), _whole_logarithm if logged else _whole_number)
         arrays[array] = F.when(F.bool_or(_in_window(key, window)), finished).alias(array)
@@ -210,10 +232,11 @@ def _whole_logarithm(statistic: Column) -> Column:
     return truncate(F.log(denoise(statistic)))
 
 
-def _activity() -> Iterator[Column]:
+def _activity(by_store: Column) -> Iterator[Column]:
     for window, counter in WINDOW_LINES.items():
-        active = F.sum(counter) > 0
-        yield F.when(active, F.sum(counter)).alias(window + LINE_COUNT)
+        total = F.sum(F.when(by_store, F.col(counter)))
+        active = total > 0
+        yield F.when(active, total).alias(window + LINE_COUNT)
         yield F.when(active, F.count_if(_in_window("store_id", window))).alias(window + STORE_COUNT)
 
 

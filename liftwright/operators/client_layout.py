@@ -46,5 +46,11 @@ class ClientLayout:
         """The rows of the large clients, left where they are."""
         return rows.where(self._is_large())
 
+    def dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        """All rows, with each client in one task, except that a large one is dealt over the tasks by ``key``."""
+        if not self.large:
+            return self.gathered(rows)
+        return rows.repartition(self.tasks, "client_id", F.when(self._is_large(), F.col(key)))
+
     def _is_large(self) -> Column:
         return F.col("client_id").isin(*self.large) if self.large else F.lit(False)

@@ -5,7 +5,7 @@ may hold any share of the lines. Distinct counts drop repeats before the shuffle
 Only ``count_gathered_products`` sorts, and is meant for clients whose size was measured first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,7 @@ from liftwright.operators.ranking import best_per_group
 from liftwright.sources.schemas import POINTS
 
 TRANSACTION = ("client_id", "transaction_id")
+LINE_COUNTERS = ("n_lines", "recent_lines")
 
 # A receipt's total and points repeat on each of its lines, so a transaction takes their mean.
 AVERAGED_MEASURES = ("purchase_sum", *POINTS, "trn_sum_from_iss", "trn_sum_from_red")
@@ -44,7 +45,7 @@ def having(frame: DataFrame, *columns: str) -> DataFrame:
 
 def line_counters() -> list[Column]:
     """The aggregates that add both line counters up."""
-    return [F.sum(name).alias(name) for name in ("n_lines", "recent_lines")]
+    return [F.sum(name).alias(name) for name in LINE_COUNTERS]
 
 
 def count_lines(lines: DataFrame, *keys: str) -> DataFrame:
@@ -52,31 +53,42 @@ def count_lines(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy("client_id", *keys).agg(*line_counters())
 
 
-def count_store_products(product_lines: DataFrame) -> DataFrame:
-    """Lines and distinct products per client and store, from line counts per store and product."""
+def count_products(product_lines: DataFrame, key: str) -> DataFrame:
+    """Lines and distinct products per client and ``key``, from line counts per that key and product."""
     recent = F.count(F.when(F.col("recent_lines") > 0, F.col("product_id")))
-    return product_lines.groupBy("client_id", "store_id").agg(
+    return product_lines.groupBy("client_id", key).agg(
         *line_counters(), F.count("product_id").alias("n_products"), recent.alias("recent_products")
     )
 
 
-def count_gathered_products(lines: DataFrame) -> DataFrame:
-    """``count_store_products`` from lines, or from any counts of them, that lie in one task per client.
+def count_gathered_products(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``count_products`` by each of the ``keys``, from lines, or any counts of them, that lie in one task per client.
 
-    One sort by product takes the place of all groupings by product. It also gives ``top_n_lines`` and
-    ``top_recent_lines``, whose maxima over a client's rows are the lines of its most often bought product.
+    A row's ``grain`` is the place of its key in ``keys``, and its other keys are null. Sorting by product takes the
+    place of all groupings by product. It also gives ``top_n_lines`` and ``top_recent_lines``, whose maxima over a
+    client's rows are the lines of its most often bought product.
     """
-    same_product = Window.partitionBy("product_id", "client_id").orderBy("store_id", F.desc("recent_lines"))
-    so_far = same_product.rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.sum(name).over(so_far) for name in ("n_lines", "recent_lines")}
-    ordered = lines.withColumns({**running, "store_before": F.lag("store_id").over(same_product)})
+    # This number only speeds the sort up: it settles most comparisons, and keeps a client's rows together.
+    place = F.shiftleft(F.xxhash64("client_id"), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("product_id"), 32))
+    same_product = Window.partitionBy("place", "client_id", "product_id")
+    by_key = {key: same_product.orderBy(key, F.desc("recent_lines")) for key in keys}
+    so_far = by_key[keys[0]].rowsBetween(Window.unboundedPreceding, 0)
+    marks = {f"running_{name}": F.sum(name).over(so_far) for name in LINE_COUNTERS}
+    for key, window in by_key.items():
+        marks[f"starts_{key}"] = (F.row_number().over(window) == 1) | ~F.lag(key).over(window).eqNullSafe(F.col(key))
+    ordered = lines.withColumn("place", place).withColumns(marks)
+
+    def of_grain(value: Callable[[str], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("grain") == grain, value(key)) for grain, key in enumerate(keys)])
 
     named = F.col("product_id").isNotNull()
-    starts_store = (F.col("running_n_lines") == F.col("n_lines")) | ~F.col("store_before").eqNullSafe(F.col("store_id"))
-    return ordered.groupBy("client_id", "store_id").agg(
+    starts = named & of_grain(lambda key: F.col(f"starts_{key}"))
+    entries = ordered.select("*", F.explode(F.lit(list(range(len(keys))))).alias("grain"))
+    own_keys = [F.when(F.col("grain") == grain, F.col(key)).alias(key) for grain, key in enumerate(keys)]
+    return entries.groupBy("client_id", "grain", *own_keys).agg(
         *line_counters(),
-        F.count_if(named & starts_store).alias("n_products"),
-        F.count_if(named & starts_store & (F.col("recent_lines") > 0)).alias("recent_products"),
+        F.count_if(starts).alias("n_products"),
+        F.count_if(starts & (F.col("recent_lines") > 0)).alias("recent_products"),
         F.max(F.when(named, F.col("running_n_lines"))).alias("top_n_lines"),
         F.max(F.when(named, F.nullifzero("running_recent_lines"))).alias("top_recent_lines"),
     )
@@ -118,7 +130,7 @@ def transactions(purchases: DataFrame) -> DataFrame:
 def products_per_store(purchases: DataFrame) -> DataFrame:
     """The number of different products that each client bought in each store."""
     lines = having(client_lines(purchases), "store_id")
-    counts = count_store_products(count_lines(lines, "store_id", "product_id"))
+    counts = count_products(count_lines(lines, "store_id", "product_id"), "store_id")
     return counts.select("client_id", "store_id", "n_products")
 
 

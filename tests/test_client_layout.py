@@ -1,9 +1,11 @@
 """Product features from lines that are gathered by client."""
 
 import random
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftwright.features.catalog import ACTIVITY_FEATURES, ALL_FEATURES, FAVOURITE_FEATURES, STORE_VARIETY
 from liftwright.features.shopping import feature_blocks
@@ -43,6 +45,21 @@ def test_all_product_features_share_one_shuffle(spark, shop_dir, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_the_full_features_hold_no_set_of_products_per_transaction(spark, shop_dir, capsys):
+    for block in feature_blocks(client_lines(read_table(spark, shop_dir, "purchases")), ALL_FEATURES):
+        block.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and not re.search("ObjectHashAggregate|SortAggregate|collect_set", plan)
+
+
+def test_only_a_large_client_is_dealt_over_several_tasks(spark, shop_dir):
+    lines = client_lines(read_table(spark, shop_dir, "purchases"))
+    dealt = ClientLayout(16, ("till",)).dealt(lines, "product_id").withColumn("task", F.spark_partition_id())
+    tasks = dict(dealt.groupBy("client_id").agg(F.count_distinct("task")).collect())
+    assert tasks.pop("till") > 1 and set(tasks.values()) == {1}
+    assert dealt.count() == lines.count()
+
+
 @pytest.mark.parametrize(("limit", "n_large"), [(1000, 0), (100, 1), (0, 41)])
 def test_features_are_the_same_whichever_clients_are_large(spark, shop_dir, monkeypatch, limit, n_large):
     monkeypatch.setattr(client_layout, "LARGE_CLIENT_LINES", limit)
