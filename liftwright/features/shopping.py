@@ -29,12 +29,13 @@ from liftwright.features.catalog import (
 from liftwright.functions.numeric import denoise, truncate
 from liftwright.operators.client_layout import ClientLayout
 from liftwright.operators.filters import probably_in, surely_not_in
+from liftwright.operators.gathered_products import summarise_gathered_products
 from liftwright.operators.rollups import (
     AVERAGED_MEASURES,
+    LINE_COUNTERS,
     STATISTICS,
     TRANSACTION,
     TRANSACTION_MEASURES,
-    count_gathered_products,
     count_lines,
     count_products,
     having,
@@ -135,7 +136,7 @@ def _measures(wanted: Collection[str]) -> list[str]:
 
 def _count_blocks(lines: DataFrame, wanted: Collection[str]) -> Iterator[DataFrame]:
     if _needed(ACTIVITY_FEATURES, wanted):
-        yield count_lines(lines, "store_id").groupBy("client_id").agg(*_activity(F.lit(True)))
+        yield count_lines(lines, "store_id").groupBy("client_id").agg(*_activity())
     if _needed(FAVOURITE_FEATURES, wanted):
         yield _favourite_features(lines)
 
@@ -144,14 +145,9 @@ def _product_features(
     lines: DataFrame, layout: ClientLayout, keys: Sequence[str], wanted: Collection[str]
 ) -> DataFrame:
     """Variety by ``keys``, activity and the favourite product, from one shuffle of all but the large clients' lines."""
-
-    def per_client(groups: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-        return _summarise(_variety_values(groups, by), {key: [_VARIETIES[key]] for key in by}, wanted, *more)
-
     with_favourite = _needed(FAVOURITE_FEATURES, wanted)
-    favourite = [F.max(f"top_{counter}").alias(window + FAVOURITE_COUNT) for window, counter in WINDOW_LINES.items()]
-    counters = [*_activity(F.col("grain") == keys.index("store_id")), *(favourite if with_favourite else [])]
-    block = per_client(count_gathered_products(layout.gathered(lines), keys), keys, *counters)
+    summaries = summarise_gathered_products(layout.gathered(lines), keys, LINE_COUNTERS)
+    block = _gathered_features(summaries, keys, wanted, with_favourite)
     if not layout.large:
         return block
 
@@ -159,14 +155,38 @@ def _product_features(
     counts = count_lines(layout.scattered(lines), *keys, "product_id")
     parts = [_favourite_features(counts)] if with_favourite else []
     for key in keys:
-        groups = count_products(count_lines(counts, key, "product_id"), key)
-        parts.append(per_client(groups, [key], *(_activity(F.lit(True)) if key == "store_id" else [])))
+        groups = _variety_values(count_products(count_lines(counts, key, "product_id"), key), key)
+        parts.append(_summarise(groups, {key: [_VARIETIES[key]]}, wanted, *(_activity() if key == "store_id" else [])))
     large = reduce(lambda left, right: left.join(right, "client_id"), parts)
     # These few rows give up their partitioning: Spark 4.1 can misplan a join on a union in which
     # every input is partitioned by the key.
     return block.unionByName(large.repartition(1))
 
 
+def _gathered_features(
+    summaries: DataFrame, keys: Sequence[str], wanted: Collection[str], with_favourite: bool
+) -> DataFrame:
+    """The product features from the result of ``summarise_gathered_products``."""
+    arrays, features = {}, {}
+    for window, counter in WINDOW_LINES.items():
+        features[window + LINE_COUNT] = F.nullifzero(counter)
+        features[window + STORE_COUNT] = F.when(F.col(counter) > 0, F.zeroifnull(f"store_id_{counter}_count"))
+        if with_favourite:
+            features[window + FAVOURITE_COUNT] = F.nullifzero(f"top_{counter}")
+        for key in keys:
+            array = f"{key}_{counter}"
+            statistics = {
+                name: F.col(f"{array}_{statistic}").cast("double")
+                for statistic, suffix in STATISTIC_SUFFIXES.items()
+                if (name := window + _VARIETIES[key].name + suffix) in wanted
+            }
+            if statistics:
+                finished = F.transform(F.array(*statistics.values()), _whole_logarithm)
+                arrays[array] = F.when(F.col(f"{array}_count") > 0, finished)
+                features |= {name: F.get(array, place) for place, name in enumerate(statistics)}
+    return summaries.withColumns(arrays).withColumns(features).select("client_id", *features)
+
+
 def _favourite_features(lines: DataFrame) -> DataFrame:
     return count_lines(lines, "product_id").groupBy("client_id").agg(*_favourite())
 
@@ -187,12 +207,11 @@ def basket_features(baskets: DataFrame, measures: Sequence[str], wanted: Collect
     return _summarise(baskets, {"transaction_id": [MEASURE_FAMILIES[measure] for measure in measures]}, wanted)
 
 
-def _variety_values(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _variety_values(groups: DataFrame, key: str) -> DataFrame:
     """Distinct products per group. A group outside a window keeps its counters but has no value there."""
     counts = {ALL_HISTORY: "n_products", RECENT: "recent_products"}
     values = {
-        window + _VARIETIES[key].name: F.when(_in_window(key, window), F.col(count))
-        for key, (window, count) in product(keys, counts.items())
+        window + _VARIETIES[key].name: F.when(_in_window(key, window), F.col(count)) for window, count in counts.items()
     }
     return groups.withColumns(values)
 
@@ -232,9 +251,9 @@ def _whole_logarithm(statistic: Column) -> Column:
     return truncate(F.log(denoise(statistic)))
 
 
-def _activity(by_store: Column) -> Iterator[Column]:
+def _activity() -> Iterator[Column]:
     for window, counter in WINDOW_LINES.items():
-        total = F.sum(F.when(by_store, F.col(counter)))
+        total = F.sum(counter)
         active = total > 0
         yield F.when(active, total).alias(window + LINE_COUNT)
         yield F.when(active, F.count_if(_in_window("store_id", window))).alias(window + STORE_COUNT)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A task gathers about this many lines, which it can sort without spilling.
+# A task gathers about this many lines, which it can hold in memory.
 LINES_PER_TASK = 500_000
 
 # A client with more lines is not gathered in one task.

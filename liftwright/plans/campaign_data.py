@@ -12,8 +12,9 @@ from liftwright.features.catalog import KEPT_FEATURES
 from liftwright.features.table import client_features
 from liftwright.functions.dates import RECENT_CUTOFF
 from liftwright.operators.arms import LABEL_COLUMNS, with_fold
+from liftwright.operators.gathered_products import NARROW_ROW_SETTINGS
 from liftwright.operators.integrity import require_cardholders
-from liftwright.session import side_by_side
+from liftwright.session import default_settings, side_by_side
 from liftwright.sources.storage import cached, materialize, read_tables
 
 # Names the outputs of a job that is given no run time.
@@ -46,7 +47,8 @@ class CampaignData:
         # Labels join the features where those are built, so the wide rows are not shuffled again.
         known = prepared["labels"].withColumn("is_labelled", F.lit(True))
         to_score = inputs.get("uplift_test", labels.limit(0)).select("client_id", F.lit(True).alias("to_score"))
-        clients = materialize(features.join(known, "client_id", "left").join(to_score, "client_id", "left"))
+        with default_settings(cardholders.sparkSession, NARROW_ROW_SETTINGS):
+            clients = materialize(features.join(known, "client_id", "left").join(to_score, "client_id", "left"))
 
         self.names = tuple(names)
         self.features = clients.select("client_id", *names)

@@ -12,10 +12,11 @@ from liftwright.features.shopping import feature_blocks
 from liftwright.features.table import client_features
 from liftwright.operators import client_layout
 from liftwright.operators.client_layout import ClientLayout
+from liftwright.operators.gathered_products import summarise_gathered_products
 from liftwright.operators.rollups import client_lines
 from liftwright.plans import features_sql, upkeep, upkeep_sql
-from liftwright.sources.storage import read_table, read_tables
-from tests.support import assert_same_table, run_sql, write_tables
+from liftwright.sources.storage import read_table, read_tables, small_frame
+from tests.support import assert_same_table, rows_of, run_sql, session_settings, write_tables
 
 pytestmark = pytest.mark.usefixtures("many_ranges")
 
@@ -52,6 +53,36 @@ def test_the_full_features_hold_no_set_of_products_per_transaction(spark, shop_d
     assert "HashAggregate" in plan and not re.search("ObjectHashAggregate|SortAggregate|collect_set", plan)
 
 
+def test_products_are_counted_without_windows_over_the_lines(spark, shop_dir, capsys):
+    for block in feature_blocks(client_lines(read_table(spark, shop_dir, "purchases")), ALL_FEATURES):
+        block.explain()
+    assert not re.search("Window|Sort|Generate", capsys.readouterr().out)
+
+
+def test_a_client_is_summarised_across_batches_and_nulls_are_no_ids(spark):
+    rows = [
+        ("a", "s1", "p1", 2),
+        ("b", None, None, 4),
+        ("a", "s1", "p2", 1),
+        ("a", "s1", "p1", 1),
+        ("c", "s1", "p1", 0),
+        ("a", "s2", "p1", 1),
+        ("a", "s2", "p3", 0),
+        ("a", "s3", None, 9),
+        ("a", None, "p1", 1),
+        ("", "", "", 1),
+    ]
+    lines = small_frame(spark, rows, "client_id string, store_id string, product_id string, n long")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        for tasks in (1, 16):
+            assert rows_of(summarise_gathered_products(lines.repartition(tasks, "client_id"), ["store_id"], ["n"])) == [
+                ("", 1, 1, 1, 1.0, 1, 1, None),
+                ("a", 15, 5, 3, 1.0, 2, 0, 1.0),
+                ("b", 4, 0, 0, None, None, None, None),
+                ("c", 0, 0, 0, None, None, None, None),
+            ]
+
+
 def test_only_a_large_client_is_dealt_over_several_tasks(spark, shop_dir):
     lines = client_lines(read_table(spark, shop_dir, "purchases"))
     dealt = ClientLayout(16, ("till",)).dealt(lines, "product_id").withColumn("task", F.spark_partition_id())
