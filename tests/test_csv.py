@@ -1,6 +1,7 @@
 """CSV files and delivered CSV text. The damaged lines are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -190,3 +191,13 @@ def test_the_score_file_keeps_ids_and_digits_and_a_rerun_replaces_it(spark, tmp_
     assert path == f"{tmp_path}/submission2019-03-26-09.csv"
     assert rows_of(read_scores(spark, path)) == rows_of(scores)
     assert {part.read_text().split("\n")[0] for part in tmp_path.glob("submission*/part-*")} == {"client_id,uplift"}
+
+
+def test_the_code_that_types_purchase_lines_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    path = str(tmp_path / "purchases.csv")
+    lines = frame(spark, "purchases", [{"client_id": "a", "purchase_sum": 1.5}])
+    write_csv(lines, path)
+    typed = read_csv(spark, path, INPUTS["purchases"])
+    typed.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+    assert rows_of(typed) == rows_of(lines)
