@@ -13,8 +13,9 @@ from liftwright.features.table import join_blocks
 from liftwright.functions.dates import RECENT_CUTOFF
 from liftwright.operators.client_layout import ClientLayout
 from liftwright.operators.filters import probably_in
+from liftwright.operators.gathered_products import NARROW_ROW_SETTINGS
 from liftwright.operators.rollups import client_lines
-from liftwright.session import side_by_side
+from liftwright.session import default_settings, side_by_side
 from liftwright.sources.batched_tables import BatchLog, KeyedTable
 from liftwright.sources.feeds import check_purchases
 from liftwright.sources.register import CardholderRegister
@@ -55,7 +56,7 @@ class StoredFeatures:
         self._add_sums(history, batch=0)
         initial = self._summarise(cardholders, *[log.read([0]) for log in self._sums.values()])
         self._features = KeyedTable(spark, f"{folder}/clients", initial.schema, ["client_id"])
-        self._features.upsert(initial, batch=0)
+        self._write(initial, batch=0)
         self._catch_up()
 
     def apply(self, feed: DataFrame) -> None:
@@ -95,7 +96,11 @@ class StoredFeatures:
             touched = reduce(DataFrame.union, [rows.select("client_id") for rows in changes])
             changed = self._current_cards(touched).join(touched.distinct(), "client_id", "left_semi")
             sums = [probably_in(log.read(), touched, "client_id") for log in self._sums.values()]
-            self._features.upsert(self._summarise(changed, *sums, extended=self._delivered.read()), batch)
+            self._write(self._summarise(changed, *sums, extended=self._delivered.read()), batch)
+
+    def _write(self, features: DataFrame, batch: int) -> None:
+        with default_settings(self._spark, NARROW_ROW_SETTINGS):
+            self._features.upsert(features, batch)
 
     def _card_changes(self, batch: int) -> list[DataFrame]:
         return []

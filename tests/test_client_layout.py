@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from liftwright.features.catalog import ACTIVITY_FEATURES, ALL_FEATURES, FAVOURITE_FEATURES, STORE_VARIETY
 from liftwright.features.shopping import feature_blocks
+from liftwright.features.stored import StoredFeatures
 from liftwright.features.table import client_features
 from liftwright.operators import client_layout
 from liftwright.operators.client_layout import ClientLayout
 from liftwright.operators.gathered_products import summarise_gathered_products
 from liftwright.operators.rollups import client_lines
 from liftwright.plans import features_sql, upkeep, upkeep_sql
+from liftwright.sources.batched_tables import KeyedTable
 from liftwright.sources.storage import read_table, read_tables, small_frame
 from tests.support import assert_same_table, rows_of, run_sql, session_settings, write_tables
 
@@ -115,3 +117,11 @@ def test_a_refresh_is_the_same_with_large_clients(spark, awkward_dir, tmp_path,
     assert 0 < len(ClientLayout.measure(lines).large) < len(sizes)
     refreshed = upkeep.feature_table_refresh(spark, awkward_dir, output_dir=str(tmp_path))
     assert_same_table(refreshed, run_sql(upkeep_sql.FEATURE_TABLE_REFRESH, awkward_dir))
+
+
+def test_arrow_batches_go_unweighed_only_while_stored_features_are_written(spark, shop_dir, tmp_path, monkeypatch):
+    setting, limits = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *_, **__: limits.append(spark.conf.get(setting, None)))
+    StoredFeatures(*read_tables(spark, shop_dir, "cardholders", "purchases").values(), str(tmp_path))
+    assert limits == [str(2**31 - 1)]
+    assert spark.conf.get(setting, None) is None
