@@ -17,7 +17,7 @@ from liftwright.models import baselines, importance
 from liftwright.models.baselines import ridge_logistic
 from liftwright.models.boosting import SCORING, SCREENING, first_trees, fit_boosted, loss_curves, staged_uplifts
 from liftwright.models.two_model import TwoModelUplift, UpliftEvaluator, load_models, save_models
-from liftwright.models.validation import fit_learn_fold
+from liftwright.models.validation import fit_learn_fold, holdout_report
 from liftwright.operators.arms import ARM_FLAGS
 from liftwright.plans.campaign_data import CampaignData
 from liftwright.sources.storage import small_frame
@@ -80,6 +80,21 @@ def test_blocks_of_trees_add_up_to_the_shortened_models(folds, model):
         assert_same_table(staged.select("client_id", F.col("uplifts")[place].alias("uplift")), expected)
 
 
+def test_a_holdout_report_scores_each_validation_client_once(spark, folds, many_ranges):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def youth(age):
+        calls.add(1)
+        return -float(age)
+
+    class YoungestFirst:
+        def transform(self, clients):
+            return clients.withColumn("uplift", youth("age"))
+
+    assert holdout_report(YoungestFirst(), folds).first().n_valid == calls.value
+
+
 def test_the_number_of_tasks_per_arm_can_be_chosen(folds):
     class PartitionCounter(baselines.SegmentRates):
         def _fit(self, dataset):
