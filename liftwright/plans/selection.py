@@ -71,9 +71,9 @@ def select_and_refit(
     Beside the score file and the models, the output folder receives the kept names, each arm's most
     and least used features, and the holdout report.
     """
-    data = _candidates(spark, data_dir, cutoff, audience=True)
+    data = CampaignData.read(spark, data_dir, ALL_FEATURES, cutoff, audience=True, folds=True)
     folder, stamp = output_folder(spark, output_dir, "selection"), run_stamp(run_time)
-    usage = _screen(data, settings)
+    usage = _screen(data.labelled, settings)
     kept = _store_kept(used_in_either_arm(usage), f"{folder}/kept_features_{stamp}")
     jobs = {
         "report": lambda: store(validate(data.labelled, kept, settings), f"{folder}/holdout_{stamp}"),
@@ -87,12 +87,12 @@ def select_and_refit(
     )
 
 
-def _candidates(spark: SparkSession, data_dir: str, cutoff: datetime, audience: bool = False) -> CampaignData:
-    return CampaignData.read(spark, data_dir, ALL_FEATURES, cutoff, audience, folds=True)
+def _candidates(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
+    return CampaignData.read_folds(spark, data_dir, ALL_FEATURES, cutoff)
 
 
-def _screen(data: CampaignData, settings: Boosting) -> DataFrame:
-    return feature_usage(data.labelled.sparkSession, fit_learn_fold(data.labelled, data.names, settings))
+def _screen(folds: DataFrame, settings: Boosting) -> DataFrame:
+    return feature_usage(folds.sparkSession, fit_learn_fold(folds, ALL_FEATURES, settings))
 
 
 def _store_kept(decisions: DataFrame, path: str) -> list[str]:
