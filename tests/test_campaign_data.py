@@ -1,7 +1,9 @@
 """The tables that the modelling jobs share."""
 
+import pytest
+
 from liftwright.features.catalog import ALL_FEATURES
-from liftwright.plans import campaign_data, selection
+from liftwright.plans import campaign_data, selection, validation
 from liftwright.plans.campaign_data import CampaignData
 from tests.samples import campaign_tables
 from tests.support import assert_same_table, rows_of, write_tables
@@ -23,3 +25,16 @@ def test_screening_aggregates_the_lines_of_labelled_clients_only(spark, tmp_path
     assert buyers == sorted(line["client_id"] for line in tables["purchases"] if line["client_id"] in labelled)
     assert 0 < len(buyers) < len(tables["purchases"])
     assert_same_table(folds, expected)
+
+
+@pytest.mark.parametrize("job", [validation.feature_set_comparison, validation.tree_count_sweep])
+def test_a_holdout_job_aggregates_no_line_of_an_unlabelled_client(spark, tmp_path, monkeypatch, job):
+    def stop_with_buyers(_, purchases, *__):
+        raise LookupError(*rows_of(purchases.select("client_id")))
+
+    clients = [{"client_id": "labelled"}, {"client_id": "other"}]
+    data_dir = write_tables(tmp_path, cardholders=clients, purchases=clients * 2, uplift_train=[("labelled", 1, 1)])
+    monkeypatch.setattr(campaign_data, "client_features", stop_with_buyers)
+    with pytest.raises(LookupError) as stopped:
+        job(spark, data_dir)
+    assert stopped.value.args == (("labelled",), ("labelled",))
