@@ -69,6 +69,17 @@ def feature_blocks(lines: DataFrame, wanted: Collection[str]) -> Iterator[DataFr
     yield _product_features(lines, layout, keys, wanted)
 
 
+def line_columns(wanted: Collection[str]) -> set[str]:
+    """The columns of the purchase lines that the wanted features are made from."""
+    columns = {"client_id", "transaction_datetime"}
+    for measure in _measures(wanted):
+        columns |= {"transaction_id", measure if measure in TRANSACTION_MEASURES else "product_id"}
+    for column, features in {"store_id": ACTIVITY_FEATURES, "product_id": FAVOURITE_FEATURES}.items():
+        if _needed((*features, *STORE_VARIETY.features), wanted):
+            columns.add(column)
+    return columns
+
+
 def blocks_from_sums(
     baskets: DataFrame, products: DataFrame, wanted: Collection[str], extended: DataFrame | None
 ) -> Iterator[DataFrame]:

@@ -9,13 +9,15 @@ from pyarrow import csv
 
 from liftwright.cli import main
 from liftwright.errors import UnknownClientError
-from liftwright.features.table import read_feature_list
+from liftwright.features.catalog import ACTIVITY_FEATURES, FAVOURITE_FEATURES, MEASURE_FAMILIES, STORE_VARIETY
+from liftwright.features.shopping import line_columns
+from liftwright.features.table import client_features, read_feature_list
 from liftwright.models.boosting import SCREENING
-from liftwright.plans import scoring, validation
+from liftwright.plans import campaign_data, scoring, validation
 from liftwright.plans.experiment import run_experiment
 from liftwright.session import side_by_side
 from tests.samples import campaign_tables
-from tests.support import arrow_table, assert_same_table, by_key, rows_of
+from tests.support import arrow_table, assert_same_table, by_key, frame, rows_of
 
 FEATURES = ["purch_sum", "age", "gender_F"]
 RUN_TIME, STAMP = datetime(2020, 1, 2, 3), "2020-01-02-03"
@@ -70,3 +72,27 @@ def test_a_client_without_a_card_stops_the_job(spark, tmp_path, table, row):
     tables[table].append(row)
     with pytest.raises(UnknownClientError, match=table):
         run_experiment(spark, csv_folder(tmp_path, tables), str(tmp_path / "out"), RUN_TIME, features=FEATURES)
+
+
+def test_an_unused_column_is_not_cached_but_still_checked(spark, tmp_path, monkeypatch):
+    folder, cache, columns = csv_folder(tmp_path, campaign_tables(50)), campaign_data.cached, set()
+    with open(tmp_path / "purchases.csv", "a") as lines:
+        # A line made up for the test, with a word in place of its last amount.
+        lines.write(",,,,,,,,,,,,plenty\n")
+
+    def watched(table):
+        columns.update(table.columns)
+        return cache(table)
+
+    monkeypatch.setattr(campaign_data, "cached", watched)
+    with pytest.raises(Exception, match="trn_sum_from_red in .* is no double: plenty"):
+        run_experiment(spark, folder, str(tmp_path / "out"), RUN_TIME, features=FEATURES)
+    assert "purchase_sum" in columns and not columns & {"product_id", "store_id", "trn_sum_from_red"}
+
+
+def test_each_family_of_features_needs_only_its_line_columns(spark):
+    cardholders, purchases = frame(spark, "cardholders", []), frame(spark, "purchases", [])
+    families = [family.features for family in (*MEASURE_FAMILIES.values(), STORE_VARIETY)]
+    for names in (["age"], ACTIVITY_FEATURES, FAVOURITE_FEATURES, *families):
+        table = client_features(cardholders, purchases.select(*line_columns(names)), names)
+        assert table.columns == ["client_id", *names]
